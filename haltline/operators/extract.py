@@ -46,14 +46,16 @@ def live_stations(positions: DataFrame, station_types=STATION_TYPES) -> DataFram
     )
 
 
-def live_station_terminals(positions: DataFrame, station_types=STATION_TYPES) -> DataFrame:
+def live_station_terminals(positions: DataFrame, station_types=STATION_TYPES,
+                           dedupe: bool = True) -> DataFrame:
     """Distinct live station records, one per terminal provider id.
 
     An empty or null terminal list yields no row; a null element or id
-    yields a row with a null provider id.
+    yields a row with a null provider id.  ``dedupe=False`` leaves repeats
+    for a caller that deduplicates later (a stream does so once, at the end).
     """
     live = live_stations(positions, station_types)
-    return (
+    rows = (
         live.select(
             F.col("id").alias("stop_id"),
             F.col("defaultName").alias("stop_name"),
@@ -69,8 +71,8 @@ def live_station_terminals(positions: DataFrame, station_types=STATION_TYPES) ->
         .withColumn("provider_id", F.col("terminal.element.providerId"))
         .withColumn("source_priority", F.lit(SOURCE_PRIORITY).cast("long"))
         .drop("terminal")
-        .distinct()
     )
+    return rows.distinct() if dedupe else rows
 
 
 def provider_lookup(providers: DataFrame) -> DataFrame:
@@ -120,12 +122,17 @@ def country_names(countries: DataFrame) -> DataFrame:
 def stop_provider_extract(positions: DataFrame, providers: DataFrame,
                           partner_allowlists: DataFrame, countries: DataFrame,
                           partner: str = "partner_a",
-                          station_types=STATION_TYPES) -> DataFrame:
-    """The 11-column partner extract, distinct per record and provider name."""
-    terminals = live_station_terminals(positions, station_types)
+                          station_types=STATION_TYPES, streaming: bool = False) -> DataFrame:
+    """The 11-column partner extract, distinct per record and provider name.
+
+    With ``streaming=True`` the single deduplication is a stateful
+    ``dropDuplicates`` so rows repeated in later micro-batches add nothing.
+    """
+    terminals = live_station_terminals(positions, station_types, dedupe=not streaming)
     allowed = partner_allowed_providers(partner_allowlists, partner)
     with_provider = allowed_stop_providers(terminals, provider_lookup(providers), allowed)
-    return with_countries(with_provider, countries).select(*EXTRACT_COLUMNS).distinct()
+    rows = with_countries(with_provider, countries).select(*EXTRACT_COLUMNS)
+    return rows.dropDuplicates(EXTRACT_COLUMNS) if streaming else rows.distinct()
 
 
 def with_countries(df: DataFrame, countries: DataFrame) -> DataFrame:
