@@ -128,7 +128,9 @@ def stop_provider_extract(positions: DataFrame, providers: DataFrame,
     With ``streaming=True`` the single deduplication is a stateful
     ``dropDuplicates`` so rows repeated in later micro-batches add nothing.
     """
-    terminals = live_station_terminals(positions, station_types, dedupe=not streaming)
+    # One deduplication at the end is enough: the dimension joins are broadcast,
+    # so an earlier distinct would only add a shuffle of every terminal row.
+    terminals = live_station_terminals(positions, station_types, dedupe=False)
     allowed = partner_allowed_providers(partner_allowlists, partner)
     with_provider = allowed_stop_providers(terminals, provider_lookup(providers), allowed)
     rows = with_countries(with_provider, countries).select(*EXTRACT_COLUMNS)

@@ -22,8 +22,10 @@ Components are then split three ways:
   DataFrame joins (Sumengen et al., "Scaling Hierarchical Agglomerative
   Clustering to Billion-sized Datasets", 2021), exact for complete linkage.
 
-The result maps every site to its cluster's smallest site (latitude,
-longitude), so labels do not depend on input order or partitioning.
+Sites get dense long ids (hash-bucketed ranks, ordered by coordinates), so
+every graph step joins and groups on a single long.  The result maps every
+site to its cluster's smallest-id site, so labels do not depend on input
+order or partitioning.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,43 +108,49 @@ def nn_chain_labels(m: int, ia: np.ndarray, ib: np.ndarray, d: np.ndarray,
 def _dense_solver(group: list[str], threshold: float):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for key, part in pdf.groupby([*group, "c_lat", "c_lon"], sort=False, dropna=False):
-            pts = np.concatenate(
-                [part[["a_lat", "a_lon"]].to_numpy(), part[["b_lat", "b_lon"]].to_numpy()]
-            )
-            uniq, inv = np.unique(pts, axis=0, return_inverse=True)
-            inv = inv.reshape(-1)
+        for key, part in pdf.groupby([*group, "component"], sort=False, dropna=False):
+            ids = np.concatenate([part["a"].to_numpy(), part["b"].to_numpy()])
+            uniq, inv = np.unique(ids, return_inverse=True)
             e = len(part)
             labels = nn_chain_labels(
                 len(uniq), inv[:e], inv[e:], part["distance_m"].to_numpy(), threshold
             )
-            frame = pd.DataFrame(
-                {
-                    "latitude": uniq[:, 0],
-                    "longitude": uniq[:, 1],
-                    "cluster_lat": uniq[labels, 0],
-                    "cluster_lon": uniq[labels, 1],
-                }
-            )
+            frame = pd.DataFrame({"node": uniq, "cluster": uniq[labels]})
             for i, g in enumerate(group):
                 frame.insert(i, g, key[i])
             out.append(frame)
         if not out:
-            return pd.DataFrame(columns=[*group, "latitude", "longitude", "cluster_lat", "cluster_lon"])
+            return pd.DataFrame(columns=[*group, "node", "cluster"])
         return pd.concat(out, ignore_index=True)
 
     return solve
 
 
-def _node(lat: str, lon: str):
-    return F.struct(F.col(lat).alias("lat"), F.col(lon).alias("lon"))
+def dense_ids(df: DataFrame, keys: list[str], name: str = "sid", buckets: int = 0) -> DataFrame:
+    """Add a unique long id per distinct ``keys`` value without a single-task sort.
+
+    Rows are hashed into buckets; a tiny table of bucket sizes gives each
+    bucket an offset, and rows are ranked inside their bucket.
+    """
+    spark = df.sparkSession
+    n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) * 4)
+    keyed = df.withColumn("_b", F.pmod(F.xxhash64(*keys), F.lit(n)))
+    counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn(
+        "_off", F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")
+    ).select("_b", "_off")
+    ranked = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(*keys)))
+    return ranked.join(F.broadcast(offsets), "_b").withColumn(
+        name, (F.col("_off") + F.col("_rn") - 1).cast("long")
+    ).drop("_b", "_off", "_rn")
 
 
 def _reciprocal_rounds(pairs: DataFrame, group: list[str], max_rounds: int) -> DataFrame:
     """Exact complete linkage by reciprocal-nearest-neighbour merge rounds.
 
-    ``pairs``: group..., a, b (site structs, a < b), distance_m, all under the
-    threshold.  Returns group..., node, cluster for every site in ``pairs``.
+    ``pairs``: group..., a, b (site ids, a < b), distance_m, all under the
+    threshold.  Returns group..., node, cluster for every site in ``pairs``,
+    where cluster is the smallest site id of the node's cluster.
     """
     links = pairs.select(*group, F.col("a").alias("ca"), F.col("b").alias("cb"),
                          F.col("distance_m").alias("d")).checkpoint(eager=True)
@@ -215,18 +223,26 @@ def complete_linkage_sites(site_df: DataFrame, group: list[str], threshold_m: fl
 
     ``site_df`` holds distinct finite (group..., latitude, longitude).  ``pairs``
     may pass precomputed under-threshold site pairs (at this threshold).
+    The cluster label is the member site with the smallest (latitude, longitude).
     """
     spark = site_df.sparkSession
     if pairs is None:
         pairs = site_pairs(site_df, group, threshold_m, radius_m)
-    pairs = pairs.select(*group, _node("a_lat", "a_lon").alias("a"),
-                         _node("b_lat", "b_lon").alias("b"), "distance_m").checkpoint(eager=True)
+    ids = dense_ids(site_df.select(*group, "latitude", "longitude"),
+                    [*group, "latitude", "longitude"]).checkpoint(eager=True)
+    ida = ids.select(*group, F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"),
+                     F.col("sid").alias("ia"))
+    idb = ids.select(*group, F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"),
+                     F.col("sid").alias("ib"))
+    edges = (
+        pairs.join(ida, [*group, "a_lat", "a_lon"]).join(idb, [*group, "b_lat", "b_lon"])
+        .select(*group, F.least("ia", "ib").alias("a"), F.greatest("ia", "ib").alias("b"), "distance_m")
+        .checkpoint(eager=True)
+    )
 
-    comps = connected_components(pairs, group, max_rounds).checkpoint(eager=True)
+    comps = connected_components(edges, group, max_rounds).checkpoint(eager=True)
     sizes = comps.groupBy(*group, "component").agg(F.count(F.lit(1)).alias("n"))
-    edge_comp = pairs.join(
-        comps.withColumnRenamed("node", "a"), [*group, "a"], "inner"
-    )
+    edge_comp = edges.join(comps.withColumnRenamed("node", "a"), [*group, "a"], "inner")
     edge_counts = edge_comp.groupBy(*group, "component").agg(F.count(F.lit(1)).alias("e"))
     kinds = (
         sizes.join(edge_counts, [*group, "component"])
@@ -240,31 +256,19 @@ def complete_linkage_sites(site_df: DataFrame, group: list[str], threshold_m: fl
         .checkpoint(eager=True)
     )
     node_kind = comps.join(kinds, [*group, "component"])
+    clique_labels = node_kind.filter(F.col("kind") == "clique").select(
+        *group, "node", F.col("component").alias("cluster")
+    )
 
-    def as_site_labels(df: DataFrame, node: str, cluster: str) -> DataFrame:
-        return df.select(
-            *group,
-            F.col(f"{node}.lat").alias("latitude"), F.col(f"{node}.lon").alias("longitude"),
-            F.col(f"{cluster}.lat").alias("cluster_lat"), F.col(f"{cluster}.lon").alias("cluster_lon"),
-        )
-
-    clique_labels = as_site_labels(node_kind.filter(F.col("kind") == "clique"), "node", "component")
-
-    dense_edges = edge_comp.join(kinds.filter(F.col("kind") == "dense"), [*group, "component"])
     n_buckets = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) * 4)
     group_fields = [f for f in site_df.schema.fields if f.name in group]
     out_schema = T.StructType(
-        group_fields
-        + [T.StructField(n, T.DoubleType()) for n in ("latitude", "longitude", "cluster_lat", "cluster_lon")]
+        group_fields + [T.StructField("node", T.LongType()), T.StructField("cluster", T.LongType())]
     )
-    dense_input = dense_edges.select(
-        *group,
-        F.col("component.lat").alias("c_lat"), F.col("component.lon").alias("c_lon"),
-        F.col("a.lat").alias("a_lat"), F.col("a.lon").alias("a_lon"),
-        F.col("b.lat").alias("b_lat"), F.col("b.lon").alias("b_lon"),
-        "distance_m",
-    ).withColumn(
-        "_bucket", F.pmod(F.xxhash64(*group, "c_lat", "c_lon"), F.lit(n_buckets))
+    dense_input = (
+        edge_comp.join(kinds.filter(F.col("kind") == "dense"), [*group, "component"])
+        .select(*group, "component", "a", "b", "distance_m")
+        .withColumn("_bucket", F.pmod(F.xxhash64(*group, "component"), F.lit(n_buckets)))
     )
     dense_labels = dense_input.groupBy("_bucket").applyInPandas(
         _dense_solver(group, float(threshold_m)), schema=out_schema
@@ -272,20 +276,18 @@ def complete_linkage_sites(site_df: DataFrame, group: list[str], threshold_m: fl
 
     large_pairs = edge_comp.join(kinds.filter(F.col("kind") == "large"), [*group, "component"]) \
         .select(*group, "a", "b", "distance_m")
-    if large_pairs.isEmpty():
-        large_labels = None
-    else:
-        large_labels = as_site_labels(
-            _reciprocal_rounds(large_pairs, group, merge_rounds), "node", "cluster"
-        )
-
     linked = clique_labels.unionByName(dense_labels)
-    if large_labels is not None:
-        linked = linked.unionByName(large_labels)
+    if not large_pairs.isEmpty():
+        linked = linked.unionByName(_reciprocal_rounds(large_pairs, group, merge_rounds))
     linked = linked.checkpoint(eager=True)
 
-    isolated = site_df.select(*group, "latitude", "longitude").join(
-        linked.select(*group, "latitude", "longitude"), [*group, "latitude", "longitude"], "left_anti"
-    ).select(*group, "latitude", "longitude",
-             F.col("latitude").alias("cluster_lat"), F.col("longitude").alias("cluster_lon"))
-    return linked.unionByName(isolated)
+    # Every site: its cluster's smallest site id (isolated sites are their own cluster),
+    # then both ids turned back into coordinates.
+    labelled = ids.join(linked.withColumnRenamed("node", "sid"), [*group, "sid"], "left").withColumn(
+        "cluster", F.coalesce(F.col("cluster"), F.col("sid"))
+    )
+    rep = ids.select(*group, F.col("sid").alias("cluster"),
+                     F.col("latitude").alias("cluster_lat"), F.col("longitude").alias("cluster_lon"))
+    return labelled.join(rep, [*group, "cluster"]).select(
+        *group, "latitude", "longitude", "cluster_lat", "cluster_lon"
+    )

@@ -45,10 +45,18 @@ def candidate_coordinate_check(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -
 def nearby_stop_pairs(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> DataFrame:
     kept = _finite(stages(inputs, cfg).kept)
     pairs = nearby_row_pairs(kept, ["integration"], cfg.threshold_m, ["stop_id"], cfg.earth_radius_m)
+    # Orient each pair canonically: the end with the smaller (stop_id, latitude, longitude) first.
+    def end(i, lat, lon):
+        return F.struct(F.col(i).alias("i"), F.col(lat).alias("lat"), F.col(lon).alias("lon"))
+
+    a = end("stop_id_a", "a_lat", "a_lon")
+    b = end("stop_id_b", "b_lat", "b_lon")
+    first = F.when(a <= b, a).otherwise(b)
+    second = F.when(a <= b, b).otherwise(a)
     return pairs.select(
         "integration",
-        "stop_id_a", F.col("a_lat").alias("latitude_a"), F.col("a_lon").alias("longitude_a"),
-        "stop_id_b", F.col("b_lat").alias("latitude_b"), F.col("b_lon").alias("longitude_b"),
+        first["i"].alias("stop_id_a"), first["lat"].alias("latitude_a"), first["lon"].alias("longitude_a"),
+        second["i"].alias("stop_id_b"), second["lat"].alias("latitude_b"), second["lon"].alias("longitude_b"),
         "distance_m",
     )
 
