@@ -1,9 +1,9 @@
 """The feed as a folder of delimited text files with a header.
 
 Options are chosen so that every value round-trips: quotes are escaped by
-doubling, a null is written as ``\\N`` while an empty string stays ``""``,
-leading and trailing spaces are kept, and line breaks inside values are
-read back with multi-line parsing.
+doubling, a null is written as ``\\N`` while an empty string is written
+quoted (``""``), leading and trailing spaces are kept, and line breaks
+inside values are read back with multi-line parsing.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "\\N",
-    "emptyValue": '""',
     "encoding": "UTF-8",
 }
 
