@@ -23,9 +23,13 @@ CSV_OPTIONS = {
 
 
 def export_report(df: DataFrame, path: str) -> str:
-    """Write ``df`` (already ordered as wanted) to ``path``, replacing it; return the path."""
+    """Write ``df`` (already ordered as wanted) to the new folder ``path``; return the path.
+
+    An existing folder is never removed: export each run to a fresh path
+    and point readers at the newest one.
+    """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .options(**CSV_OPTIONS)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

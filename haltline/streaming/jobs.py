@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from haltline import schemas
 from haltline.config import FeedConfig
@@ -19,6 +20,15 @@ from haltline.functions.geo import is_finite
 from haltline.operators import extract, routing
 from haltline.operators.extract import live_stations
 from haltline.schemas import CANDIDATE_COLUMNS
+from haltline.sinks.table import publish_table
+
+COUNTS = T.StructType(
+    [
+        T.StructField("integration", T.StringType()),
+        T.StructField("candidates", T.LongType()),
+        T.StructField("kept", T.LongType()),
+    ]
+)
 
 
 def read_positions_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -74,10 +84,11 @@ def start_candidate_counts(stream: DataFrame, providers: DataFrame, partner_allo
                            countries: DataFrame, rules: DataFrame, integration_providers: DataFrame,
                            table: str, checkpoint: str, cfg: FeedConfig = FeedConfig(),
                            available_now: bool = True):
-    """Running per-integration candidate and kept counts, rewritten to ``table`` per batch.
+    """Running per-integration candidate and kept counts, published to ``table`` per batch.
 
-    The counts are a stateful aggregation over deduplicated candidates; each
-    micro-batch replaces the result table with the complete current counts.
+    The counts are a stateful aggregation over deduplicated candidates.  Each
+    micro-batch writes the complete current counts as a new snapshot and
+    swaps the table onto it, so readers always see one whole batch's counts.
     """
     cands = streaming_candidates(stream, providers, partner_allowlists, countries, rules,
                                  integration_providers, cfg)
@@ -87,7 +98,7 @@ def start_candidate_counts(stream: DataFrame, providers: DataFrame, partner_allo
     )
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").saveAsTable(table)
+        publish_table(batch, table, COUNTS, location=f"{checkpoint.rstrip('/')}_snapshots")
 
     w = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint) \
         .foreachBatch(replace)

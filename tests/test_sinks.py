@@ -23,17 +23,18 @@ def feed_rows(spark, names):
 
 
 def test_report_round_trip_keeps_every_value(spark):
-    path = tempfile.mkdtemp(prefix="haltline-report-")
+    path = tempfile.mkdtemp(prefix="haltline-report-") + "/report"
     df = feed_rows(spark, [n for n in ODD_NAMES if n != "\\N-like"])
     export_report(df.orderBy("stop_id"), path)
     back = read_report(spark, path)
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == sorted(map(tuple, df.collect()), key=lambda r: r[0])
-    export_report(df.limit(2), path)
-    assert read_report(spark, path).count() == 2
+    with pytest.raises(Exception):
+        export_report(df.limit(2), path)
+    assert read_report(spark, path).count() == df.count()
 
 
 def test_report_files_have_one_header_line(spark):
-    path = tempfile.mkdtemp(prefix="haltline-report-")
+    path = tempfile.mkdtemp(prefix="haltline-report-") + "/report"
     export_report(feed_rows(spark, ["a", "b"]).repartition(2), path)
     text = spark.read.text(path)
     headers = text.filter(F.col("value") == ",".join(FEED.fieldNames())).count()
