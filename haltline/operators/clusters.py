@@ -36,15 +36,18 @@ def check_coordinates(rows: DataFrame, group: str = "integration") -> None:
         )
 
 
-def number_clusters(labels: DataFrame, group: str = "integration", buckets: int = 64) -> DataFrame:
+def number_clusters(labels: DataFrame, group: str = "integration", key: str = "cluster",
+                    buckets: int = 0) -> DataFrame:
     """Dense cluster ids 0..k-1 per group, without sorting a whole group in one task.
 
-    Cluster representatives are hashed into ``buckets`` per group; a tiny
-    table of bucket sizes gives each bucket its offset, and ids are ranked
-    inside each bucket.  Returns group, cluster_lat, cluster_lon, cluster_id.
+    Cluster keys are hashed into buckets per group; a tiny table of bucket
+    sizes gives each bucket its offset, and ids are ranked inside each
+    bucket.  Returns group, key, cluster_id.
     """
-    reps = labels.select(group, "cluster_lat", "cluster_lon").distinct().withColumn(
-        "_b", F.pmod(F.xxhash64("cluster_lat", "cluster_lon"), F.lit(buckets))
+    spark = labels.sparkSession
+    buckets = buckets or max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    reps = labels.select(group, key).distinct().withColumn(
+        "_b", F.pmod(F.xxhash64(key), F.lit(buckets))
     )
     counts = reps.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
@@ -52,12 +55,10 @@ def number_clusters(labels: DataFrame, group: str = "integration", buckets: int
         F.sum("_n").over(Window.partitionBy(group).orderBy("_b")) - F.col("_n"),
     ).select(group, "_b", "_off")
     ranked = reps.withColumn(
-        "_rn",
-        F.row_number().over(Window.partitionBy(group, "_b").orderBy("cluster_lat", "cluster_lon")),
+        "_rn", F.row_number().over(Window.partitionBy(group, "_b").orderBy(key))
     )
     return ranked.join(small_side(offsets), [group, "_b"]).select(
-        group, "cluster_lat", "cluster_lon",
-        (F.col("_off") + F.col("_rn") - 1).cast("long").alias("cluster_id"),
+        group, key, (F.col("_off") + F.col("_rn") - 1).cast("long").alias("cluster_id"),
     )
 
 
@@ -73,11 +74,11 @@ def assign_clusters(rows: DataFrame, threshold_m: float, group: str = "integrati
     sizes = small_side(group_sizes(rows, group))
     site_df = sites(rows, [group])
     labels = complete_linkage_sites(site_df, [group], threshold_m, radius_m, dense_cap,
-                                    max_rounds=max_rounds, pairs=pairs)
+                                    max_rounds=max_rounds, pairs=pairs).checkpoint(eager=True)
     numbered = number_clusters(labels, group)
-    site_ids = labels.join(numbered, [group, "cluster_lat", "cluster_lon"]).select(
+    site_ids = labels.join(numbered, [group, "cluster"]).select(
         group, "latitude", "longitude", "cluster_id"
-    )
+    ).checkpoint(eager=True)
     out = (
         rows.join(sizes, group)
         .join(site_ids, [group, "latitude", "longitude"], "left")

@@ -219,11 +219,11 @@ def complete_linkage_sites(site_df: DataFrame, group: list[str], threshold_m: fl
                            radius_m: float = EARTH_RADIUS_M, dense_cap: int = 2500,
                            buckets: int = 0, max_rounds: int = 64,
                            merge_rounds: int = 5000, pairs: DataFrame | None = None) -> DataFrame:
-    """Cluster label of every site: group..., latitude, longitude, cluster_lat, cluster_lon.
+    """Cluster label of every site: group..., latitude, longitude, cluster.
 
     ``site_df`` holds distinct finite (group..., latitude, longitude).  ``pairs``
     may pass precomputed under-threshold site pairs (at this threshold).
-    The cluster label is the member site with the smallest (latitude, longitude).
+    ``cluster`` is the smallest site id of the cluster, a long unique across groups.
     """
     spark = site_df.sparkSession
     if pairs is None:
@@ -281,13 +281,7 @@ def complete_linkage_sites(site_df: DataFrame, group: list[str], threshold_m: fl
         linked = linked.unionByName(_reciprocal_rounds(large_pairs, group, merge_rounds))
     linked = linked.checkpoint(eager=True)
 
-    # Every site: its cluster's smallest site id (isolated sites are their own cluster),
-    # then both ids turned back into coordinates.
-    labelled = ids.join(linked.withColumnRenamed("node", "sid"), [*group, "sid"], "left").withColumn(
-        "cluster", F.coalesce(F.col("cluster"), F.col("sid"))
-    )
-    rep = ids.select(*group, F.col("sid").alias("cluster"),
-                     F.col("latitude").alias("cluster_lat"), F.col("longitude").alias("cluster_lon"))
-    return labelled.join(rep, [*group, "cluster"]).select(
-        *group, "latitude", "longitude", "cluster_lat", "cluster_lon"
+    # Every site: its cluster's smallest site id; an isolated site is its own cluster.
+    return ids.join(linked.withColumnRenamed("node", "sid"), [*group, "sid"], "left").select(
+        *group, "latitude", "longitude", F.coalesce(F.col("cluster"), F.col("sid")).alias("cluster")
     )

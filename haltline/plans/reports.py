@@ -75,15 +75,15 @@ def proximity_components(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> Data
     labelled = comps.select(
         "integration",
         F.col("node.lat").alias("latitude"), F.col("node.lon").alias("longitude"),
-        F.col("component.lat").alias("cluster_lat"), F.col("component.lon").alias("cluster_lon"),
+        F.to_json("component").alias("cluster"),
     )
     isolated = site_df.join(labelled, ["integration", "latitude", "longitude"], "left_anti").select(
         "integration", "latitude", "longitude",
-        F.col("latitude").alias("cluster_lat"), F.col("longitude").alias("cluster_lon"),
+        F.to_json(F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))).alias("cluster"),
     )
     labels = labelled.unionByName(isolated)
     numbered = clusters.number_clusters(labels)
-    site_ids = labels.join(numbered, ["integration", "cluster_lat", "cluster_lon"]).select(
+    site_ids = labels.join(numbered, ["integration", "cluster"]).select(
         "integration", "latitude", "longitude", F.col("cluster_id").alias("component_id")
     )
     rows = kept.join(site_ids, ["integration", "latitude", "longitude"])
@@ -123,7 +123,7 @@ def threshold_sensitivity(inputs: Inputs, cfg: FeedConfig = FeedConfig(),
             site_df, ["integration"], float(t), cfg.earth_radius_m, cfg.dense_cap,
             max_rounds=cfg.max_rounds, pairs=widest.filter(F.col("distance_m") < F.lit(float(t))),
         )
-        counted = labels.select("integration", "cluster_lat", "cluster_lon").distinct() \
+        counted = labels.select("integration", "cluster").distinct() \
             .groupBy("integration").agg(F.count(F.lit(1)).alias("clusters"))
         counted = counted.join(lone, "integration", "left_anti").unionByName(
             lone.select("integration", F.lit(1).cast("long").alias("clusters"))

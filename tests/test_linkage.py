@@ -65,7 +65,7 @@ def cluster_rows(spark, rows, threshold=120.0):
     pdf = out.toPandas()
     groups = {}
     for r in pdf.itertuples():
-        groups.setdefault((r.g, r.cluster_lat, r.cluster_lon), set()).add((r.latitude, r.longitude))
+        groups.setdefault((r.g, r.cluster), set()).add((r.latitude, r.longitude))
     return {frozenset(v) for v in groups.values()}
 
 
@@ -128,7 +128,7 @@ def test_large_components_use_merge_rounds(spark):
     def part(pdf):
         groups = {}
         for r in pdf.itertuples():
-            groups.setdefault((r.cluster_lat, r.cluster_lon), set()).add(r.longitude)
+            groups.setdefault(r.cluster, set()).add(r.longitude)
         return {frozenset(v) for v in groups.values()}
 
     lon = np.array([at_metres(float(x)) for x in xs])
