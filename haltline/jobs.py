@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from haltline.config import FeedConfig
 from haltline.operators import extract, quality, routing
 from haltline.plans import feed, reports
-from haltline.schemas import CANDIDATE_COLUMNS, EXTRACT_COLUMNS, PUBLISHED, PUBLISHED_COLUMNS
+from haltline.schemas import EXTRACT_COLUMNS, PUBLISHED, PUBLISHED_COLUMNS
 from haltline.session import scratch_path
 from haltline.sinks import export_report, publish_table, read_report
 from haltline.sources.tables import load_inputs, read_table

@@ -48,3 +48,32 @@ def test_stream_quarantine_reasons(spark):
     q.awaitTermination()
     got = sorted((r.id, r.reason) for r in spark.table(table).collect())
     assert got == [(1, "no_coordinates"), (2, "out_of_range"), (3, "placeholder"), (4, "no_country")]
+
+
+def test_stream_counts_restart_without_double_counting(spark):
+    from haltline.plans import feed
+
+    root = Path(tempfile.mkdtemp(prefix="haltline-stream-"))
+    src = root / "positions"
+    rows_a = [position(1, usage=0.5), position(2, usage=0.0), position(3, country=2, booking=0)]
+    rows_b = [position(1, usage=0.5), position(4, usage=0.7, providers=(1, 2))]
+    inp = inputs(spark, rows_a + rows_b)
+    spark.createDataFrame(rows_a, schemas.POSITIONS).write.parquet(str(src / "a"))
+    table = f"stream_counts_{uuid.uuid4().hex[:8]}"
+    ckpt = str(root / "checkpoint")
+
+    def run():
+        stream = streams.read_positions_stream(spark, str(src / "*"))
+        q = streams.start_candidate_counts(stream, inp.providers, inp.partner_allowlists, inp.countries,
+                                           inp.integration_rules, inp.integration_providers, table, ckpt)
+        q.awaitTermination()
+
+    run()
+    spark.createDataFrame(rows_b, schemas.POSITIONS).write.parquet(str(src / "b"))
+    run()
+    run()
+    st = feed.stages(inp)
+    want_c = {r.integration: r["count"] for r in st.candidates.groupBy("integration").count().collect()}
+    want_k = {r.integration: r["count"] for r in st.kept.groupBy("integration").count().collect()}
+    got = {r.integration: (r.candidates, r.kept) for r in spark.table(table).collect()}
+    assert got == {i: (n, want_k.get(i, 0)) for i, n in want_c.items()}
