@@ -107,21 +107,31 @@ def nn_chain_labels(m: int, ia: np.ndarray, ib: np.ndarray, d: np.ndarray,
 
 def _dense_solver(group: list[str], threshold: float):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for key, part in pdf.groupby([*group, "component"], sort=False, dropna=False):
-            ids = np.concatenate([part["a"].to_numpy(), part["b"].to_numpy()])
+        cols = [*group, "node", "cluster"]
+        if pdf.empty:
+            return pd.DataFrame(columns=cols)
+        # One sort, then numpy slices per component: no per-component pandas objects.
+        pdf = pdf.sort_values([*group, "component"], kind="stable")
+        keys = pd.MultiIndex.from_frame(pdf[[*group, "component"]])
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        ends = np.r_[starts[1:], len(pdf)]
+        a_all = pdf["a"].to_numpy()
+        b_all = pdf["b"].to_numpy()
+        d_all = pdf["distance_m"].to_numpy()
+        nodes, clusters, owners = [], [], []
+        for i, (lo, hi) in enumerate(zip(starts, ends)):
+            ids = np.concatenate([a_all[lo:hi], b_all[lo:hi]])
             uniq, inv = np.unique(ids, return_inverse=True)
-            e = len(part)
-            labels = nn_chain_labels(
-                len(uniq), inv[:e], inv[e:], part["distance_m"].to_numpy(), threshold
-            )
-            frame = pd.DataFrame({"node": uniq, "cluster": uniq[labels]})
-            for i, g in enumerate(group):
-                frame.insert(i, g, key[i])
-            out.append(frame)
-        if not out:
-            return pd.DataFrame(columns=[*group, "node", "cluster"])
-        return pd.concat(out, ignore_index=True)
+            e = hi - lo
+            labels = nn_chain_labels(len(uniq), inv[:e], inv[e:], d_all[lo:hi], threshold)
+            nodes.append(uniq)
+            clusters.append(uniq[labels])
+            owners.append(np.full(len(uniq), lo))
+        owner = np.concatenate(owners)
+        out = pdf.iloc[owner][group].reset_index(drop=True)
+        out["node"] = np.concatenate(nodes)
+        out["cluster"] = np.concatenate(clusters)
+        return out[cols]
 
     return solve
 

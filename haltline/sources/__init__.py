@@ -1,5 +1,5 @@
 """Readers of the feed's inputs, always with declared schemas."""
 
-from haltline.sources.tables import Inputs, load_inputs, read_table
+from haltline.sources.tables import Inputs, load_inputs, read_table, register_inputs
 
-__all__ = ["Inputs", "load_inputs", "read_table"]
+__all__ = ["Inputs", "load_inputs", "read_table", "register_inputs"]

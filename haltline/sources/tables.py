@@ -37,3 +37,15 @@ class Inputs:
 
 def load_inputs(spark: SparkSession, base: str) -> Inputs:
     return Inputs(**{name: read_table(spark, base, name) for name in schemas.INPUTS})
+
+
+def register_inputs(spark: SparkSession, base: str, prefix: str = "") -> Inputs:
+    """Register the six inputs as temporary views so they can be queried with SQL.
+
+    ``spark.sql(query, args=...)`` over these views keeps the result
+    distributed, like any other DataFrame.
+    """
+    inputs = load_inputs(spark, base)
+    for name in schemas.INPUTS:
+        getattr(inputs, name).createOrReplaceTempView(f"{prefix}{name}")
+    return inputs
