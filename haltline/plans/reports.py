@@ -241,8 +241,11 @@ def integration_feed_counts(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> D
     routing.require_rules(rules)
     st = stages(inputs, cfg)
     checkpoint_root(rules.sparkSession)
-    kept = st.kept.checkpoint(eager=True)
-    cands = st.candidates.groupBy("integration").agg(F.count(F.lit(1)).alias("candidates"))
+    # Materialise the candidates once: both counts and the clustering read them,
+    # so the positions are scanned a single time.
+    candidates = st.candidates.checkpoint(eager=True)
+    kept = routing.usage_filtered_candidates(candidates, rules, cfg.booking_override)
+    cands = candidates.groupBy("integration").agg(F.count(F.lit(1)).alias("candidates"))
     kept_n = kept.groupBy("integration").agg(F.count(F.lit(1)).alias("kept"))
     feed = clustered_feed(kept, rules, cfg.with_(fail_on_empty=False))
     fc = feed.groupBy("integration").agg(
