@@ -93,6 +93,45 @@ def assign_clusters(rows: DataFrame, threshold_m: float, group: str = "integrati
     return out
 
 
+def assign_and_flag(rows: DataFrame, threshold_m: float, group: str = "integration",
+                    radius_m: float = EARTH_RADIUS_M, dense_cap: int = 2500,
+                    max_rounds: int = 64) -> DataFrame:
+    """Rows plus cluster_id and keep_flag, with the rows shuffled only once.
+
+    Equal to ``flag_most_used(assign_clusters(rows, ...))`` when every row of
+    a group of two or more rows has finite coordinates (see check_coordinates).
+    Each site's largest usable usage comes out of the same aggregation that
+    collapses rows to sites, and the cluster maximum is taken over sites, so
+    the single row-level join brings in cluster id and cluster maximum together.
+    """
+    usable = usable_usage(F.col("usageFactor"))
+    sizes = small_side(group_sizes(rows, group))
+    site_df = (
+        rows.filter(has_finite_point(F.col("latitude"), F.col("longitude")))
+        .groupBy(group, "latitude", "longitude")
+        .agg(F.count(F.lit(1)).alias("members"), F.max(usable).alias("_site_top"))
+        .checkpoint(eager=True)
+    )
+    labels = complete_linkage_sites(site_df.drop("_site_top"), [group], threshold_m, radius_m,
+                                    dense_cap, max_rounds=max_rounds).checkpoint(eager=True)
+    numbered = number_clusters(labels, group)
+    site_ids = labels.join(numbered, [group, "cluster"]).join(
+        site_df.select(group, "latitude", "longitude", "_site_top"), [group, "latitude", "longitude"]
+    ).select(group, "latitude", "longitude", "cluster_id", "_site_top")
+    top = site_ids.groupBy(group, "cluster_id").agg(F.max("_site_top").alias("_top"))
+    site_info = site_ids.drop("_site_top").join(top, [group, "cluster_id"]) \
+        .select(group, "latitude", "longitude", "cluster_id", "_top").checkpoint(eager=True)
+    lone = F.col("group_rows") == 1
+    return (
+        rows.join(sizes, group)
+        .join(site_info, [group, "latitude", "longitude"], "left")
+        .withColumn("cluster_id", F.when(lone, F.lit(0).cast("long")).otherwise(F.col("cluster_id")))
+        .withColumn("keep_flag", F.when(lone, F.lit(True)).otherwise(
+            F.coalesce(usable == F.col("_top"), F.lit(False))))
+        .drop("_top")
+    )
+
+
 def flag_most_used(clustered: DataFrame, group: str = "integration") -> DataFrame:
     """keep_flag: usage equals its cluster's largest usable usage; lone group rows are true.
 

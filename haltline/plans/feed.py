@@ -73,6 +73,11 @@ def clustered_feed(kept: DataFrame, rules: DataFrame, cfg: FeedConfig = FeedConf
         if cfg.fail_on_empty:
             routing.check_not_empty(kept, rules)
         clusters.check_coordinates(kept)
+        # Coordinates are proven finite, so the cluster maximum can be taken over sites.
+        return clusters.assign_and_flag(
+            kept, cfg.threshold_m, radius_m=cfg.earth_radius_m, dense_cap=cfg.dense_cap,
+            max_rounds=cfg.max_rounds,
+        )
     clustered = clusters.assign_clusters(
         kept, cfg.threshold_m, radius_m=cfg.earth_radius_m, dense_cap=cfg.dense_cap,
         max_rounds=cfg.max_rounds,

@@ -180,3 +180,26 @@ def test_same_clusters_whatever_partitioning(spark, data_dir):
 
     assert len(base) == len(other)
     assert membership(base) == membership(other)
+
+
+def test_site_level_flags_equal_row_level_flags(spark):
+    from haltline.operators.clusters import assign_and_flag, assign_clusters, flag_most_used
+
+    rng = np.random.default_rng(5)
+    rows = []
+    for g in ("a", "b"):
+        for i, x in enumerate(rng.uniform(0, 700, 40)):
+            usage = [None, float("nan"), 0.0, 0.5, 0.5, 2.0][i % 6]
+            rows.append((g, f"{g}{i}", 0.0, at_metres(float(round(x, -1))), usage))
+    # Two rows on one site with different usage, and a cluster whose rows have no usable usage.
+    rows += [("a", "dup1", 0.0, at_metres(5000.0), 1.0), ("a", "dup2", 0.0, at_metres(5000.0), 3.0),
+             ("a", "none1", 0.0, at_metres(9000.0), None), ("a", "none2", 0.0, at_metres(9050.0), None)]
+    # A lone group may lack coordinates.
+    rows.append(("lone", "l1", None, None, None))
+    df = spark.createDataFrame(rows, "integration string, stop_id string, latitude double, "
+                                     "longitude double, usageFactor double")
+    cols = ["integration", "stop_id", "cluster_id", "keep_flag"]
+    for cap in (2500, 4):
+        want = flag_most_used(assign_clusters(df, 120.0, dense_cap=cap)).select(*cols)
+        got = assign_and_flag(df, 120.0, dense_cap=cap).select(*cols)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
