@@ -43,7 +43,9 @@ def candidate_coordinate_check(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -
 
 
 def nearby_stop_pairs(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> DataFrame:
-    kept = _finite(stages(inputs, cfg).kept)
+    checkpoint_root(inputs.positions.sparkSession)
+    # The pair search reads the candidates four times; materialise them once.
+    kept = _finite(stages(inputs, cfg).kept).checkpoint(eager=True)
     pairs = nearby_row_pairs(kept, ["integration"], cfg.threshold_m, ["stop_id"], cfg.earth_radius_m)
     # Orient each pair canonically: the end with the smaller (stop_id, latitude, longitude) first.
     def end(i, lat, lon):
@@ -160,9 +162,11 @@ def cross_mode_interchanges(inputs: Inputs, cfg: FeedConfig = FeedConfig(),
     ext = _finite(stages(inputs, cfg).extract)
     kind = F.when(F.col("positionType").startswith("train"), F.lit("train")) \
         .when(F.col("positionType").startswith("bus"), F.lit("bus"))
+    checkpoint_root(inputs.positions.sparkSession)
+    # Both modes are read twice (sites and ids); materialise the records once.
     recs = ext.select("stop_id", "latitude", "longitude", kind.alias("kind")).filter(
         F.col("kind").isNotNull()
-    ).distinct()
+    ).distinct().checkpoint(eager=True)
     recs = recs.withColumn("_g", F.lit(0))
     train = recs.filter(F.col("kind") == "train")
     bus = recs.filter(F.col("kind") == "bus")
