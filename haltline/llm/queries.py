@@ -8,10 +8,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haltline.llm import exact_dedup, language, near_dedup, packing, quality, token_counts
+from haltline.llm import (encoding, exact_dedup, language, near_dedup, neighbours, packing, quality, repeats, token_counts,
+                          url_rules)
 
 SEQUENCE_TOKENS = 2048
 TOKEN_LIMIT = 4096
+# Hosts and path starts that are decided by hand; the longest that fits wins.
+URL_RULES = {"net/": url_rules.BLOCK, "example.net/en/": url_rules.ALLOW,
+             "example.com/de/": url_rules.BLOCK, "org/fr/": url_rules.ALLOW}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -23,6 +27,12 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest vectors of every 50th one."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in sequences of 2048 tokens."""
     return packing.pack(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS)
@@ -63,3 +73,31 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates that every document belongs to, and the one kept of each."""
     return near_dedup.near_duplicates(table(spark, folder, "documents"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page's URL is blocked, by given rules or by those that labelled pages show.
+
+    A page's path names the document that it was made from, whose labels count for the page.
+    """
+    pages = table(spark, folder, "pages")
+    labels = table(spark, folder, "labels")
+    document = F.regexp_extract("url", r"/(\d{1,18})(?:\D|$)", 1)
+    labelled = pages.select("url", F.when(document != "", document).cast("long").alias("doc_id")).join(labels, "doc_id")
+    mined = url_rules.mine_rules(labelled, (F.col("quality") == 0) | (F.col("toxic") == 1))
+    return url_rules.judge_urls(pages, URL_RULES, mined)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document also stands in an earlier one, and a digest of the rest."""
+    cut = repeats.repeats_removed(table(spark, folder, "documents"))
+    left = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(left, 256).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, with a digest of the text that they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = encoding.decode(encoding.encode(table(spark, folder, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
+                          F.sha2("text", 256).alias("text_sha256"))

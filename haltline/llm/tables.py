@@ -49,11 +49,12 @@ def drop_documents(docs: DataFrame, found: DataFrame, id_col: str, text_col: str
     A key that ``found`` has as ``kept`` belongs to repeated rows, of which one stays.
     """
     found = saved(found.select(*KEY, "kept"), "dropped_documents")
-    keyed = docs.withColumns(dict(zip(KEY, document_key(id_col, text_col))))
+    # The row as one column, as its columns may have any names.
+    keyed = docs.select(*document_key(id_col, text_col), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
     left = keyed.join(small(found.filter(~F.col("kept"))), KEY, "left_anti")
     if not found.filter("kept").isEmpty():
         left = left.dropDuplicates(KEY)
-    return left.select(*docs.columns)
+    return left.select("doc.*")
 
 
 def sample_by(df: DataFrame, group_col: str, id_col: str, rows: int) -> DataFrame:
