@@ -9,8 +9,10 @@ each, thinned to the weight at hand, so a heavy shingle costs the logarithm of
 its weight, and points later than a bound for the text are never drawn.
 
 Texts that agree in a band of positions are candidates.  Within a band's
-bucket every text is compared with the first one; texts that are still apart
-after that are compared with each other.  A comparison counts whole bags.
+bucket every text is compared with its most typical one, the text that meets most others in
+buckets.  That joins nearly all that belongs together.  Texts of a bucket that are still apart are then compared
+with each other inside tasks, in blocks of bounded size, which return links and no
+pairs.  A comparison counts whole bags.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # A pair of similarity 0.8 shares no band with a probability of 7e-5.
 BANDS, BAND_ROWS = 24, 5
+# Texts of a bucket that one task compares with each other at most, and shingles of theirs.
+BLOCK_TEXTS, BLOCK_SHINGLES = 1000, 2_000_000
 _DRAWS = 4  # points drawn at once
 
 
@@ -134,30 +138,77 @@ def _similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, shingle: int,
     return both.filter(shared >= similarity * (F.size("bag_a") + F.size("bag_b") - shared)).select("a", "b")
 
 
+def _block_links(block: pa.Table, similarity: float) -> pa.Table:
+    """Links (a, b) that join texts of different components; as few as tell what belongs together."""
+    nodes, component = block["node"].to_numpy(), block["component"].to_numpy()
+    bags_ = block["bag"].combine_chunks()
+    size = bags_.value_lengths().to_numpy().astype(np.float32)
+    owner = np.repeat(np.arange(len(nodes)), size.astype(np.int64))
+    _, value, times = np.unique(bags_.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    column = np.cumsum(times > 1) - 1
+    owner, value = owner[times[value] > 1], column[value[times[value] > 1]]
+    order = np.argsort(value, kind="stable")
+    owner, value = owner[order], value[order]
+    shared = np.zeros((len(nodes), len(nodes)), dtype=np.float32)
+    width = 4096
+    for low in range(0, int(value[-1]) + 1 if len(value) else 0, width):
+        i, j = np.searchsorted(value, [low, low + width])
+        has = np.zeros((len(nodes), width), dtype=np.float32)
+        has[owner[i:j], value[i:j] - low] = 1
+        shared += has @ has.T
+    near = shared >= np.float32(similarity) * (size[:, None] + size[None] - shared) - 1e-3
+    joined = near | (component[:, None] == component[None])
+    first = np.arange(len(nodes))
+    while True:  # the smallest member that each text reaches
+        lower = np.where(joined, first[None], len(nodes)).min(axis=1)
+        if (lower == first).all():
+            break
+        first = lower[lower]
+    a, b = component, component[first]
+    return pa.table({"a": a[a != b], "b": b[a != b]})
+
+
+def _links_in_buckets(open_: DataFrame, texts: DataFrame, nodes: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """Links between components of every (bucket, node, component), from comparing all texts of a bucket."""
+    wanted = saved(open_.select("node").distinct().join(nodes, "node"), "open_texts")
+    # 32 bits tell the shingles of two texts apart.
+    bag = saved(_bags_of(texts.join(small(wanted), KEY), shingle).select("node", F.transform(
+        "bag", lambda x: F.xxhash64(x).bitwiseAND(0x7FFFFFFF).cast("int")).alias("bag")), "open_bags")
+    sized = saved(open_.join(bag.select("node", F.size("bag").alias("size")), "node"), "open_sizes")
+    blocks = sized.groupBy("bucket").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    placed = sized.join(saved(blocks, "bucket_blocks"), "bucket").withColumn("one", F.pmod(F.hash("node"), "blocks"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter(
+        (F.col("one") != F.col("other")) | (F.col("blocks") == 1))
+    placed = placed.select("bucket", F.least("one", "other").alias("lo"), F.greatest("one", "other").alias("hi"), "node", "component")
+    return placed.join(bag, "node").groupBy("bucket", "lo", "hi").applyInArrow(
+        lambda block: _block_links(block, similarity), "a long, b long").distinct()
+
+
 def _linked(texts: DataFrame, first: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """node and component of every distinct text with a near duplicate; ``first`` has node, key and bands."""
     nodes = first.select("node", *KEY)
     banded = first.select("node", F.explode("bands").alias("bucket"))
-    lowest = saved(banded.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("_last"))
-                   .filter(F.col("a") < F.col("_last")).drop("_last"), "buckets")
-    members = saved(banded.join(lowest, "bucket"), "bucket_members")
-    compared = saved(members.filter(F.col("a") < F.col("node"))
-                     .select("a", F.col("node").alias("b")).distinct(), "candidates")
+    shared = saved(banded.groupBy("bucket").agg(F.count("*").alias("texts")).filter("texts > 1"), "buckets")
+    members = saved(banded.join(shared, "bucket"), "bucket_members")
+    met = saved(members.groupBy("node").agg(F.sum("texts").alias("met")), "texts_met")
+    typical = saved(members.join(met, "node").groupBy("bucket").agg(
+        F.max(F.struct("met", (-F.col("node")).alias("node"))).alias("most")).select(
+        "bucket", (-F.col("most.node")).alias("typical")), "typical_texts")
+    compared = saved(members.join(typical, "bucket").filter(F.col("typical") != F.col("node")).select(
+        F.least("typical", "node").alias("a"), F.greatest("typical", "node").alias("b")).distinct(), "candidates")
     links = saved(_similar(compared, texts, nodes, shingle, similarity), "links")
     found = saved(connected_components(links, []), "linked_texts")
 
-    # Texts of a bucket that no link has joined yet, even through others, are compared directly.
     apart = saved(members.join(found, "node", "left").select(
         "bucket", "node", F.coalesce("component", "node").alias("component")), "bucket_components")
-    mixed = saved(apart.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-                  .filter(F.col("lo") < F.col("hi")).select("bucket"), "open_buckets")
-    apart = saved(apart.join(mixed, "bucket"), "open_members")
-    left, right = (apart.select("bucket", F.col("node").alias(n), F.col("component").alias(f"_{n}")) for n in "ab")
-    rest = saved(left.join(right, "bucket").filter((F.col("a") < F.col("b")) & (F.col("_a") != F.col("_b")))
-                 .select("a", "b").distinct().join(compared, ["a", "b"], "left_anti"), "other_candidates")
-    if rest.isEmpty():
+    # A bucket whose texts are few was compared in full already if all of its pairs have the typical one.
+    mixed = saved(apart.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n"))
+                  .filter((F.col("lo") < F.col("hi")) & (F.col("n") > 2)).select("bucket"), "open_buckets")
+    open_ = saved(apart.join(mixed, "bucket"), "open_members")
+    if open_.isEmpty():
         return found
-    more = saved(_similar(rest, texts, nodes, shingle, similarity), "other_links")
+    more = saved(_links_in_buckets(open_, texts, nodes, shingle, similarity), "other_links")
     return found if more.isEmpty() else saved(connected_components(links.union(more), []), "all_linked_texts")
 
 

@@ -60,17 +60,19 @@ def _distinct(rows: np.ndarray, columns: np.ndarray, width: int) -> tuple[np.nda
     return both // width, both % width
 
 
-def fit_classifier(labelled: DataFrame, good: Column, id_col: str = "doc_id", text_col: str = "text",
+def fit_classifier(docs: DataFrame, labels: DataFrame, good: Column, id_col: str = "doc_id", text_col: str = "text",
                    documents: int = TRAINING_DOCUMENTS, features: int = FEATURES) -> TextClassifier:
     """Logistic regression on the presence of the features that tell good from bad documents best.
 
-    Fitted on about ``documents`` whole texts each of good and other documents; where ``good`` is null,
-    the row isn't used.  With fewer than two classes the classifier holds all texts to be equal.
+    ``good`` is a condition on ``labels``, which has ids of documents; a row where it is null isn't used.
+    The classifier is fitted on the whole texts of about ``documents`` good and as many other labelled
+    ones.  With fewer than two classes it holds all texts to be equal.
     """
-    examples = labelled.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"), good.alias("good"))
-    examples = examples.filter(F.col("good").isNotNull())
-    sample = sample_by(examples, "good", "id", documents)
-    share = min(max(examples.agg(F.avg(F.col("good").cast("int"))).first()[0] or 0.5, 0.001), 0.999)
+    labels = labels.select(F.col(id_col).alias("id"), good.alias("good")).filter(F.col("good").isNotNull())
+    share = min(max(labels.agg(F.avg(F.col("good").cast("int"))).first()[0] or 0.5, 0.001), 0.999)
+    # The labels are sampled, and not the labelled texts, so that no text is shuffled.
+    examples = F.broadcast(saved(sample_by(labels, "good", "id", documents), "training_labels"))
+    sample = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")).join(examples, "id").select("text", "good")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

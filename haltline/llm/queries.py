@@ -41,9 +41,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, folder: str) -> quality.TextClassifier:
     """A classifier fitted on the labelled documents; those of good quality that aren't toxic are acceptable."""
     labels = table(spark, folder, "labels").filter(F.col("quality").isNotNull())
-    labelled = table(spark, folder, "documents").join(labels, "doc_id")
     good = (F.col("quality") == 1) & (F.coalesce(F.col("toxic"), F.lit(0)) == 0)
-    return quality.fit_classifier(labelled, good)
+    return quality.fit_classifier(table(spark, folder, "documents"), labels, good)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
