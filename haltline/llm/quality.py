@@ -84,22 +84,35 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, good: Column, id_col: str
                 yield pa.RecordBatch.from_arrays([part.column("good"), pa.ListArray.from_arrays(
                     pa.array(upto), pa.array(names[at].view(np.int64)))], ["good", "features"])
 
-    found = sample.mapInArrow(read, "good boolean, features array<long>").toPandas()
-    y = found["good"].to_numpy(dtype=float)
-    if not 0 < y.sum() < len(y):
+    found = saved(sample.mapInArrow(read, "good boolean, features array<long>"), "training_features")
+    n, n_good = found.agg(F.count("*"), F.coalesce(F.sum(F.col("good").cast("long")), F.lit(0))).first()
+    if not 0 < n_good < n:
         return TextClassifier(np.zeros(0, np.uint64), np.zeros(0), 0.0, share)
-    rows = np.repeat(np.arange(len(y)), found["features"].map(len))
-    names, at = np.unique(np.concatenate(found["features"].to_list()).view(np.uint64), return_inverse=True)
-    n, n_good = np.bincount(at), np.bincount(at, weights=y[rows])
-    expected = n * y.mean()
-    strength = (n_good - expected) ** 2 / (expected * (1 - y.mean()) + 1)
-    chosen = np.sort(np.argsort(-strength, kind="stable")[:features])
-    column = np.full(len(names), -1)
-    column[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(y), len(chosen) + 1), dtype=np.float32)
+    expected = F.count("*") * (n_good / n)
+    strength = (F.sum(F.col("good").cast("long")) - expected) ** 2 / (expected * (1 - n_good / n) + 1)
+    best = (found.select("good", F.explode("features").alias("feature")).groupBy("feature").agg(strength.alias("strength"))
+            .orderBy(F.desc("strength"), "feature").limit(features).select("feature").toPandas())
+    if best.empty:
+        return TextClassifier(np.zeros(0, np.uint64), np.zeros(0), 0.0, share)
+    chosen = np.sort(best["feature"].to_numpy().view(np.uint64))
+
+    def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column("features").flatten().to_numpy().view(np.uint64)
+            at = np.minimum(np.searchsorted(chosen, values), len(chosen) - 1)
+            known = chosen[at] == values
+            row = np.repeat(np.arange(batch.num_rows), batch.column("features").value_lengths().to_numpy())[known]
+            upto = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("good"), pa.ListArray.from_arrays(
+                pa.array(upto), pa.array(at[known].astype(np.int32)))], ["good", "columns"])
+
+    rows = found.mapInArrow(columns, "good boolean, columns array<int>").toArrow().combine_chunks()
+    y = rows["good"].to_numpy().astype(float)
+    x = np.zeros((n, len(chosen) + 1), dtype=np.float32)
     x[:, -1] = 1
-    x[rows[column[at] >= 0], column[at][column[at] >= 0]] = 1
-    return TextClassifier(names[chosen], *_logistic(x, y), share)
+    held = rows["columns"].combine_chunks()
+    x[np.repeat(np.arange(n), held.value_lengths().to_numpy()), held.flatten().to_numpy()] = 1
+    return TextClassifier(chosen, *_logistic(x, y), share)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 300, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
