@@ -7,7 +7,7 @@ several partners or countries without edits.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 # Mean Earth radius in metres used for every great-circle distance.
 EARTH_RADIUS_M = 6_371_000.0
@@ -29,11 +29,9 @@ class FeedConfig:
     booking_override   (mode, country) pairs that test yearly bookings instead of
                        the usage factor.
     fail_on_empty      raise when a configured integration ends up with no rows;
-                       when False the empty integrations are simply absent.
+                       when False the empty ones are simply absent.
     dense_cap          largest proximity component solved in one pandas call;
                        larger components are merged by distributed rounds.
-    components_buckets number of pandas groups the bounded components are hashed
-                       into (many components per Python call).
     max_rounds         safety limit for iterative graph rounds; hitting it raises.
     """
 
@@ -43,10 +41,8 @@ class FeedConfig:
     booking_override: tuple[tuple[str, str], ...] = (("train", "switzerland"),)
     fail_on_empty: bool = True
     dense_cap: int = 2500
-    components_buckets: int = 0
     max_rounds: int = 64
     earth_radius_m: float = EARTH_RADIUS_M
-    extra: dict = field(default_factory=dict, compare=False)
 
     def with_(self, **kw) -> "FeedConfig":
         return replace(self, **kw)

@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole text must be one JSON array: the variant parser ignores trailing text.
-_ARRAY_TEXT = r"(?s)^[ \t\r\n]*\[.*\][ \t\r\n]*$"
+
+def _is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value; the parser alone ignores what follows a value."""
+    parse = lambda before, after: F.call_function("try_parse_json", F.concat(F.lit(before), text, F.lit(after)))
+    one = F.call_function("try_variant_get", parse("[", "]"), F.lit("$"), F.lit("array<variant>"))
+    return F.coalesce(parse('{"v":', "}").isNotNull() & (F.size(one) == 1), F.lit(False))
 
 
 def list_status(text: Column) -> Column:
@@ -27,10 +31,10 @@ def list_status(text: Column) -> Column:
     kinds = F.transform(arr, lambda e: F.call_function("schema_of_variant", e))
     nested = F.exists(kinds, lambda k: k.startswith("OBJECT") | k.startswith("ARRAY"))
     has_string = F.exists(kinds, lambda k: k == F.lit("STRING"))
-    is_array = kind.startswith("ARRAY") & text.rlike(_ARRAY_TEXT)
+    is_array = kind.startswith("ARRAY")
     return (
         F.when(text.isNull(), F.lit("null"))
-        .when(v.isNull(), F.lit("malformed"))
+        .when(v.isNull() | ~_is_json(text), F.lit("malformed"))
         .when(~is_array, F.lit("not_array"))
         .when(nested, F.lit("nested"))
         .when(~has_string, F.lit("empty"))

@@ -1,6 +1,6 @@
 """The usage rule that decides which routed stops stay in a feed.
 
-Exempt integrations keep every row.  Configured (mode, country) pairs test
+Exempt channels keep every row.  Configured (mode, country) pairs test
 yearly bookings; all other rows test the usage factor.  A null or NaN value
 fails its test, and a null country takes the usage-factor branch.
 """

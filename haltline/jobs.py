@@ -17,7 +17,7 @@ from haltline.plans import feed, reports
 from haltline.schemas import EXTRACT_COLUMNS, PUBLISHED, PUBLISHED_COLUMNS
 from haltline.session import scratch_path
 from haltline.sinks import export_report, publish_table, read_report
-from haltline.sources.tables import load_inputs, read_table
+from haltline.sources.tables import load_inputs, read_table, register_inputs, table_path
 from haltline.streaming import jobs as streams
 
 DEFAULT = FeedConfig()
@@ -101,7 +101,7 @@ def usage_filtered_candidates(spark: SparkSession, base: str, cfg: FeedConfig =
 
 
 def empty_integration_check(spark: SparkSession, base: str, cfg: FeedConfig = DEFAULT) -> DataFrame:
-    """Configured integrations that would receive no rows."""
+    """Configured partner channels that would receive no rows."""
     return reports.empty_integration_check(load_inputs(spark, base), cfg)
 
 
@@ -118,9 +118,9 @@ def stop_feed(spark: SparkSession, base: str, cfg: FeedConfig = DEFAULT) -> Data
 
 
 def mode_stop_feed(spark: SparkSession, base: str, mode: str = "train",
-                   integrations: list[str] | None = None, cfg: FeedConfig = DEFAULT) -> DataFrame:
-    """The feed of one travel mode and chosen integrations."""
-    return feed.mode_stop_feed(load_inputs(spark, base), mode, integrations, cfg)
+                   names: list[str] | None = None, cfg: FeedConfig = DEFAULT) -> DataFrame:
+    """The feed of one travel mode and, if ``names`` is given, of those channels alone."""
+    return feed.mode_stop_feed(load_inputs(spark, base), mode, names, cfg)
 
 
 def combine_mode_feeds(spark: SparkSession, base: str, cfg: FeedConfig = DEFAULT) -> DataFrame:
@@ -181,6 +181,26 @@ def export_stop_feed_report(spark: SparkSession, base: str, path: str | None = N
     return read_report(spark, out)
 
 
+PLACES_BY_CONTINENT = """
+SELECT c.continentname, count(DISTINCT p.id) AS places
+FROM positions p LEFT JOIN countries c ON p.countryId = c.id
+WHERE p.deleted = false
+GROUP BY c.continentname
+"""
+
+
+def input_query_result(spark: SparkSession, base: str, query: str = PLACES_BY_CONTINENT) -> DataFrame:
+    """The whole result of a SQL text over the input tables, which are registered under their names."""
+    register_inputs(spark, base)
+    return spark.sql(query)
+
+
+def feed_snapshot_diff(spark: SparkSession, base: str, cfg: FeedConfig = DEFAULT) -> DataFrame:
+    """What publishing would change in the published feed, for a look before the swap."""
+    new = feed.stop_feed_full(load_inputs(spark, base), cfg).select(*PUBLISHED_COLUMNS)
+    return reports.feed_diff(spark.read.schema(PUBLISHED).parquet(table_path(base, "published_feed")), new)
+
+
 # Clustering and spatial reports ---------------------------------------------
 
 def nearby_stop_pairs(spark: SparkSession, base: str, cfg: FeedConfig = DEFAULT) -> DataFrame:
@@ -261,7 +281,7 @@ def provider_feed_coverage(spark: SparkSession, base: str, cfg: FeedConfig = DEF
 
 
 def integration_overlap(spark: SparkSession, base: str, cfg: FeedConfig = DEFAULT) -> DataFrame:
-    """Stop records shared by each pair of integrations."""
+    """Stop records shared by each pair of partner channels."""
     return reports.integration_overlap(load_inputs(spark, base), cfg)
 
 
@@ -359,7 +379,7 @@ def approx_nearby_pair_count(spark: SparkSession, base: str, cfg: FeedConfig = D
 # Streams --------------------------------------------------------------------
 
 def _positions_stream(spark: SparkSession, base: str):
-    return streams.read_positions_stream(spark, base, file_glob="positions.parquet")
+    return streams.read_positions_stream(spark, table_path(base, "positions"))
 
 
 def _stream_table(spark: SparkSession, purpose: str) -> tuple[str, str, str]:

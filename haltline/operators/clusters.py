@@ -29,7 +29,7 @@ def bad_coordinates(rows: DataFrame, group: str = "integration") -> DataFrame:
 def check_coordinates(rows: DataFrame, group: str = "integration") -> None:
     bad = bad_coordinates(rows, group)
     if not bad.isEmpty():
-        names = [r[group] for r in bad.select(group).distinct().limit(20).collect()]
+        names = [r[group] for r in bad.select(group).distinct().collect()]
         raise InvalidCoordinateError(
             "null or non-finite coordinates where clustering needs them, in: "
             + ", ".join(sorted(str(n) for n in names))
@@ -37,15 +37,13 @@ def check_coordinates(rows: DataFrame, group: str = "integration") -> None:
 
 
 def number_clusters(labels: DataFrame, group: str = "integration", key: str = "cluster",
-                    buckets: int = 0) -> DataFrame:
+                    buckets: int = 1024) -> DataFrame:
     """Dense cluster ids 0..k-1 per group, without sorting a whole group in one task.
 
     Cluster keys are hashed into buckets per group; a tiny table of bucket
     sizes gives each bucket its offset, and ids are ranked inside each
     bucket.  Returns group, key, cluster_id.
     """
-    spark = labels.sparkSession
-    buckets = buckets or max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
     reps = labels.select(group, key).distinct().withColumn(
         "_b", F.pmod(F.xxhash64(key), F.lit(buckets))
     )

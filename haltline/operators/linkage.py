@@ -25,7 +25,8 @@ Components are then split three ways:
 Sites get dense long ids (hash-bucketed ranks, ordered by coordinates), so
 every graph step joins and groups on a single long.  The result maps every
 site to its cluster's smallest-id site, so labels do not depend on input
-order or partitioning.
+order or partitioning.  Pairs are ordered by distance and then by their sites'
+ids in every solver, so equal distances have one outcome too.
 """
 
 from __future__ import annotations
@@ -40,8 +41,12 @@ from pyspark.sql import types as T
 
 from haltline.config import EARTH_RADIUS_M
 from haltline.operators.components import ConvergenceError, connected_components
+from haltline.operators.joins import small_side
 from haltline.operators.proximity import site_pairs
 
+# Pairs that one call of the dense solver gets on average.
+BUCKET_PAIRS = 200_000
+
 try:
     from pyspark import cloudpickle
 
@@ -105,7 +110,7 @@ def nn_chain_labels(m: int, ia: np.ndarray, ib: np.ndarray, d: np.ndarray,
     return parent
 
 
-def _dense_solver(group: list[str], threshold: float):
+def _dense_solver(group: list[str]):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         cols = [*group, "node", "cluster"]
         if pdf.empty:
@@ -123,7 +128,10 @@ def _dense_solver(group: list[str], threshold: float):
             ids = np.concatenate([a_all[lo:hi], b_all[lo:hi]])
             uniq, inv = np.unique(ids, return_inverse=True)
             e = hi - lo
-            labels = nn_chain_labels(len(uniq), inv[:e], inv[e:], d_all[lo:hi], threshold)
+            order = np.lexsort((inv[e:], inv[:e], d_all[lo:hi]))
+            rank = np.empty(e)  # of (distance, a, b), so that no two pairs tie
+            rank[order] = np.arange(e)
+            labels = nn_chain_labels(len(uniq), inv[:e], inv[e:], rank, np.inf)
             nodes.append(uniq)
             clusters.append(uniq[labels])
             owners.append(np.full(len(uniq), lo))
@@ -136,21 +144,19 @@ def _dense_solver(group: list[str], threshold: float):
     return solve
 
 
-def dense_ids(df: DataFrame, keys: list[str], name: str = "sid", buckets: int = 0) -> DataFrame:
-    """Add a unique long id per distinct ``keys`` value without a single-task sort.
+def dense_ids(df: DataFrame, group: list[str], keys: list[str], name: str = "sid", buckets: int = 1024) -> DataFrame:
+    """Add a long id per distinct ``keys`` value, unique in its group, without a single-task sort.
 
-    Rows are hashed into buckets; a tiny table of bucket sizes gives each
-    bucket an offset, and rows are ranked inside their bucket.
+    Rows are hashed into buckets; a small table of bucket sizes gives each
+    bucket an offset, and rows are ranked inside their bucket.  The ids settle ties, so they
+    follow neither a setting nor what other groups hold.
     """
-    spark = df.sparkSession
-    n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) * 4)
-    keyed = df.withColumn("_b", F.pmod(F.xxhash64(*keys), F.lit(n)))
-    counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_off", F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")
-    ).select("_b", "_off")
-    ranked = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(*keys)))
-    return ranked.join(F.broadcast(offsets), "_b").withColumn(
+    keyed = df.withColumn("_b", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    counts = keyed.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_b")
+    offsets = counts.withColumn("_off", F.sum("_n").over(before) - F.col("_n")).select(*group, "_b", "_off")
+    ranked = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy(*group, "_b").orderBy(*keys)))
+    return ranked.join(small_side(offsets), [*group, "_b"]).withColumn(
         name, (F.col("_off") + F.col("_rn") - 1).cast("long")
     ).drop("_b", "_off", "_rn")
 
@@ -163,7 +169,7 @@ def _reciprocal_rounds(pairs: DataFrame, group: list[str], max_rounds: int) -> D
     where cluster is the smallest site id of the node's cluster.
     """
     links = pairs.select(*group, F.col("a").alias("ca"), F.col("b").alias("cb"),
-                         F.col("distance_m").alias("d")).checkpoint(eager=True)
+                         F.struct("distance_m", "a", "b").alias("d")).checkpoint(eager=True)
     labels = (
         links.select(*group, F.col("ca").alias("node"))
         .unionByName(links.select(*group, F.col("cb").alias("node")))
@@ -233,13 +239,13 @@ def complete_linkage_sites(site_df: DataFrame, group: list[str], threshold_m: fl
 
     ``site_df`` holds distinct finite (group..., latitude, longitude).  ``pairs``
     may pass precomputed under-threshold site pairs (at this threshold).
-    ``cluster`` is the smallest site id of the cluster, a long unique across groups.
+    ``cluster`` is the smallest site id of the cluster, a long unique in its group.
     """
     spark = site_df.sparkSession
     if pairs is None:
         pairs = site_pairs(site_df, group, threshold_m, radius_m)
     ids = dense_ids(site_df.select(*group, "latitude", "longitude"),
-                    [*group, "latitude", "longitude"]).checkpoint(eager=True)
+                    group, ["latitude", "longitude"]).checkpoint(eager=True)
     ida = ids.select(*group, F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"),
                      F.col("sid").alias("ia"))
     idb = ids.select(*group, F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"),
@@ -270,7 +276,7 @@ def complete_linkage_sites(site_df: DataFrame, group: list[str], threshold_m: fl
         *group, "node", F.col("component").alias("cluster")
     )
 
-    n_buckets = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) * 4)
+    n_buckets = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, edges.count() // BUCKET_PAIRS)
     group_fields = [f for f in site_df.schema.fields if f.name in group]
     out_schema = T.StructType(
         group_fields + [T.StructField("node", T.LongType()), T.StructField("cluster", T.LongType())]
@@ -281,7 +287,7 @@ def complete_linkage_sites(site_df: DataFrame, group: list[str], threshold_m: fl
         .withColumn("_bucket", F.pmod(F.xxhash64(*group, "component"), F.lit(n_buckets)))
     )
     dense_labels = dense_input.groupBy("_bucket").applyInPandas(
-        _dense_solver(group, float(threshold_m)), schema=out_schema
+        _dense_solver(group), schema=out_schema
     )
 
     large_pairs = edge_comp.join(kinds.filter(F.col("kind") == "large"), [*group, "component"]) \

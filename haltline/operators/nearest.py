@@ -54,7 +54,7 @@ def _cross_pairs(probe: DataFrame, home: DataFrame, group: list[str], radius: fl
 
 
 def nearest_other(points: DataFrame, group: list[str], id_col: str = "stop_id",
-                  first_radius_m: float = 1000.0, factor: float = 8.0,
+                  first_radius_m: float = 15.0, factor: float = 8.0,
                   radius_m: float = EARTH_RADIUS_M) -> DataFrame:
     """Per row: nearest_id and nearest_distance_m to another row of its group.
 

@@ -17,7 +17,7 @@ from haltline.operators.extract import (
     partner_allowed_providers,
     provider_lookup,
 )
-from haltline.operators.joins import fits, small_side
+from haltline.operators.joins import small_side
 from haltline.operators.routing import expanded_integration_rules, integration_provider_list
 from haltline.schemas import CANDIDATE_COLUMNS
 
@@ -148,7 +148,7 @@ def _allowed_provider_ids(providers: DataFrame, partner_allowlists: DataFrame,
 
 def stop_drop_reasons(positions: DataFrame, providers: DataFrame, partner_allowlists: DataFrame,
                       countries: DataFrame, partner: str,
-                      station_types=STATION_TYPES, id_limit: int = 1_000_000) -> DataFrame:
+                      station_types=STATION_TYPES) -> DataFrame:
     """Funnel of raw positions: the first step at which each row leaves the extract."""
     terminals = F.col("relatedTerminals.list")
     pids = F.transform(terminals, lambda t: t["element"]["providerId"])
@@ -157,17 +157,13 @@ def stop_drop_reasons(positions: DataFrame, providers: DataFrame, partner_allowl
         F.coalesce(F.exists(terminals, lambda t: t["element"].isNotNull()), F.lit(False)).alias("_has"),
         pids.alias("_pids"),
     )
-    allowed_ids = _allowed_provider_ids(providers, partner_allowlists, partner)
-    if fits(allowed_ids, id_limit):
-        # The allowed id set is bounded by the provider dimension: ship it as one array.
-        packed = F.broadcast(
-            allowed_ids.agg(F.collect_set("provider_id").alias("_ids")).withColumn("_k", F.lit(1))
-        )
-        with_ids = base.withColumn("_k", F.lit(1)).join(packed, "_k").drop("_k")
-        has_provider = F.exists("_pids", lambda p: F.array_contains(F.col("_ids"), p))
-        tested = with_ids.withColumn("_prov", F.coalesce(has_provider, F.lit(False))).drop("_ids")
-    else:
-        tested = _provider_test_by_join(base, allowed_ids)
+    allowed_ids = small_side(_allowed_provider_ids(providers, partner_allowlists, partner).withColumn("_ok", F.lit(True)))
+    # One row per terminal, looked up and folded back to its place.
+    columns = ["id", "deleted", "positionType", "countryId", "_has"]
+    terminals = base.withColumn("_row", F.monotonically_increasing_id()).select(
+        "_row", *columns, F.explode_outer("_pids").alias("provider_id"))
+    tested = terminals.join(allowed_ids, "provider_id", "left").groupBy("_row", *columns).agg(
+        F.coalesce(F.max("_ok"), F.lit(False)).alias("_prov"))
     named = small_side(
         countries.filter(F.col("name").isNotNull()).select(F.col("id").alias("countryId"),
                                                            F.lit(True).alias("_named"))
@@ -186,24 +182,6 @@ def stop_drop_reasons(positions: DataFrame, providers: DataFrame, partner_allowl
     )
 
 
-def _provider_test_by_join(base: DataFrame, allowed_ids: DataFrame) -> DataFrame:
-    """Provider test when the allowed id set is too large to ship as one array.
-
-    Distinct row contents are exploded, semi-joined to the allowed ids, and the
-    verdict is joined back on the content (null-safe), keeping row multiplicity.
-    """
-    keyed = base.withColumn("_key", F.xxhash64("id", "deleted", "positionType", "countryId", "_pids"))
-    contents = keyed.select("_key", "id", "_pids").distinct()
-    hits = (
-        contents.select("_key", "id", F.explode("_pids").alias("provider_id"))
-        .join(allowed_ids, "provider_id", "left_semi")
-        .select("_key", "id").distinct().withColumn("_prov", F.lit(True))
-    )
-    return keyed.join(hits, ["_key", "id"], "left").withColumn(
-        "_prov", F.coalesce("_prov", F.lit(False))
-    ).drop("_key")
-
-
 def partner_provider_coverage(partner_allowlists: DataFrame, providers: DataFrame) -> DataFrame:
     """Per partner: allowed names, how many the provider table knows, and their ids."""
     from haltline.operators.extract import all_partner_allowed_providers

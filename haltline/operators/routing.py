@@ -1,7 +1,7 @@
-"""Routing extract rows to integrations, and the usage filter.
+"""Routing extract rows to partner channels, and the usage filter.
 
 Routing rules are data: one row per integration with its mode, countries
-and exemption.  Instead of looping over integrations, the rules are
+and exemption.  Instead of looping over channels, the rules are
 expanded to (integration, country) rows and joined once, so a single plan
 routes every stop to every integration it qualifies for.
 """
@@ -105,7 +105,7 @@ def usage_filtered_candidates(candidates: DataFrame, rules: DataFrame,
     )
 
 
-def empty_integrations(kept: DataFrame, rules: DataFrame) -> DataFrame:
+def channels_without_rows(kept: DataFrame, rules: DataFrame) -> DataFrame:
     """Rules whose integration has no kept candidate."""
     present = kept.select("integration").distinct()
     return rules.select("ordinal", "mode", "integration").join(present, "integration", "left_anti") \
@@ -114,8 +114,8 @@ def empty_integrations(kept: DataFrame, rules: DataFrame) -> DataFrame:
 
 def check_not_empty(kept: DataFrame, rules: DataFrame) -> None:
     """Raise naming every configured integration that has no candidate."""
-    empty = [r.integration for r in empty_integrations(kept, rules).orderBy("ordinal").collect()]
+    empty = [r.integration for r in channels_without_rows(kept, rules).orderBy("ordinal").collect()]
     if empty:
         raise EmptyIntegrationError(
-            "integrations without candidates: " + ", ".join(str(e) for e in empty)
+            "no candidates for: " + ", ".join(str(e) for e in empty)
         )

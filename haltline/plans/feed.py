@@ -44,10 +44,10 @@ def stages(inputs: Inputs, cfg: FeedConfig = FeedConfig(), rules: DataFrame | No
 
 
 def select_rules(rules: DataFrame, mode: str | None = None,
-                 integrations: list[str] | None = None) -> DataFrame:
-    """The rules of one mode and, optionally, a chosen list of its integrations.
+                 names: list[str] | None = None) -> DataFrame:
+    """The rules of one mode and, optionally, a chosen list of its partner channels.
 
-    Unknown modes or integrations, or an integration of another mode, raise.
+    An unknown mode or name, or a name of another mode, raises.
     """
     if mode is None:
         return rules
@@ -56,10 +56,10 @@ def select_rules(rules: DataFrame, mode: str | None = None,
     if mode not in modes:
         raise KeyError(f"unknown travel mode: {mode!r}")
     of_mode = {i for i, m in known if m == mode}
-    chosen = sorted(of_mode) if integrations is None else list(dict.fromkeys(integrations))
+    chosen = sorted(of_mode) if names is None else list(dict.fromkeys(names))
     wrong = [i for i in chosen if i not in of_mode]
     if wrong:
-        raise KeyError(f"integrations not configured for mode {mode!r}: {', '.join(map(str, wrong))}")
+        raise KeyError(f"not configured for mode {mode!r}: {', '.join(map(str, wrong))}")
     return rules.filter((F.col("mode") == F.lit(mode)) & F.col("integration").isin(chosen))
 
 
@@ -100,11 +100,11 @@ def stop_feed(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> DataFrame:
     return stop_feed_full(inputs, cfg).select(*FEED_COLUMNS)
 
 
-def mode_stop_feed(inputs: Inputs, mode: str = "train", integrations: list[str] | None = None,
+def mode_stop_feed(inputs: Inputs, mode: str = "train", names: list[str] | None = None,
                    cfg: FeedConfig = FeedConfig()) -> DataFrame:
-    """The feed of one mode and chosen integrations; each is clustered on its own rows."""
+    """The feed of one mode and chosen partner channels; each is clustered on its own rows."""
     routing.require_rules(inputs.integration_rules)
-    rules = select_rules(inputs.integration_rules, mode, integrations)
+    rules = select_rules(inputs.integration_rules, mode, names)
     return stop_feed_full(inputs, cfg, rules).select(*FEED_COLUMNS)
 
 

@@ -32,7 +32,7 @@ def _finite(df: DataFrame) -> DataFrame:
 def empty_integration_check(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> DataFrame:
     routing.require_rules(inputs.integration_rules)
     kept = stages(inputs, cfg).kept
-    return routing.empty_integrations(kept, inputs.integration_rules)
+    return routing.channels_without_rows(kept, inputs.integration_rules)
 
 
 def candidate_coordinate_check(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> DataFrame:
@@ -207,18 +207,11 @@ def cluster_summary(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> DataFrame
     feed = _feed_full(inputs, cfg).checkpoint(eager=True)
     stats = _cluster_stats(feed)
     fin = _finite(feed)
-    site_df = fin.select("integration", "latitude", "longitude", "cluster_id").distinct()
-    pairs = site_pairs(site_df.select("integration", "latitude", "longitude"), ["integration"],
-                       cfg.threshold_m, cfg.earth_radius_m)
-    la = site_df.select("integration", F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"),
-                        F.col("cluster_id").alias("ca"))
-    lb = site_df.select("integration", F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"),
-                        F.col("cluster_id").alias("cb"))
-    inside = (
-        pairs.join(la, ["integration", "a_lat", "a_lon"]).join(lb, ["integration", "b_lat", "b_lon"])
-        .filter(F.col("ca") == F.col("cb"))
-        .groupBy("integration", F.col("ca").alias("cluster_id")).agg(F.max("distance_m").alias("diameter_m"))
-    )
+    cluster = ["integration", "cluster_id"]
+    site_df = fin.select(*cluster, "latitude", "longitude").distinct()
+    # Pairs are sought within each cluster alone.
+    inside = site_pairs(site_df, cluster, cfg.threshold_m, cfg.earth_radius_m).groupBy(*cluster).agg(
+        F.max("distance_m").alias("diameter_m"))
     return stats.join(inside, ["integration", "cluster_id"], "left").select(
         "integration", "min_stop_id", "size",
         F.coalesce("diameter_m", F.lit(0.0)).alias("diameter_m"), "max_usage", "kept_rows",
@@ -308,23 +301,16 @@ def unflagged_clusters(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> DataFr
 
 
 def integration_overlap(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> DataFrame:
-    """Records carried by two integrations' filtered candidates, per integration pair."""
-    rec = stages(inputs, cfg).kept.select(
-        "integration", "stop_id",
-        F.xxhash64(*CANDIDATE_COLUMNS).alias("_h1"),
-        F.xxhash64(F.lit("record"), *CANDIDATE_COLUMNS).alias("_h2"),
-    ).distinct()
-    a = rec.select(F.col("integration").alias("integration_a"), "stop_id", "_h1", "_h2")
-    b = rec.select(F.col("integration").alias("integration_b"), "stop_id", "_h1", "_h2")
-    return (
-        a.join(b, ["stop_id", "_h1", "_h2"])
-        .filter(F.col("integration_a") < F.col("integration_b"))
-        .groupBy("integration_a", "integration_b")
-        .agg(
-            F.countDistinct("stop_id", "_h1", "_h2").alias("shared"),
-            F.countDistinct("stop_id").alias("shared_stops"),
-        )
-    )
+    """Records that two partner channels' filtered candidates both carry, per pair of channels.
+
+    Equal records are grouped, nulls being equal, and every pair of a record's few channels counts it once.
+    """
+    carried = stages(inputs, cfg).kept.groupBy(*CANDIDATE_COLUMNS).agg(
+        F.array_sort(F.collect_set("integration")).alias("_in")).filter(F.size("_in") > 1)
+    pairs = carried.select("stop_id", "_in", F.explode("_in").alias("integration_a")).select(
+        "stop_id", "integration_a", F.explode("_in").alias("integration_b"))
+    return pairs.filter(F.col("integration_a") < F.col("integration_b")).groupBy("integration_a", "integration_b").agg(
+        F.count(F.lit(1)).alias("shared"), F.countDistinct("stop_id").alias("shared_stops"))
 
 
 def approx_distinct_stops_by_country(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> DataFrame:
@@ -352,8 +338,9 @@ def nearby_pair_count(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> DataFra
     its member counts and a site with m rows contributes m(m-1)/2, so the
     cost is that of the site-level radius join.
     """
-    kept = _finite(stages(inputs, cfg).kept)
-    site_df = sites(kept, ["integration"]).checkpoint(eager=True)
+    checkpoint_root(inputs.positions.sparkSession)
+    kept = stages(inputs, cfg).kept.select("integration", "latitude", "longitude").checkpoint(eager=True)
+    site_df = sites(_finite(kept), ["integration"]).checkpoint(eager=True)
     pairs = site_pairs(site_df, ["integration"], cfg.threshold_m, cfg.earth_radius_m)
     ma = site_df.select("integration", F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"),
                         F.col("members").alias("ma"))
@@ -369,3 +356,19 @@ def nearby_pair_count(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> DataFra
         "integration",
         (F.coalesce("_x", F.lit(0)) + F.coalesce("_w", F.lit(0))).cast("long").alias("pairs_estimate"),
     )
+
+
+def feed_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Distinct rows that only one of two feeds has, without cluster numbers, and their ``change``.
+
+    ``added`` and ``removed`` rows belong to stops that the other feed lacks in that partner channel;
+    ``before`` and ``after`` show a stop that both have.  Nulls are equal, and so are NaNs.
+    """
+    columns = [c for c in old.columns if c != "cluster_id"]
+    sides = old.select(*columns, F.lit(1).alias("_side")).unionByName(new.select(*columns, F.lit(2).alias("_side")))
+    rows = sides.groupBy(*columns).agg(F.min("_side").alias("_lo"), F.max("_side").alias("_hi"))
+    stop = Window.partitionBy("integration", "stop_id")
+    both = F.min("_lo").over(stop) < F.max("_hi").over(stop)
+    change = (F.when(both, F.when(F.col("_lo") == 1, "before").otherwise("after"))
+              .otherwise(F.when(F.col("_lo") == 1, "removed").otherwise("added")))
+    return rows.withColumn("change", change).filter(F.col("_lo") == F.col("_hi")).select("change", *columns)

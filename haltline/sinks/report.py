@@ -2,13 +2,21 @@
 
 Options are chosen so that every value round-trips: quotes are escaped by
 doubling, a null is written as ``\\N`` while an empty string is written
-quoted (``""``), leading and trailing spaces are kept, and line breaks
-inside values are read back with multi-line parsing.
+quoted (``""``), a text that starts with a backslash gets one more, leading and
+trailing spaces are kept, and line breaks inside values are read back with
+multi-line parsing.
+
+A report path holds one folder for each export.  Readers get the newest, so a later
+export replaces an earlier one without deleting anything.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haltline.schemas import FEED
@@ -23,25 +31,25 @@ CSV_OPTIONS = {
 
 
 def export_report(df: DataFrame, path: str) -> str:
-    """Write ``df`` (already ordered as wanted) to the new folder ``path``; return the path.
-
-    An existing folder is never removed: export each run to a fresh path
-    and point readers at the newest one.
-    """
+    """Write ``df`` (already ordered as wanted) as the newest export under ``path``; return ``path``."""
+    escaped = [F.when(F.col(f.name).startswith("\\"), F.concat(F.lit("\\"), F.col(f.name))).otherwise(F.col(f.name)).alias(f.name)
+               if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields]
+    export = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid4().hex[:8]}"
     (
-        df.write.mode("errorifexists")
+        df.select(*escaped).write.mode("errorifexists")
         .options(**CSV_OPTIONS)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("quoteAll", "false")
-        .csv(path)
+        .csv(f"{path.rstrip('/')}/export={export}")
     )
     return path
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType = FEED) -> DataFrame:
-    return (
-        spark.read.schema(schema)
+    """The newest export under ``path``."""
+    rows = (
+        spark.read.schema(T.StructType([*schema.fields, T.StructField("export", T.StringType())]))
         .options(**CSV_OPTIONS)
         .option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
@@ -49,3 +57,7 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType = FEED) ->
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    newest = spark.read.format("binaryFile").load(path).agg(F.max("export")).first()[0]
+    values = [F.when(F.col(f.name).startswith("\\"), F.substr(F.col(f.name), F.lit(2))).otherwise(F.col(f.name)).alias(f.name)
+              if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
+    return rows.filter(F.col("export") == newest).select(*values)

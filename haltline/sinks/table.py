@@ -38,6 +38,14 @@ def snapshot_root(spark: SparkSession, table: str) -> str:
     return f"{warehouse}/{table.replace('.', '/')}__snapshots"
 
 
+def _has_layout(spark: SparkSession, table: str, schema: T.StructType) -> bool:
+    """Whether the table is unpartitioned Parquet with exactly these columns."""
+    columns = spark.catalog.listColumns(table)
+    described = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {_quote(table)}").collect()}
+    return (not any(c.isPartition or c.isBucket for c in columns) and described.get("Provider", "").lower() == "parquet"
+            and [(c.name, c.dataType) for c in columns] == [(f.name, f.dataType.simpleString()) for f in schema.fields])
+
+
 def publish_table(df: DataFrame, table: str = "stop_feed_published",
                   schema: T.StructType = PUBLISHED, location: str | None = None) -> str:
     """Write ``df`` as the whole content of ``table`` and return the table name."""
@@ -48,9 +56,19 @@ def publish_table(df: DataFrame, table: str = "stop_feed_published",
     rows.write.mode("errorifexists").parquet(path)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     name = _quote(table)
-    if spark.catalog.tableExists(table):
+    create = f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'"
+    if not spark.catalog.tableExists(table):
+        spark.sql(create)
+    elif _has_layout(spark, table, schema):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     else:
-        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'")
+        # A table of another layout is set aside under a new name, as its files may be its own.
+        aside = _quote(f"{table}__before_{uuid.uuid4().hex[:12]}")
+        spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
+        try:
+            spark.sql(create)
+        except Exception:
+            spark.sql(f"ALTER TABLE {aside} RENAME TO {name}")
+            raise
     spark.catalog.refreshTable(table)
     return table

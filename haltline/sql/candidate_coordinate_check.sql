@@ -1,4 +1,4 @@
--- Candidates without measurable coordinates in integrations that need clustering.
+-- Candidates without measurable coordinates in partner channels that need clustering.
 WITH live AS (
   SELECT * FROM positions
   WHERE deleted = false AND positionType IN ('busStation', 'trainStation')

@@ -19,6 +19,7 @@ from haltline.config import FeedConfig
 from haltline.functions.geo import is_finite
 from haltline.operators import extract, routing
 from haltline.operators.extract import live_stations
+from haltline.operators.joins import small_side
 from haltline.schemas import CANDIDATE_COLUMNS
 from haltline.sinks.table import publish_table
 
@@ -31,14 +32,13 @@ COUNTS = T.StructType(
 )
 
 
-def read_positions_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+def read_positions_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The positions table as a stream; ``path`` is a folder of files or a single file."""
     reader = spark.readStream.schema(schemas.POSITIONS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # As a pattern, since the file source takes a plain path to be a folder.
+    return reader.parquet(path if "*" in path else f"{path[:-1]}[{path[-1]}]")
 
 
 def start_stop_extract(stream: DataFrame, providers: DataFrame, partner_allowlists: DataFrame,
@@ -70,7 +70,7 @@ def streaming_candidates(stream: DataFrame, providers: DataFrame, partner_allowl
     cands = routed.select(*CANDIDATE_COLUMNS, "integration", "mode", "ordinal").dropDuplicates(
         [*CANDIDATE_COLUMNS, "integration"]
     )
-    skip = F.broadcast(rules.select("integration", "skip_usage_filter"))
+    skip = small_side(rules.select("integration", "skip_usage_filter"))
     from haltline.functions.usage import passes_usage
 
     return cands.join(skip, "integration", "left").withColumn(

@@ -203,3 +203,19 @@ def test_site_level_flags_equal_row_level_flags(spark):
         want = flag_most_used(assign_clusters(df, 120.0, dense_cap=cap)).select(*cols)
         got = assign_and_flag(df, 120.0, dense_cap=cap).select(*cols)
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_ties_have_one_outcome_for_every_solver_and_setting(spark):
+    # A lattice with 80 m between neighbours: nearly all distances tie.
+    rows = [("g", at_metres(80.0 * i), at_metres(80.0 * j)) for i in range(5) for j in range(5)]
+    df = spark.createDataFrame(rows, "integration string, latitude double, longitude double")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    found = set()
+    for cap, partitions in ((2500, 8), (2500, 5), (3, 8)):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        clusters = {}
+        for r in complete_linkage_sites(df, ["integration"], 120.0, dense_cap=cap).collect():
+            clusters.setdefault(r.cluster, set()).add((r.latitude, r.longitude))
+        found.add(frozenset(map(frozenset, clusters.values())))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(found) == 1

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from factory import east, inputs, position
 from haltline.operators import routing
+from haltline import schemas
+from haltline.functions.allowlist import list_status
 from haltline.operators.extract import partner_allowed_providers
 from haltline.plans import feed
 from haltline.schemas import PARTNER_ALLOWLISTS
@@ -161,3 +163,37 @@ def test_feed_schema_and_order(spark):
     assert [r.integration for r in preview] == ["t_alpha"] * 4 + ["t_all"] * 2
     assert [r.cluster_id for r in preview[:4]] == [0, 1, 2, 3]
     assert not math.isnan(preview[0].latitude)
+
+
+def test_text_after_a_json_value_makes_an_allowlist_malformed(spark):
+    # Deliberately malformed lists, made up for the test.
+    texts = ['["f"] x]', '["a"]["b"]', '["f"] trailing', '["a"], ["b"]', ' ["ok"] ', '["\\u00fc"]', "{}", "1"]
+    df = spark.createDataFrame([("partner_a", t) for t in texts], schemas.PARTNER_ALLOWLISTS)
+    assert sorted(r.provider for r in partner_allowed_providers(df, "partner_a").collect()) == ["ok", "\u00fc"]
+    got = {r.t: r.s for r in df.select(F.col("providers_list").alias("t"), list_status(F.col("providers_list")).alias("s")).collect()}
+    assert [got[t] for t in texts] == ["malformed"] * 4 + ["ok", "ok", "not_array", "not_array"]
+
+
+def test_overlap_tells_nulls_in_different_columns_apart(spark):
+    from haltline.plans.reports import integration_overlap
+
+    inp = inputs(spark, [position(1, booking=None, search=7), position(1, booking=7, search=None)])
+    got = {(r.integration_a, r.integration_b): (r.shared, r.shared_stops) for r in integration_overlap(inp).collect()}
+    assert got == {("t_all", "t_alpha"): (2, 1)}
+
+
+def test_pair_count_has_a_row_without_any_coordinates(spark):
+    from haltline.plans.reports import nearby_pair_count
+
+    got = nearby_pair_count(inputs(spark, [position(1, lat=None, lon=None)])).collect()
+    assert {r.integration: r.pairs_estimate for r in got} == {"t_all": 0, "t_alpha": 0}
+
+
+def test_feed_diff_names_every_kind_of_change(spark):
+    from haltline.plans.reports import feed_diff
+
+    columns = "integration string, stop_id int, cluster_id int, usage double"
+    old = spark.createDataFrame([("a", 1, 0, 0.5), ("a", 2, 1, None), ("a", 3, 2, float("nan")), ("b", 1, 0, 0.5)], columns)
+    new = spark.createDataFrame([("a", 1, 7, 0.6), ("a", 2, 5, None), ("a", 3, 4, float("nan")), ("a", 4, 0, 0.1)], columns)
+    got = {(r.change, r.integration, r.stop_id, r.usage) for r in feed_diff(old, new).collect()}
+    assert got == {("before", "a", 1, 0.5), ("after", "a", 1, 0.6), ("added", "a", 4, 0.1), ("removed", "b", 1, 0.5)}

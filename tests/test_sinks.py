@@ -11,7 +11,7 @@ from haltline.sinks import export_report, publish_table, read_report
 from haltline.sinks.table import MissingColumnsError
 
 # Made-up stop names covering quoting, separators, padding and line breaks.
-ODD_NAMES = [None, "", "  padded  ", 'say "hi"', "a,b;c", "line\nbreak", "crlf\r\nend", "Zürich 東京", "\\N-like"]
+ODD_NAMES = [None, "", "  padded  ", 'say "hi"', "a,b;c", "line\nbreak", "crlf\r\nend", "Zürich 東京", "\\N", "\\\\N", "\\N-like"]
 
 
 def feed_rows(spark, names):
@@ -24,13 +24,12 @@ def feed_rows(spark, names):
 
 def test_report_round_trip_keeps_every_value(spark):
     path = tempfile.mkdtemp(prefix="haltline-report-") + "/report"
-    df = feed_rows(spark, [n for n in ODD_NAMES if n != "\\N-like"])
+    df = feed_rows(spark, ODD_NAMES)
     export_report(df.orderBy("stop_id"), path)
     back = read_report(spark, path)
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == sorted(map(tuple, df.collect()), key=lambda r: r[0])
-    with pytest.raises(Exception):
-        export_report(df.limit(2), path)
-    assert read_report(spark, path).count() == df.count()
+    export_report(df.filter("stop_id < 2"), path)
+    assert sorted(r.stop_id for r in read_report(spark, path).collect()) == [0, 1]
 
 
 def test_report_files_have_one_header_line(spark):
@@ -55,3 +54,14 @@ def test_publish_replaces_and_checks_columns(spark):
     with pytest.raises(MissingColumnsError, match="mode"):
         publish_table(feed_rows(spark, ["x"]), name, PUBLISHED)
     assert spark.table(name).count() == 1
+
+
+def test_publish_replaces_a_table_of_another_layout(spark):
+    name = f"published_{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([(1, "kept")], "stop_id int, note string").write.saveAsTable(name)
+    with pytest.raises(MissingColumnsError):
+        publish_table(feed_rows(spark, ["x"]), name, PUBLISHED)
+    assert spark.table(name).first().note == "kept"
+    publish_table(feed_rows(spark, ["a"]).withColumn("mode", F.lit("train")), name, PUBLISHED)
+    assert spark.table(name).columns == PUBLISHED.fieldNames()
+    assert [r.stop_name for r in spark.table(name).collect()] == ["a"]

@@ -9,7 +9,7 @@ from oracle import diff
 NAMES = sorted(reference_sql.all_queries())
 
 # Reports built on the clustered feed: the odd tables hold null coordinates in
-# integrations with several candidates, where clustering must refuse to run.
+# partner channels with several candidates, where clustering must refuse to run.
 CLUSTERED = {"cluster_size_distribution", "cluster_summary", "country_feed_counts",
              "integration_feed_counts", "largest_clusters", "threshold_sensitivity",
              "unflagged_clusters", "usage_tie_clusters"}

@@ -77,3 +77,18 @@ def test_stream_counts_restart_without_double_counting(spark):
     want_k = {r.integration: r["count"] for r in st.kept.groupBy("integration").count().collect()}
     got = {r.integration: (r.candidates, r.kept) for r in spark.table(table).collect()}
     assert got == {i: (n, want_k.get(i, 0)) for i, n in want_c.items()}
+
+
+def test_stream_reads_a_table_of_one_file_or_many(spark, data_dir):
+    from haltline import jobs
+
+    base = str(data_dir / "sf0.001")
+    folder = tempfile.mkdtemp(prefix="haltline-stream-")
+    for table in Path(base).glob("*.parquet"):
+        if table.stem in schemas.INPUTS:
+            spark.read.parquet(str(table)).repartition(3).write.parquet(f"{folder}/{table.name}")
+    want = jobs.stop_provider_extract(spark, base)
+    for at in (base, folder):
+        got = jobs.streaming_stop_extract(spark, at)
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).isEmpty()
