@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from haltline.llm.tables import saved
 
-# Vectors that the tree is fitted on, how many of them a leaf holds at most, and children of a node.
+# Vectors that the tree is fitted on, the fewest of them that a node is split for, and children of a node.
+# Leaves get about as many vectors as there are leaves, which balances the walk and the search.
 FIT_VECTORS = 50_000
-LEAF_VECTORS = 64
+LEAST_SPLIT = 16
 BRANCHES = 8
 # Queries with known neighbours that the number of visits is calibrated on, and the recall wanted for them.
 CALIBRATION_QUERIES = 300
@@ -36,8 +37,9 @@ RECALL = 0.97
 
 @dataclass
 class Tree:
-    """Node 0 is the root; a leaf has no children."""
+    """Node 0 is the root; a leaf has no children, and at most ``leaf_vectors`` of the vectors fitted on."""
 
+    leaf_vectors: int = LEAST_SPLIT
     centres: list[np.ndarray] = field(default_factory=list)  # of each node's children, one a row
     children: list[np.ndarray] = field(default_factory=list)
 
@@ -45,7 +47,7 @@ class Tree:
         node = len(self.centres)
         self.centres.append(np.zeros((0, unit.shape[1])))
         self.children.append(np.zeros(0, dtype=np.int64))
-        if len(unit) > LEAF_VECTORS:
+        if len(unit) > self.leaf_vectors:
             centres, nearest = _k_means(unit, BRANCHES, rng)
             if len(centres) > 1:
                 self.centres[node] = centres
@@ -183,7 +185,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
     n = distinct.count()
     share = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < min(1.0, FIT_VECTORS / max(n, 1)) * (1 << 30)
     sample = distinct.filter(share).select("node", "vector").toArrow().sort_by("node").combine_chunks()
-    tree = Tree()
+    tree = Tree(max(LEAST_SPLIT, round(sample.num_rows / max(n, 1) ** 0.5)))
     tree.grow(_unit(_matrix(sample["vector"].combine_chunks())) if sample.num_rows else np.zeros((0, 1)),
               np.random.default_rng(0))
     indexed = saved(_with_leaf(distinct, tree), "indexed_vectors")
