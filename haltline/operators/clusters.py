@@ -62,8 +62,7 @@ def number_clusters(labels: DataFrame, group: str = "integration", key: str = "c
 
 def assign_clusters(rows: DataFrame, threshold_m: float, group: str = "integration",
                     radius_m: float = EARTH_RADIUS_M, dense_cap: int = 2500,
-                    max_rounds: int = 64, pairs: DataFrame | None = None,
-                    with_size: bool = False) -> DataFrame:
+                    max_rounds: int = 64, with_size: bool = False) -> DataFrame:
     """Rows plus cluster_id (and cluster_size when asked).
 
     A group with a single row gets cluster 0 whatever its coordinates;
@@ -72,7 +71,7 @@ def assign_clusters(rows: DataFrame, threshold_m: float, group: str = "integrati
     sizes = small_side(group_sizes(rows, group))
     site_df = sites(rows, [group])
     labels = complete_linkage_sites(site_df, [group], threshold_m, radius_m, dense_cap,
-                                    max_rounds=max_rounds, pairs=pairs).checkpoint(eager=True)
+                                    max_rounds=max_rounds)
     numbered = number_clusters(labels, group)
     site_ids = labels.join(numbered, [group, "cluster"]).select(
         group, "latitude", "longitude", "cluster_id"
@@ -111,7 +110,7 @@ def assign_and_flag(rows: DataFrame, threshold_m: float, group: str = "integrati
         .checkpoint(eager=True)
     )
     labels = complete_linkage_sites(site_df.drop("_site_top"), [group], threshold_m, radius_m,
-                                    dense_cap, max_rounds=max_rounds).checkpoint(eager=True)
+                                    dense_cap, max_rounds=max_rounds)
     numbered = number_clusters(labels, group)
     site_ids = labels.join(numbered, [group, "cluster"]).join(
         site_df.select(group, "latitude", "longitude", "_site_top"), [group, "latitude", "longitude"]

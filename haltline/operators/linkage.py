@@ -11,7 +11,14 @@ it distributable without the dense all-pairs matrix:
   distance 0 and have equal distances to everything else), so the graph is
   built over distinct sites.
 
-Components are then split three ways:
+Clusters grow in rising radius steps.  Merges come in the order of their
+distance, so those below a small radius need only the pairs below it.  In the
+next step a cluster stands for its sites as one row, which carries just its
+outermost sites, as the farthest of them is always one of those.  How many
+pairs a step writes thus follows from how many clusters fit in its radius, and
+not from how crowded a place is.
+
+In each step the components are split three ways:
 
 * a single site or a clique (all m(m-1)/2 pairs present) is one cluster,
   with no Python at all;
@@ -40,12 +47,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haltline.config import EARTH_RADIUS_M
+from haltline.functions.geo import haversine_m
 from haltline.operators.components import ConvergenceError, connected_components
 from haltline.operators.joins import small_side
-from haltline.operators.proximity import site_pairs
+from haltline.operators.proximity import crowding, site_pairs
 
 # Pairs that one call of the dense solver gets on average.
 BUCKET_PAIRS = 200_000
+# While a site has more others in its cube than this, on average, a step with a smaller radius comes first.
+CROWDED = 16
+STEP = 0.25
+# Radius in metres that needs no smaller one before it; coordinates have about this precision.
+LEAST_RADIUS_M = 0.1
 
 try:
     from pyspark import cloudpickle
@@ -123,13 +136,14 @@ def _dense_solver(group: list[str]):
         a_all = pdf["a"].to_numpy()
         b_all = pdf["b"].to_numpy()
         d_all = pdf["distance_m"].to_numpy()
+        far_a, far_b = pdf["far_a"].to_numpy(), pdf["far_b"].to_numpy()
         nodes, clusters, owners = [], [], []
         for i, (lo, hi) in enumerate(zip(starts, ends)):
             ids = np.concatenate([a_all[lo:hi], b_all[lo:hi]])
             uniq, inv = np.unique(ids, return_inverse=True)
             e = hi - lo
-            order = np.lexsort((inv[e:], inv[:e], d_all[lo:hi]))
-            rank = np.empty(e)  # of (distance, a, b), so that no two pairs tie
+            order = np.lexsort((far_b[lo:hi], far_a[lo:hi], d_all[lo:hi]))
+            rank = np.empty(e)  # of (distance, far_a, far_b), so that no two pairs tie
             rank[order] = np.arange(e)
             labels = nn_chain_labels(len(uniq), inv[:e], inv[e:], rank, np.inf)
             nodes.append(uniq)
@@ -164,12 +178,12 @@ def dense_ids(df: DataFrame, group: list[str], keys: list[str], name: str = "sid
 def _reciprocal_rounds(pairs: DataFrame, group: list[str], max_rounds: int) -> DataFrame:
     """Exact complete linkage by reciprocal-nearest-neighbour merge rounds.
 
-    ``pairs``: group..., a, b (site ids, a < b), distance_m, all under the
-    threshold.  Returns group..., node, cluster for every site in ``pairs``,
-    where cluster is the smallest site id of the node's cluster.
+    ``pairs``: group..., a, b (cluster ids, a < b), distance_m and the two sites so
+    far apart, all under the threshold.  Returns group..., node, cluster for every
+    id in ``pairs``, where cluster is the smallest id that the node is merged with.
     """
     links = pairs.select(*group, F.col("a").alias("ca"), F.col("b").alias("cb"),
-                         F.struct("distance_m", "a", "b").alias("d")).checkpoint(eager=True)
+                         F.struct("distance_m", "far_a", "far_b").alias("d")).checkpoint(eager=True)
     labels = (
         links.select(*group, F.col("ca").alias("node"))
         .unionByName(links.select(*group, F.col("cb").alias("node")))
@@ -231,31 +245,52 @@ def _reciprocal_rounds(pairs: DataFrame, group: list[str], max_rounds: int) -> D
     raise ConvergenceError(f"reciprocal merge rounds did not finish in {max_rounds} rounds")
 
 
-def complete_linkage_sites(site_df: DataFrame, group: list[str], threshold_m: float,
-                           radius_m: float = EARTH_RADIUS_M, dense_cap: int = 2500,
-                           buckets: int = 0, max_rounds: int = 64,
-                           merge_rounds: int = 5000, pairs: DataFrame | None = None) -> DataFrame:
-    """Cluster label of every site: group..., latitude, longitude, cluster.
-
-    ``site_df`` holds distinct finite (group..., latitude, longitude).  ``pairs``
-    may pass precomputed under-threshold site pairs (at this threshold).
-    ``cluster`` is the smallest site id of the cluster, a long unique in its group.
-    """
-    spark = site_df.sparkSession
-    if pairs is None:
-        pairs = site_pairs(site_df, group, threshold_m, radius_m)
-    ids = dense_ids(site_df.select(*group, "latitude", "longitude"),
-                    group, ["latitude", "longitude"]).checkpoint(eager=True)
-    ida = ids.select(*group, F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"),
-                     F.col("sid").alias("ia"))
-    idb = ids.select(*group, F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"),
-                     F.col("sid").alias("ib"))
-    edges = (
-        pairs.join(ida, [*group, "a_lat", "a_lon"]).join(idb, [*group, "b_lat", "b_lon"])
-        .select(*group, F.least("ia", "ib").alias("a"), F.greatest("ia", "ib").alias("b"), "distance_m")
-        .checkpoint(eager=True)
-    )
+def outermost(latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
+    """Places of the points that can be the farthest of all from some point on the globe.
 
+    Points within a distance of a place form a convex cap, so the farthest is a corner of the
+    points' hull.  The hull is taken on a plane that shows great circles as straight lines; points
+    on its edge, but for rounding, are kept too.
+    """
+    n = len(latitude)
+    if n <= 3:
+        return np.arange(n)
+    lat, lon = np.radians(latitude), np.radians(longitude)
+    points = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+    depth = points[:, 0] @ points
+    east = np.array([-np.sin(lon[0]), np.cos(lon[0]), 0.0]) @ points / depth
+    north = np.cross(points[:, 0], [-np.sin(lon[0]), np.cos(lon[0]), 0.0]) @ points / depth
+    slack = 1e-15 * max(np.abs(east).max(), np.abs(north).max())
+    x, y, order = east.tolist(), north.tolist(), np.lexsort((north, east)).tolist()
+    corners: set[int] = set()
+    for side in (order, order[::-1]):
+        edge: list[int] = []
+        for i in side:
+            while len(edge) > 1:
+                o, a = edge[-2:]
+                if (x[a] - x[o]) * (y[i] - y[o]) - (y[a] - y[o]) * (x[i] - x[o]) >= -slack:
+                    break
+                edge.pop()
+            edge.append(i)
+        corners.update(edge)
+    return np.array(sorted(corners))
+
+
+def _close_clusters(clusters: DataFrame, group: list[str], within_m: float, radius_m: float) -> DataFrame:
+    """Pairs (a, b) of clusters whose farthest sites, ``far_a`` and ``far_b``, are closer than ``within_m``."""
+    near = site_pairs(clusters, group, within_m, radius_m, carry=["cluster", "outer"])
+    apart = F.transform("a_outer", lambda p: F.array_max(F.transform("b_outer", lambda q: F.struct(
+        haversine_m(p["latitude"], p["longitude"], q["latitude"], q["longitude"], radius_m).alias("distance_m"),
+        F.least(p["sid"], q["sid"]).alias("far_a"), F.greatest(p["sid"], q["sid"]).alias("far_b")))))
+    return near.select(
+        *group, F.least("a_cluster", "b_cluster").alias("a"), F.greatest("a_cluster", "b_cluster").alias("b"),
+        F.array_max(apart).alias("far"),
+    ).filter(F.col("far.distance_m") < F.lit(float(within_m))).select(*group, "a", "b", "far.*")
+
+
+def _merged(edges: DataFrame, group: list[str], dense_cap: int, max_rounds: int, merge_rounds: int) -> DataFrame:
+    """group..., node, cluster: what complete linkage makes of the clusters that ``edges`` names."""
+    spark = edges.sparkSession
     comps = connected_components(edges, group, max_rounds).checkpoint(eager=True)
     sizes = comps.groupBy(*group, "component").agg(F.count(F.lit(1)).alias("n"))
     edge_comp = edges.join(comps.withColumnRenamed("node", "a"), [*group, "a"], "inner")
@@ -276,14 +311,14 @@ def complete_linkage_sites(site_df: DataFrame, group: list[str], threshold_m: fl
         *group, "node", F.col("component").alias("cluster")
     )
 
-    n_buckets = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, edges.count() // BUCKET_PAIRS)
-    group_fields = [f for f in site_df.schema.fields if f.name in group]
+    n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, edges.count() // BUCKET_PAIRS)
+    group_fields = [f for f in edges.schema.fields if f.name in group]
     out_schema = T.StructType(
         group_fields + [T.StructField("node", T.LongType()), T.StructField("cluster", T.LongType())]
     )
     dense_input = (
         edge_comp.join(kinds.filter(F.col("kind") == "dense"), [*group, "component"])
-        .select(*group, "component", "a", "b", "distance_m")
+        .select(*group, "component", "a", "b", "distance_m", "far_a", "far_b")
         .withColumn("_bucket", F.pmod(F.xxhash64(*group, "component"), F.lit(n_buckets)))
     )
     dense_labels = dense_input.groupBy("_bucket").applyInPandas(
@@ -291,13 +326,68 @@ def complete_linkage_sites(site_df: DataFrame, group: list[str], threshold_m: fl
     )
 
     large_pairs = edge_comp.join(kinds.filter(F.col("kind") == "large"), [*group, "component"]) \
-        .select(*group, "a", "b", "distance_m")
+        .select(*group, "a", "b", "distance_m", "far_a", "far_b")
     linked = clique_labels.unionByName(dense_labels)
     if not large_pairs.isEmpty():
         linked = linked.unionByName(_reciprocal_rounds(large_pairs, group, merge_rounds))
-    linked = linked.checkpoint(eager=True)
+    return linked.checkpoint(eager=True)
+
+
+def _grown(clusters: DataFrame, merged: DataFrame, group: list[str]) -> DataFrame:
+    """One row per cluster after a step, with its outermost sites and the first of them as its place."""
+    @F.pandas_udf("array<int>")
+    def corners(latitude: pd.Series, longitude: pd.Series) -> pd.Series:
+        return pd.Series([outermost(a, b) for a, b in zip(latitude, longitude)])
+
+    into = merged.select(*group, F.col("node").alias("cluster"), F.col("cluster").alias("_into"))
+    joined = clusters.join(into, [*group, "cluster"], "left").groupBy(
+        *group, F.coalesce("_into", "cluster").alias("cluster")
+    ).agg(F.array_sort(F.flatten(F.collect_list("outer"))).alias("outer"))
+    return joined.withColumn(
+        "_corners", corners(F.col("outer.latitude"), F.col("outer.longitude"))
+    ).select(
+        *group, "cluster", F.transform("_corners", lambda i: F.get("outer", i)).alias("outer")
+    ).select(
+        *group, "cluster", F.col("outer")[0]["latitude"].alias("latitude"),
+        F.col("outer")[0]["longitude"].alias("longitude"), "outer",
+    ).checkpoint(eager=True)
+
+
+def linkage_levels(site_df: DataFrame, group: list[str], thresholds: list[float],
+                   radius_m: float = EARTH_RADIUS_M, dense_cap: int = 2500, max_rounds: int = 64,
+                   merge_rounds: int = 5000, crowded: float = CROWDED) -> dict[float, DataFrame]:
+    """Cluster label of every site at each of ``thresholds``: group..., latitude, longitude, cluster.
+
+    ``site_df`` holds distinct finite (group..., latitude, longitude); thresholds are in metres and far
+    below a quarter of the way around the globe.  ``cluster`` is the smallest site id of the cluster, a
+    long unique in its group.  One threshold's clusters are where the next one goes on.
+    """
+    radii = {float(t) for t in thresholds}
+    low = min(radii)
+    while low > LEAST_RADIUS_M and crowding(site_df, group, low, radius_m) > crowded:
+        low *= STEP
+        radii.add(low)
+    labels = dense_ids(site_df.select(*group, "latitude", "longitude"), group, ["latitude", "longitude"]) \
+        .withColumn("cluster", F.col("sid")).checkpoint(eager=True)
+    clusters = labels.select(*group, "cluster", "latitude", "longitude",
+                             F.array(F.struct("sid", "latitude", "longitude")).alias("outer"))
+    levels = {}
+    for radius in sorted(radii):
+        edges = _close_clusters(clusters, group, radius, radius_m).checkpoint(eager=True)
+        if not edges.isEmpty():
+            merged = _merged(edges, group, dense_cap, max_rounds, merge_rounds)
+            into = merged.select(*group, F.col("node").alias("cluster"), F.col("cluster").alias("_into"))
+            labels = labels.join(into, [*group, "cluster"], "left").withColumn(
+                "cluster", F.coalesce("_into", "cluster")).drop("_into").checkpoint(eager=True)
+            if radius < max(radii):
+                clusters = _grown(clusters, merged, group)
+        levels[radius] = labels.select(*group, "latitude", "longitude", "cluster")
+    return {t: levels[float(t)] for t in thresholds}
 
-    # Every site: its cluster's smallest site id; an isolated site is its own cluster.
-    return ids.join(linked.withColumnRenamed("node", "sid"), [*group, "sid"], "left").select(
-        *group, "latitude", "longitude", F.coalesce(F.col("cluster"), F.col("sid")).alias("cluster")
-    )
+
+def complete_linkage_sites(site_df: DataFrame, group: list[str], threshold_m: float,
+                           radius_m: float = EARTH_RADIUS_M, dense_cap: int = 2500, max_rounds: int = 64,
+                           merge_rounds: int = 5000, crowded: float = CROWDED) -> DataFrame:
+    """Cluster label of every site at one threshold, as ``linkage_levels`` gives it."""
+    return linkage_levels(site_df, group, [threshold_m], radius_m, dense_cap, max_rounds, merge_rounds,
+                          crowded)[threshold_m]

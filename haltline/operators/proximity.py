@@ -42,14 +42,22 @@ def _cells(threshold_m: float, radius_m: float) -> tuple[float, Column, Column,
     return side, x / side, y / side, z / side
 
 
+def crowding(site_df: DataFrame, group: list[str], threshold_m: float, radius_m: float = EARTH_RADIUS_M) -> float:
+    """How many sites of its group a site has in its cube for ``threshold_m``, itself included, on average."""
+    _, gx, gy, gz = _cells(threshold_m, radius_m)
+    cubes = site_df.groupBy(*group, F.floor(gx), F.floor(gy), F.floor(gz)).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    return cubes.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0] or 0.0
+
+
 def site_pairs(site_df: DataFrame, group: list[str], threshold_m: float,
-               radius_m: float = EARTH_RADIUS_M) -> DataFrame:
+               radius_m: float = EARTH_RADIUS_M, carry: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Unordered pairs of distinct sites of one group strictly closer than ``threshold_m``.
 
-    Output: group..., a_lat, a_lon, b_lat, b_lon, distance_m, with (a_lat, a_lon) < (b_lat, b_lon).
+    Output: group..., a_lat, a_lon, b_lat, b_lon, distance_m, with (a_lat, a_lon) < (b_lat, b_lon), and
+    each column in ``carry`` as ``a_`` and ``b_`` followed by its name.
     """
     side, gx, gy, gz = _cells(threshold_m, radius_m)
-    base = site_df.select(*group, "latitude", "longitude").withColumns(
+    base = site_df.select(*group, "latitude", "longitude", *carry).withColumns(
         {"gx": gx, "gy": gy, "gz": gz}
     ).withColumns(
         {"cx": F.floor("gx"), "cy": F.floor("gy"), "cz": F.floor("gz")}
@@ -67,6 +75,7 @@ def site_pairs(site_df: DataFrame, group: list[str], threshold_m: float,
             *group,
             F.col("latitude").alias("a_lat"),
             F.col("longitude").alias("a_lon"),
+            *[F.col(c).alias(f"a_{c}") for c in carry],
             (F.col("cx") + F.col("ox")).alias("cx"),
             (F.col("cy") + F.col("oy")).alias("cy"),
             (F.col("cz") + F.col("oz")).alias("cz"),
@@ -74,7 +83,7 @@ def site_pairs(site_df: DataFrame, group: list[str], threshold_m: float,
     )
     home = base.select(
         *group, F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"),
-        "cx", "cy", "cz",
+        *[F.col(c).alias(f"b_{c}") for c in carry], "cx", "cy", "cz",
     )
     joined = probe.join(home, [*group, "cx", "cy", "cz"], "inner")
     ordered = F.struct("a_lat", "a_lon") < F.struct("b_lat", "b_lon")
@@ -83,7 +92,8 @@ def site_pairs(site_df: DataFrame, group: list[str], threshold_m: float,
         joined.filter(ordered)
         .withColumn("distance_m", dist)
         .filter(F.col("distance_m") < F.lit(float(threshold_m)))
-        .select(*group, "a_lat", "a_lon", "b_lat", "b_lon", "distance_m")
+        .select(*group, "a_lat", "a_lon", "b_lat", "b_lon", "distance_m",
+                *[f"a_{c}" for c in carry], *[f"b_{c}" for c in carry])
     )
 
 

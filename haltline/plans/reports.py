@@ -16,7 +16,7 @@ from haltline.functions.usage import passes_usage, usable_usage
 from haltline.operators import clusters, routing
 from haltline.operators.components import connected_components
 from haltline.operators.joins import small_side
-from haltline.operators.linkage import complete_linkage_sites
+from haltline.operators.linkage import linkage_levels
 from haltline.operators.nearest import nearest_other
 from haltline.operators.proximity import nearby_row_pairs, site_pairs, sites
 from haltline.plans.feed import clustered_feed, stages
@@ -110,21 +110,16 @@ def stop_clusters(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> DataFrame:
 
 def threshold_sensitivity(inputs: Inputs, cfg: FeedConfig = FeedConfig(),
                           thresholds=(60, 90, 120, 150)) -> DataFrame:
-    """Clusters per integration at several thresholds; pairs are found once at the widest."""
+    """Clusters per integration at several thresholds, each going on from the clusters of the one before."""
     kept = stages(inputs, cfg).kept
     checkpoint_root(kept.sparkSession)
     kept = kept.checkpoint(eager=True)
     clusters.check_coordinates(kept)
     site_df = sites(kept, ["integration"]).checkpoint(eager=True)
-    widest = site_pairs(site_df, ["integration"], float(max(thresholds)), cfg.earth_radius_m) \
-        .checkpoint(eager=True)
     lone = clusters.group_sizes(kept).filter(F.col("group_rows") == 1).select("integration")
+    levels = linkage_levels(site_df, ["integration"], list(thresholds), cfg.earth_radius_m, cfg.dense_cap, cfg.max_rounds)
     out = None
-    for t in thresholds:
-        labels = complete_linkage_sites(
-            site_df, ["integration"], float(t), cfg.earth_radius_m, cfg.dense_cap,
-            max_rounds=cfg.max_rounds, pairs=widest.filter(F.col("distance_m") < F.lit(float(t))),
-        )
+    for t, labels in levels.items():
         counted = labels.select("integration", "cluster").distinct() \
             .groupBy("integration").agg(F.count(F.lit(1)).alias("clusters"))
         counted = counted.join(lone, "integration", "left_anti").unionByName(

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from brute import greedy_complete_linkage, haversine_matrix
-from haltline.operators.linkage import complete_linkage_sites, nn_chain_labels
+from haltline.operators.linkage import complete_linkage_sites, linkage_levels, nn_chain_labels, outermost
 from haltline.operators.proximity import site_pairs, sites
 
 R = 6_371_000.0
@@ -138,6 +138,32 @@ def test_large_components_use_merge_rounds(spark):
     assert part(normal) == want
 
 
+def test_farthest_point_is_an_outermost_one():
+    rng = np.random.default_rng(2)
+    for lat0, lon0 in ((0, 0), (52, 180), (89.99, 10), (-33, -70)):
+        lat = lat0 + rng.uniform(-5e-4, 5e-4, 300)
+        lon = lon0 + rng.uniform(-5e-4, 5e-4, 300) / np.cos(np.radians(lat0))
+        corners = outermost(lat[:200], lon[:200])
+        dist = haversine_matrix(lat, lon)[200:, :200]
+        assert len(corners) < 60 and np.allclose(dist[:, corners].max(axis=1), dist.max(axis=1), rtol=0, atol=1e-7)
+
+
+def test_rising_radius_steps_equal_brute_force(spark):
+    # A crowded hub with a looser surrounding.
+    rng = np.random.default_rng(4)
+    x = np.concatenate([rng.normal(0, 25, (150, 2)), rng.uniform(-400, 400, (100, 2))])
+    lat, lon = np.degrees(x[:, 0] / R), np.degrees(x[:, 1] / R)
+    df = spark.createDataFrame([("g", float(a), float(b)) for a, b in zip(lat, lon)], "g string, latitude double, longitude double")
+    dist = haversine_matrix(lat, lon)
+    levels = linkage_levels(df, ["g"], [60, 120], crowded=1.5)
+    for threshold, labels in levels.items():
+        groups = {}
+        for r in labels.collect():
+            groups.setdefault(r.cluster, set()).add((r.latitude, r.longitude))
+        want = {frozenset((lat[i], lon[i]) for i in c) for c in greedy_complete_linkage(dist, threshold)}
+        assert set(map(frozenset, groups.values())) == want
+
+
 def test_feed_clusters_match_brute_force(spark, data_dir):
     from haltline.plans import feed
     from haltline.sources import load_inputs
@@ -211,10 +237,10 @@ def test_ties_have_one_outcome_for_every_solver_and_setting(spark):
     df = spark.createDataFrame(rows, "integration string, latitude double, longitude double")
     before = spark.conf.get("spark.sql.shuffle.partitions")
     found = set()
-    for cap, partitions in ((2500, 8), (2500, 5), (3, 8)):
+    for cap, partitions, crowded in ((2500, 8, 1000), (2500, 5, 1000), (3, 8, 1000), (2500, 8, 1)):
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
         clusters = {}
-        for r in complete_linkage_sites(df, ["integration"], 120.0, dense_cap=cap).collect():
+        for r in complete_linkage_sites(df, ["integration"], 120.0, dense_cap=cap, crowded=crowded).collect():
             clusters.setdefault(r.cluster, set()).add((r.latitude, r.longitude))
         found.add(frozenset(map(frozenset, clusters.values())))
     spark.conf.set("spark.sql.shuffle.partitions", before)
