@@ -2,9 +2,10 @@
 
 A URL is a set of tokens: the parts of its host and the words of its path and
 query.  FP-growth finds the token sets that labelled URLs share, and those
-after which the label ``blocked`` follows often enough become rules.  Rules
-are matched through an inverted index: each is filed under one of its tokens,
-and only URLs with that token are compared with it.
+after which the label ``blocked`` follows often enough become rules.  How many
+URLs a rule needs doesn't depend on the size of the crawl, so a site gets its
+rule in a large one too.  Rules are matched through an inverted index: each is
+filed under one of its tokens, and only URLs with that token are compared with it.
 """
 
 from __future__ import annotations
@@ -19,9 +20,8 @@ from haltline.llm.tables import saved, small
 
 BLOCK, ALLOW = "block", "allow"
 _BLOCKED = "label:blocked"  # no token has a colon
-# A rule has to hold for this share of the labelled URLs and for so many of them; of the URLs with its
-# tokens this share has to be blocked.
-SUPPORT, LEAST_URLS = 0.002, 20
+# A rule needs so many blocked URLs with its tokens, and this share of all URLs with them has to be blocked.
+LEAST_URLS = 20
 CONFIDENCE = 0.6
 
 
@@ -60,23 +60,55 @@ def url_tokens(url: Column) -> Column:
         F.concat(endings, words), lambda t: (t != "") & (t != "."))))
 
 
-def mine_rules(labelled: DataFrame, blocked: Column, url_col: str = "url", support: float = SUPPORT,
-               least: int = LEAST_URLS, confidence: float = CONFIDENCE) -> DataFrame:
-    """Token sets whose URLs are mostly blocked: tokens, confidence and support.
+def _filed_under(tokens: Column) -> Column:
+    """The token of a rule that few URLs have: its longest host ending, or without one its longest word."""
+    return F.array_max(F.transform(tokens, lambda t: F.struct(
+        t.startswith(".").alias("is_host"), F.length(t).alias("length"), t.alias("token"))))["token"]
+
+
+def _telling_tokens(rows: DataFrame, least: int) -> DataFrame:
+    """The tokens that rules can need, with the numbers of their URLs and of the blocked ones.
+
+    Tokens of fewer than ``least`` blocked URLs are in no rule.  A host ending whose URLs are all those of the
+    next shorter one is left out, as the shorter one makes the same rules and they match at least as much.
+    """
+    counts = saved(rows.select("blocked", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls")).filter(F.col("blocked_urls") >= least),
+        "url_token_counts")
+    shorter = F.regexp_extract("token", r"(?s)^\.[^.]*(\..+)$", 1)
+    return saved(counts.withColumn("shorter", shorter).join(
+        counts.select(F.col("token").alias("shorter"), "urls"), ["shorter", "urls"], "left_anti").drop("shorter"), "telling_tokens")
+
+
+def mine_rules(labelled: DataFrame, blocked: Column, url_col: str = "url", least: int = LEAST_URLS,
+               confidence: float = CONFIDENCE) -> DataFrame:
+    """Token sets whose URLs are mostly blocked, ``least`` of them or more: tokens, confidence and support.
 
     Rows whose ``blocked`` or URL is null don't count.  A rule that has another one's tokens
     and no higher confidence is left out, as it matches nothing more.
     """
-    label = F.when(blocked, F.array(F.lit(_BLOCKED))).otherwise(F.array().cast("array<string>"))
-    baskets = saved(labelled.filter(blocked.isNotNull() & F.col(url_col).isNotNull())
-                    .select(F.concat(url_tokens(F.col(url_col)), label).alias("items")), "url_tokens")
-    support = min(1.0, max(support, least / max(1, baskets.count())))
+    rows = saved(labelled.filter(blocked.isNotNull() & F.col(url_col).isNotNull()).select(
+        F.monotonically_increasing_id().alias("row"), blocked.alias("blocked"), url_tokens(F.col(url_col)).alias("tokens")),
+        "url_tokens")
+    n = rows.count()
+    tokens = _telling_tokens(rows, least)
+    # No set is more certain than a token whose URLs are all blocked, so such a token is a rule and in no other one.
+    certain = F.col("blocked_urls") == F.col("urls")
+    alone = tokens.filter(certain).select(
+        F.array("token").alias("tokens"), F.lit(1.0).alias("confidence"), (F.col("urls") / n).alias("support"))
+    mined = small(tokens.filter(~certain).select("token", F.col("token").alias("item")))
+    baskets = saved(rows.select("row", "blocked", F.explode_outer("tokens").alias("token")).join(mined, "token", "left")
+                    .groupBy("row", "blocked").agg(F.collect_list("item").alias("items")).select(F.concat(
+                        "items", F.when(F.col("blocked"), F.array(F.lit(_BLOCKED))).otherwise(F.array().cast("array<string>")))
+                        .alias("items")), "url_baskets")
+    # Half a URL less, as the share times the number of URLs is rounded up.
+    support = min(1.0, (least - 0.5) / max(1, n))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     rules = saved(model.associationRules.filter(F.array_contains("consequent", _BLOCKED)).select(
-        F.array_sort("antecedent").alias("tokens"), "confidence", "support"), "url_rules")
-    # A wider rule is found under the last of its tokens, as in the matching below.
+        F.array_sort("antecedent").alias("tokens"), "confidence", "support").unionByName(alone), "url_rules")
+    # A wider rule is found under one of its tokens, as in the matching below.
     wider = rules.select(F.col("tokens").alias("wider_tokens"), F.col("confidence").alias("wider_confidence"),
-                         F.element_at("tokens", -1).alias("token"))
+                         _filed_under(F.col("tokens")).alias("token"))
     wider = (rules.withColumn("token", F.explode("tokens")).join(wider, "token")
              .filter((F.size("wider_tokens") < F.size("tokens")) & (F.col("wider_confidence") >= F.col("confidence"))
                      & (F.size(F.array_except("wider_tokens", "tokens")) == 0)).select("tokens").distinct())
@@ -86,7 +118,7 @@ def mine_rules(labelled: DataFrame, blocked: Column, url_col: str = "url", suppo
 def match_rules(urls: DataFrame, rules: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """Every distinct token set of ``urls`` that meets a rule, with the rule of highest confidence."""
     sets = urls.select(F.col(tokens_col).alias("tokens")).distinct()
-    index = rules.select(F.col("tokens").alias("rule_tokens"), "confidence", F.element_at("tokens", -1).alias("token"))
+    index = rules.select(F.col("tokens").alias("rule_tokens"), "confidence", _filed_under(F.col("tokens")).alias("token"))
     met = (sets.withColumn("token", F.explode("tokens")).join(small(index), "token")
            .filter(F.size(F.array_except("rule_tokens", "tokens")) == 0))
     return met.groupBy("tokens").agg(F.max(F.struct("confidence", "rule_tokens")).alias("best")).select(

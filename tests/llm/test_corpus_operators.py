@@ -203,6 +203,20 @@ def test_url_verdicts(spark):
     assert none.isEmpty() and url_rules.judge_urls(pages, given, none).count() == 2 * len(cases)
 
 
+def test_small_sites_get_url_rules_in_a_large_crawl(spark):
+    # Made-up crawl: a site with 22 blocked URLs, one with 20 blocked in one folder alone, and 12,000 URLs of others.
+    urls = [(f"http://www.pills.example.com/{i}", True) for i in range(22)]
+    urls += [(f"http://{'ab'[i % 2]}.mixed.example.com/{'offer' if i < 20 else 'news'}/{i}", i < 20) for i in range(60)]
+    urls += [(f"http://site{i % 300}.example.com/{'offer' if i % 2 else 'news'}/{i}", False) for i in range(12_000)]
+    mined = url_rules.mine_rules(spark.createDataFrame(urls, "url string, bad boolean"), F.col("bad"))
+    rules = {tuple(r.tokens): (r.confidence, round(r.support * len(urls))) for r in mined.collect()}
+    assert rules == {(".pills.example.com",): (1.0, 22), (".mixed.example.com", "offer"): (1.0, 20)}
+    pages = {"http://new.pills.example.com/a": "block", "http://c.mixed.example.com/offer/9": "block",
+             "http://a.mixed.example.com/news/9": "allow", "http://site1.example.com/offer/9": "allow"}
+    got = url_rules.judge_urls(spark.createDataFrame(list(enumerate(pages)), "page_id int, url string"), {}, mined)
+    assert {r.page_id: r.verdict for r in got.collect()} == dict(enumerate(pages.values()))
+
+
 def test_languages(spark):
     # Two languages made up from different letters.
     def text(seed, letters):
