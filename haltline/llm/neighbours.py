@@ -5,7 +5,8 @@ its leaves.  A query walks the tree best bin first: a priority queue holds the
 branches met so far, and the one with the nearest centre is opened next.  How
 many leaves it visits is calibrated: for some queries the true neighbours are
 found by comparing them with every vector, and visits widen until the wanted
-share of those neighbours lies in a visited leaf.
+share of those neighbours lies in a visited leaf.  A query whose leaves hold too
+few vectors by then goes on until they hold enough.
 
 Equal vectors are searched once and share their result, so a vector that a
 large part of the rows has costs no more than any other.
@@ -80,6 +81,16 @@ class Tree:
                                        self.children[node].tolist()):
                 heapq.heappush(queue, (distance, child))
 
+    def leaves_to_search(self, unit: np.ndarray, visits: int, sizes: dict[int, int], least: int) -> list[int]:
+        """The first ``visits`` leaves, and further ones until all hold ``least`` vectors or none is left."""
+        leaves, held = [], 0
+        for leaf in self.visit(unit):
+            leaves.append(leaf)
+            held += sizes.get(leaf, 0)
+            if len(leaves) >= visits and held >= least:
+                break
+        return leaves
+
 
 def _distances(unit: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances, less each vector's own length, which is the same for all centres."""
@@ -190,12 +201,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
               np.random.default_rng(0))
     indexed = saved(_with_leaf(distinct, tree), "indexed_vectors")
     visits = _visits(indexed, tree, k, recall)
+    sizes = {r["leaf"]: r["count"] for r in indexed.groupBy("leaf").count().collect()}
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = _matrix(batch.column("vector")) if batch.num_rows else np.zeros((0, 1))
             for i, unit in enumerate(_unit(vectors) if len(vectors) else []):
-                leaves = [leaf for leaf, _ in zip(tree.visit(unit), range(visits))]
+                leaves = tree.leaves_to_search(unit, visits, sizes, k + 1)  # one may be the query's own vector
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("node").take(pa.array([i] * len(leaves))), pa.array(leaves, pa.int64()),
                      batch.column("vector").take(pa.array([i] * len(leaves)))], ["query", "leaf", "vector"])

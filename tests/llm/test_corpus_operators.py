@@ -182,6 +182,16 @@ def test_nearest_neighbours(spark):
     assert neighbours.nearest_neighbours(df.limit(0), F.lit(True)).isEmpty()
 
 
+def test_vectors_in_small_leaves_get_all_neighbours(spark):
+    x = np.random.default_rng(1).normal(size=(600, 8))
+    df = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, embedding array<double>")
+    # So low a recall is reached with one leaf, and many leaves hold fewer than 6 vectors.
+    got = neighbours.nearest_neighbours(df, F.lit(True), 5, recall=0.01).groupBy("query_id").count().collect()
+    assert len(got) == 600 and {r["count"] for r in got} == {5}
+    few = neighbours.nearest_neighbours(df.limit(4), F.lit(True), 5).groupBy("query_id").count().collect()
+    assert [r["count"] for r in few] == [3] * 4
+
+
 def test_url_verdicts(spark):
     given = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
     spam = [f"http://pills{i % 3}.example.com/buy/{i}?ref=x" for i in range(40)]
