@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haltline.llm.tables import saved
+from haltline.llm.tables import saved, small
 
 # Vectors that the tree is fitted on, the fewest of them that a node is split for, and children of a node.
 # Leaves get about as many vectors as there are leaves, which balances the walk and the search.
@@ -34,6 +34,8 @@ BRANCHES = 8
 # Queries with known neighbours that the number of visits is calibrated on, and the recall wanted for them.
 CALIBRATION_QUERIES = 300
 RECALL = 0.97
+# Queries that one task compares with a leaf at once, about; a leaf that more of them visit is searched in blocks.
+BLOCK_QUERIES = 10_000
 
 
 @dataclass
@@ -182,8 +184,21 @@ def _with_leaf(vectors: DataFrame, tree: Tree) -> DataFrame:
     return vectors.mapInArrow(assign, f"{fields}, leaf long")
 
 
+def _in_blocks(walks: DataFrame, indexed: DataFrame, block_queries: int) -> tuple[DataFrame, DataFrame]:
+    """The queries of every leaf, dealt into blocks, and the leaf's vectors once for each block.
+
+    ``walks`` has a query's ``leaves``.  Both results have the columns leaf and block.
+    """
+    steps = walks.select("query", "vector", F.explode("leaves").alias("leaf"))
+    blocks = small(saved(steps.groupBy("leaf").agg(F.ceil(F.count("*") / block_queries).alias("blocks")), "leaf_blocks"))
+    dealt = steps.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("query"), "blocks")).drop("blocks")
+    held = indexed.join(blocks, "leaf").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return dealt, held.drop("blocks")
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
-                       vector_col: str = "embedding", recall: float = RECALL) -> DataFrame:
+                       vector_col: str = "embedding", recall: float = RECALL,
+                       block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """query_id, rank (from 1), the neighbour's id and score of the ``k`` nearest vectors found for every query.
 
     ``is_query`` marks the rows to search for; the others of all rows are their candidates.  The score
@@ -205,12 +220,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = _matrix(batch.column("vector")) if batch.num_rows else np.zeros((0, 1))
-            for i, unit in enumerate(_unit(vectors) if len(vectors) else []):
-                leaves = tree.leaves_to_search(unit, visits, sizes, k + 1)  # one may be the query's own vector
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("node").take(pa.array([i] * len(leaves))), pa.array(leaves, pa.int64()),
-                     batch.column("vector").take(pa.array([i] * len(leaves)))], ["query", "leaf", "vector"])
+            for start in range(0, batch.num_rows, 256):  # as a query can have many leaves
+                part = batch.slice(start, 256)
+                leaves = [tree.leaves_to_search(unit, visits, sizes, k + 1)  # one may be the query's own vector
+                          for unit in _unit(_matrix(part.column("vector")))]
+                yield pa.RecordBatch.from_arrays([part.column("node"), part.column("vector"), pa.array(leaves, pa.list_(pa.int64()))],
+                                                 ["query", "vector", "leaves"])
 
     def search(queries: pa.Table, held: pa.Table) -> pa.Table:
         out = {"query": [], "ids": [], "score": []}
@@ -229,10 +244,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
             "ids": pa.chunked_array(out["ids"], pa.list_(pa.int64())),
             "score": np.concatenate([*out["score"], np.zeros(0)])})
 
-    steps = indexed.filter("is_query").select("node", "vector").repartition(
-        spark.sparkContext.defaultParallelism).mapInArrow(walk, "query long, leaf long, vector array<double>")
-    found = steps.groupBy("leaf").cogroup(indexed.select(
-        "leaf", "node", "vector", F.col("ids").cast("array<long>").alias("ids")).groupBy("leaf")).applyInArrow(
+    walks = saved(indexed.filter("is_query").select("node", "vector").repartition(spark.sparkContext.defaultParallelism)
+                  .mapInArrow(walk, "query long, vector array<double>, leaves array<long>"), "leaf_walks")
+    steps, held = _in_blocks(walks, indexed.select(
+        "leaf", "node", "vector", F.col("ids").cast("array<long>").alias("ids")), block_queries)
+    found = steps.groupBy("leaf", "block").cogroup(held.groupBy("leaf", "block")).applyInArrow(
         search, "query long, ids array<long>, score double")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     found = saved(found.select("query", "score", F.explode("ids").alias("id")).withColumn("_nth", F.row_number().over(order))

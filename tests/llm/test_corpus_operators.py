@@ -192,6 +192,21 @@ def test_vectors_in_small_leaves_get_all_neighbours(spark):
     assert [r["count"] for r in few] == [3] * 4
 
 
+def test_queries_of_a_leaf_are_searched_in_blocks(spark):
+    x = np.random.default_rng(2).normal(size=(600, 8))
+    df = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, embedding array<double>")
+    whole, blocks = (neighbours.nearest_neighbours(df, F.lit(True), 5, block_queries=n).drop("score").collect() for n in (10_000, 50))
+    assert len(whole) == 3000 and set(whole) == set(blocks)
+    walks = spark.range(1000).select(F.col("id").alias("query"), F.array(F.lit(0.5)).alias("vector"), F.expr(
+        "if(id < 60, array(1L, 2L), array(1L))").alias("leaves"))
+    leaves = spark.createDataFrame([(1, 7), (1, 8), (2, 9), (3, 10)], "leaf long, node long")
+    steps, held = neighbours._in_blocks(walks, leaves, 100)
+    sizes = {(r.leaf, r.block): r["count"] for r in steps.groupBy("leaf", "block").count().collect()}
+    assert len(sizes) == 11 and sum(sizes.values()) == 1060 and max(sizes.values()) < 150
+    assert sorted((r.leaf, r.block, r.node) for r in held.collect()) == sorted(
+        [(1, b, node) for b in range(10) for node in (7, 8)] + [(2, 0, 9)])
+
+
 def test_url_verdicts(spark):
     given = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
     spam = [f"http://pills{i % 3}.example.com/buy/{i}?ref=x" for i in range(40)]
