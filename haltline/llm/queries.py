@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haltline.llm import (encoding, exact_dedup, language, near_dedup, neighbours, packing, quality, repeats, token_counts,
-                          url_rules)
+from haltline.llm import (context_trees, encoding, exact_dedup, language, near_dedup, neighbours, packing, quality, repeats,
+                          token_counts, url_rules)
 
 SEQUENCE_TOKENS = 2048
 TOKEN_LIMIT = 4096
@@ -100,3 +100,12 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     decoded = encoding.decode(encoding.encode(table(spark, folder, "documents"), model), model)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
                           F.sha2("text", 256).alias("text_sha256"))
+
+
+def text_code_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """How well every document is foretold by four fifths of them."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scored = context_trees.score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
+                         "bits_per_byte")
