@@ -21,15 +21,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from haltline.llm.tables import saved, text_or_empty
 from haltline.llm.words import slices, text_bytes, words
 
 # Bytes of context.  A context, its next byte and a row number share 64 bits.
 DEPTH = 5
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 48 << 20
+LEAST_BLOCK_BYTES = 4 << 20
+# Text that is worked on at once; its numbers take about 60 times as much memory.
+SLICE_BYTES = 1 << 20
 _END = 10  # no word holds a line feed
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -68,7 +72,7 @@ def _grams(coded: np.ndarray, row_starts: np.ndarray, depth: int) -> tuple[np.nd
     for k in range(1, depth + 1):
         grams |= wide[depth - k:len(wide) - k] << np.uint64(8 * k)
     ends = np.append(row_starts[1:] - depth, len(coded))
-    row = np.repeat(np.arange(len(row_starts)), ends - row_starts)
+    row = np.repeat(np.arange(len(row_starts), dtype=np.int32), ends - row_starts)
     at = np.arange(len(row)) + np.repeat(row_starts - (np.cumsum(ends - row_starts) - (ends - row_starts)), ends - row_starts)
     return grams[at - depth], row
 
@@ -95,7 +99,7 @@ def _parts(texts: pa.Table, depth: int) -> Iterator[pa.RecordBatch]:
     """Slices of a block with so few rows that a row number fits beside a gram."""
     rows = 1 << min(63 - 8 * (depth + 1), 20)
     for batch in texts.to_batches():
-        for part in slices(batch, "text", 4 << 20):
+        for part in slices(batch, "text", SLICE_BYTES):
             for at in range(0, part.num_rows, rows):
                 yield part.slice(at, rows)
 
@@ -137,7 +141,7 @@ def _code_texts(depth: int, id_type: pa.DataType):
         is_gram = pc.is_valid(units["gram"])
         grams = units.filter(is_gram)
         order = np.argsort(grams["gram"].to_numpy())
-        known, log10 = grams["gram"].to_numpy()[order].astype(np.uint64), grams["value"].to_numpy()[order]
+        known, log10 = grams["gram"].to_numpy()[order].astype(np.uint64), grams["value"].to_numpy()[order].astype(np.float64)
         vocabulary = units.filter(pc.invert(is_gram))
         shift = np.uint64(63 - 8 * (depth + 1))
         out, found, sizes = [], [], []
@@ -155,14 +159,17 @@ def _code_texts(depth: int, id_type: pa.DataType):
             sizes.append(np.diff(first))
         encoded = pa.chunked_array(found).unify_dictionaries()
         at = pc.index_in(encoded.chunk(0).dictionary, vocabulary["word"].combine_chunks().cast(pa.large_string()))
-        times = vocabulary["value"].to_numpy()[at.to_numpy()] if len(at) else np.zeros(0)
-        times = times[np.concatenate([c.indices.to_numpy() for c in encoded.chunks])]
-        counts = np.concatenate(sizes)
-        upto = np.concatenate([[0], np.cumsum(counts)])
-        total = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[upto])
+        # Words that training lacks aren't sent.
+        times = np.append(vocabulary["times"].to_numpy(), 0)[at.fill_null(vocabulary.num_rows).to_numpy()]
+        is_known, log_times = times > 0, np.log10(times + 0.5)
+
+        def totals(values: np.ndarray) -> np.ndarray:
+            return np.concatenate([np.diff(np.concatenate([[0], np.cumsum(values[c.indices.to_numpy()])])[
+                np.concatenate([[0], np.cumsum(n)])]) for c, n in zip(encoded.chunks, sizes)])
+
         return pa.table({
-            "id": pa.chunked_array([i for i, _, _ in out]).cast(id_type), "n_words": counts.astype(np.int64),
-            "n_known": total(times > 0).astype(np.int64), "log_counts": total(np.log10(times + 0.5)),
+            "id": pa.chunked_array([i for i, _, _ in out]).cast(id_type), "n_words": np.concatenate(sizes).astype(np.int64),
+            "n_known": totals(is_known).astype(np.int64), "log_counts": totals(log_times),
             "n_bytes": np.concatenate([n for _, _, n in out]).astype(np.int64),
             "score": np.concatenate([s for _, s, _ in out])})
 
@@ -247,26 +254,26 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     """
     text = text_or_empty(text_col)
     size = docs.agg(F.sum(F.octet_length(text) + 64)).first()[0] or 0
-    blocks = size // block_bytes + 1
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    blocks = max(size // block_bytes, min(cores, size // LEAST_BLOCK_BYTES)) + 1
     texts = docs.select(F.pmod(F.xxhash64(F.col(id_col), text), F.lit(blocks)).alias("block"), F.col(id_col).alias("id"),
                         F.coalesce(training, F.lit(False)).alias("training"), text.alias("text"))
     units = saved(texts.select("block", "training", "text").groupBy("block").applyInArrow(_count_units(depth), _UNITS),
                   "text_units")
     in_word = F.col("word").isNotNull()
-    vocabulary = saved(units.filter(in_word).groupBy("word").agg(F.sum("seen").alias("seen")), "vocabulary")
+    everywhere = Window.partitionBy("word")
+    vocabulary = saved(units.filter(in_word).select("block", "word", "seen", F.sum("seen").over(everywhere).alias("times"), (
+        F.col("block") == F.min("block").over(everywhere)).alias("first")).filter("times > 0"), "vocabulary")
     ends = docs.filter(F.coalesce(training, F.lit(False))).count()
-    seen, distinct = vocabulary.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
+    seen, distinct = vocabulary.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if("first")).first()
     tokens, types = seen + ends, distinct + (ends > 0)
 
     grams = saved(units.filter(~in_word).groupBy("gram").agg(F.sum("seen").alias("seen")), "grams")
     values = saved(_byte_values(grams, depth), "gram_values")
     needed = units.filter(~in_word).select("block", "gram").join(values, "gram").select(
-        "block", "gram", F.lit(None).cast("string").alias("word"), "value").unionByName(
-        units.filter(in_word).select("block", "word").join(vocabulary, "word").select(
-            "block", F.lit(None).cast("long").alias("gram"), "word", F.col("seen").cast("double").alias("value")))
+        "block", "gram", F.lit(None).cast("string").alias("word"), F.col("value").cast("float").alias("value"),
+        F.lit(None).cast("long").alias("times")).unionByName(vocabulary.select("block", "word", "times"), allowMissingColumns=True)
     kind = docs.schema[id_col].dataType
-    from pyspark.sql.pandas.types import to_arrow_type
-
     coded = texts.select("block", "id", "text").groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(
         _code_texts(depth, to_arrow_type(kind)),
         f"id {kind.simpleString()}, n_words long, n_known long, log_counts double, n_bytes long, score double")
