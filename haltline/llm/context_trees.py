@@ -30,10 +30,11 @@ from haltline.llm.words import slices, text_bytes, words
 
 # Bytes of context.  A context, its next byte and a row number share 64 bits.
 DEPTH = 5
-BLOCK_BYTES = 48 << 20
+BLOCK_BYTES = 24 << 20
 LEAST_BLOCK_BYTES = 4 << 20
 # Text that is worked on at once; its numbers take about 60 times as much memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 512 << 10
+MERGE_UNITS = 500_000
 _END = 10  # no word holds a line feed
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -104,12 +105,20 @@ def _parts(texts: pa.Table, depth: int) -> Iterator[pa.RecordBatch]:
                 yield part.slice(at, rows)
 
 
+def _vocabulary(found: list[pa.Table]) -> pa.Table:
+    """Distinct words and how often they were seen."""
+    return pa.concat_tables(found).group_by("word", use_threads=False).aggregate([("seen", "sum")]).rename_columns({"seen_sum": "seen"})
+
+
 def _count_units(depth: int):
     """Distinct grams and words of a block, and how often its training texts have them."""
     def count(texts: pa.Table) -> pa.Table:
         block = texts.column("block")[0]
-        grams, times, found = [], [], []
+        grams, times, found, held = [], [], [], 0
         for part in _parts(texts, depth):
+            if held > MERGE_UNITS:  # so that what is held follows from the distinct ones
+                gram, seen = _distinct(np.concatenate(grams), np.concatenate(times))
+                grams, times, found, held = [gram], [seen], [_vocabulary(found)], 0
             data, offsets = text_bytes(part.column("text"))
             coded, row_starts, begins, separators, first = _stream(data, offsets, depth)
             learned = part.column("training").to_numpy(zero_copy_only=False).astype(np.int64)
@@ -122,14 +131,15 @@ def _count_units(depth: int):
             of_word = np.repeat(learned, np.diff(first))
             found.append(pa.table({"word": coded_words.dictionary, "seen": np.bincount(
                 coded_words.indices.to_numpy(), of_word, len(coded_words.dictionary)).astype(np.int64)}))
+            held += len(new) + len(coded_words.dictionary)
         gram, seen = _distinct(np.concatenate(grams), np.concatenate(times))
-        vocabulary = pa.concat_tables(found).group_by("word").aggregate([("seen", "sum")])
+        vocabulary = _vocabulary(found)
         n, m = len(gram), vocabulary.num_rows
         return pa.table({
             "block": pa.array(np.full(n + m, block.as_py())),
             "gram": pa.concat_arrays([pa.array(gram.view(np.int64)), pa.nulls(m, pa.int64())]),
             "word": pa.chunked_array([pa.nulls(n, pa.string()), *vocabulary["word"].cast(pa.string()).chunks], pa.string()),
-            "seen": pa.chunked_array([pa.array(seen), *vocabulary["seen_sum"].chunks], pa.int64())})
+            "seen": pa.chunked_array([pa.array(seen), *vocabulary["seen"].chunks], pa.int64())})
 
     return count
 
@@ -137,12 +147,12 @@ def _count_units(depth: int):
 def _code_texts(depth: int, id_type: pa.DataType):
     """Code length and word counts of a block's texts, from the values of its grams and words."""
     def code(texts: pa.Table, units: pa.Table) -> pa.Table:
-        units = units.combine_chunks()
         is_gram = pc.is_valid(units["gram"])
-        grams = units.filter(is_gram)
+        grams = units.select(["gram", "value"]).filter(is_gram)
         order = np.argsort(grams["gram"].to_numpy())
         known, log10 = grams["gram"].to_numpy()[order].astype(np.uint64), grams["value"].to_numpy()[order].astype(np.float64)
-        vocabulary = units.filter(pc.invert(is_gram))
+        vocabulary = units.select(["word", "times"]).filter(pc.invert(is_gram))
+        del grams, order, is_gram
         shift = np.uint64(63 - 8 * (depth + 1))
         out, found, sizes = [], [], []
         for part in _parts(texts, depth):
