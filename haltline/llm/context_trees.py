@@ -30,7 +30,7 @@ from haltline.llm.words import slices, text_bytes, words
 
 # Bytes of context.  A context, its next byte and a row number share 64 bits.
 DEPTH = 5
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 20 << 20
 LEAST_BLOCK_BYTES = 4 << 20
 # Text that is worked on at once; its numbers take about 60 times as much memory.
 SLICE_BYTES = 512 << 10
@@ -134,6 +134,8 @@ def _count_units(depth: int):
             held += len(new) + len(coded_words.dictionary)
         gram, seen = _distinct(np.concatenate(grams), np.concatenate(times))
         vocabulary = _vocabulary(found)
+        del grams, times, found
+        pa.default_memory_pool().release_unused()  # idle workers would keep it
         n, m = len(gram), vocabulary.num_rows
         return pa.table({
             "block": pa.array(np.full(n + m, block.as_py())),
@@ -177,6 +179,7 @@ def _code_texts(depth: int, id_type: pa.DataType):
             return np.concatenate([np.diff(np.concatenate([[0], np.cumsum(values[c.indices.to_numpy()])])[
                 np.concatenate([[0], np.cumsum(n)])]) for c, n in zip(encoded.chunks, sizes)])
 
+        pa.default_memory_pool().release_unused()
         return pa.table({
             "id": pa.chunked_array([i for i, _, _ in out]).cast(id_type), "n_words": np.concatenate(sizes).astype(np.int64),
             "n_known": totals(is_known).astype(np.int64), "log_counts": totals(log_times),
