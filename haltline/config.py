@@ -30,8 +30,8 @@ class FeedConfig:
                        the usage factor.
     fail_on_empty      raise when a configured integration ends up with no rows;
                        when False the empty ones are simply absent.
-    dense_cap          largest proximity component solved in one pandas call;
-                       larger components are merged by distributed rounds.
+    task_links         most links (pairs of close stops) of one group of stops that a task
+                       clusters; groups with more are merged by distributed rounds.
     max_rounds         safety limit for iterative graph rounds; hitting it raises.
     """
 
@@ -40,7 +40,7 @@ class FeedConfig:
     station_types: tuple[str, ...] = STATION_TYPES
     booking_override: tuple[tuple[str, str], ...] = (("train", "switzerland"),)
     fail_on_empty: bool = True
-    dense_cap: int = 2500
+    task_links: int = 5_000_000
     max_rounds: int = 64
     earth_radius_m: float = EARTH_RADIUS_M
 

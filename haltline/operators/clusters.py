@@ -9,7 +9,7 @@ from haltline.config import EARTH_RADIUS_M
 from haltline.functions.geo import has_finite_point
 from haltline.functions.usage import usable_usage
 from haltline.operators.joins import small_side
-from haltline.operators.linkage import complete_linkage_sites
+from haltline.operators.linkage import TASK_LINKS, complete_linkage_sites
 from haltline.operators.proximity import sites
 from haltline.operators.routing import InvalidCoordinateError
 
@@ -61,7 +61,7 @@ def number_clusters(labels: DataFrame, group: str = "integration", key: str = "c
 
 
 def assign_clusters(rows: DataFrame, threshold_m: float, group: str = "integration",
-                    radius_m: float = EARTH_RADIUS_M, dense_cap: int = 2500,
+                    radius_m: float = EARTH_RADIUS_M, task_links: int = TASK_LINKS,
                     max_rounds: int = 64, with_size: bool = False) -> DataFrame:
     """Rows plus cluster_id (and cluster_size when asked).
 
@@ -70,7 +70,7 @@ def assign_clusters(rows: DataFrame, threshold_m: float, group: str = "integrati
     """
     sizes = small_side(group_sizes(rows, group))
     site_df = sites(rows, [group])
-    labels = complete_linkage_sites(site_df, [group], threshold_m, radius_m, dense_cap,
+    labels = complete_linkage_sites(site_df, [group], threshold_m, radius_m, task_links,
                                     max_rounds=max_rounds)
     numbered = number_clusters(labels, group)
     site_ids = labels.join(numbered, [group, "cluster"]).select(
@@ -91,7 +91,7 @@ def assign_clusters(rows: DataFrame, threshold_m: float, group: str = "integrati
 
 
 def assign_and_flag(rows: DataFrame, threshold_m: float, group: str = "integration",
-                    radius_m: float = EARTH_RADIUS_M, dense_cap: int = 2500,
+                    radius_m: float = EARTH_RADIUS_M, task_links: int = TASK_LINKS,
                     max_rounds: int = 64) -> DataFrame:
     """Rows plus cluster_id and keep_flag, with the rows shuffled only once.
 
@@ -110,7 +110,7 @@ def assign_and_flag(rows: DataFrame, threshold_m: float, group: str = "integrati
         .checkpoint(eager=True)
     )
     labels = complete_linkage_sites(site_df.drop("_site_top"), [group], threshold_m, radius_m,
-                                    dense_cap, max_rounds=max_rounds)
+                                    task_links, max_rounds=max_rounds)
     numbered = number_clusters(labels, group)
     site_ids = labels.join(numbered, [group, "cluster"]).join(
         site_df.select(group, "latitude", "longitude", "_site_top"), [group, "latitude", "longitude"]

@@ -18,21 +18,20 @@ outermost sites, as the farthest of them is always one of those.  How many
 pairs a step writes thus follows from how many clusters fit in its radius, and
 not from how crowded a place is.
 
-In each step the components are split three ways:
-
-* a single site or a clique (all m(m-1)/2 pairs present) is one cluster,
-  with no Python at all;
-* a component of at most ``dense_cap`` sites is solved exactly by the
-  nearest-neighbour-chain algorithm on a small dense matrix inside
-  ``applyInPandas``; many components are hashed into each call;
-* a larger component is merged by reciprocal-nearest-neighbour rounds as
-  DataFrame joins (Sumengen et al., "Scaling Hierarchical Agglomerative
-  Clustering to Billion-sized Datasets", 2021), exact for complete linkage.
+In each step a component with at most ``task_links`` links is solved in one task,
+many of them in each call of ``applyInPandas``.  The solver takes the links in
+rising order and counts how many join each two clusters.  Two clusters merge with
+the link that completes their count, as that is their farthest pair.  Its memory
+follows the links, not the square of the sites.  A component with more links is
+merged by reciprocal-nearest-neighbour rounds as DataFrame joins (Sumengen et
+al., "Scaling Hierarchical Agglomerative Clustering to Billion-sized Datasets",
+2021), exact for complete linkage.
 
 Sites get dense long ids (hash-bucketed ranks, ordered by coordinates), so
 every graph step joins and groups on a single long.  The result maps every
 site to its cluster's smallest-id site, so labels do not depend on input
-order or partitioning.  Pairs are ordered by distance and then by their sites'
+order or partitioning, with the distance at which the site's own cluster was
+taken into another: together these are the whole merge tree.  Pairs are ordered by distance and then by their sites'
 ids in every solver, so equal distances have one outcome too.
 """
 
@@ -52,8 +51,9 @@ from haltline.operators.components import ConvergenceError, connected_components
 from haltline.operators.joins import small_side
 from haltline.operators.proximity import crowding, site_pairs
 
-# Pairs that one call of the dense solver gets on average.
+# Links that one call of the solver gets on average, and the most that it may get of one component.
 BUCKET_PAIRS = 200_000
+TASK_LINKS = 5_000_000
 # While a site has more others in its cube than this, on average, a step with a smaller radius comes first.
 CROWDED = 16
 STEP = 0.25
@@ -69,91 +69,66 @@ except (ImportError, AttributeError):
     pass
 
 
-def nn_chain_labels(m: int, ia: np.ndarray, ib: np.ndarray, d: np.ndarray,
-                    threshold: float) -> np.ndarray:
-    """Complete-linkage cut of ``m`` points given only their under-threshold pairs.
+def merge_tree(n: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Complete linkage of ``n`` points from their links in rising order of distance.
 
-    Missing pairs count as infinitely far.  Returns, for every point, the
-    smallest point index of its cluster.  Runs in O(m^2) time and memory with
-    the nearest-neighbour chain, which yields the same merges as the greedy
-    closest-pair order for complete linkage.
+    Points without a link never share a cluster.  Returns, for every point, the smallest point of its
+    cluster, and which link took the cluster that the point named into another (-1 if none did).
     """
-    dist = np.full((m, m), np.inf)
-    dist[ia, ib] = d
-    dist[ib, ia] = d
-    np.fill_diagonal(dist, np.inf)
-    parent = np.arange(m)
-    active = np.ones(m, dtype=bool)
-    chain: list[int] = []
-    remaining = m
-    while remaining > 0:
-        if not chain:
-            chain.append(int(np.flatnonzero(active)[0]))
-        a = chain[-1]
-        row = dist[a]
-        b = int(np.argmin(row))
-        best = row[b]
-        if not best < threshold:
-            active[a] = False
-            dist[a, :] = np.inf
-            dist[:, a] = np.inf
-            chain.pop()
-            remaining -= 1
+    parent = list(range(n))  # of merged clusters
+    sizes, first = [1] * n, list(range(n))
+    links: list[dict[int, int]] = [{} for _ in range(n)]  # cluster -> links met so far
+    absorbed = np.full(n, -1)
+    for link, (x, y) in enumerate(zip(a.tolist(), b.tolist())):
+        while parent[x] != x:
+            parent[x] = x = parent[parent[x]]
+        while parent[y] != y:
+            parent[y] = y = parent[parent[y]]
+        met = links[x].get(y, 0) + 1
+        if met < sizes[x] * sizes[y]:
+            links[x][y] = links[y][x] = met
             continue
-        if len(chain) >= 2 and row[chain[-2]] == best:
-            b = chain[-2]
-        if len(chain) >= 2 and b == chain[-2]:
-            chain.pop()
-            chain.pop()
-            keep, drop = (a, b) if a < b else (b, a)
-            merged = np.maximum(dist[keep], dist[drop])
-            dist[keep, :] = merged
-            dist[:, keep] = merged
-            dist[keep, keep] = np.inf
-            dist[drop, :] = np.inf
-            dist[:, drop] = np.inf
-            active[drop] = False
-            parent[drop] = keep
-            remaining -= 1
-        else:
-            chain.append(b)
-    # Resolve merge pointers: every pointer goes to a smaller index.
-    for i in range(m):
-        parent[i] = parent[parent[i]]
-    return parent
-
-
-def _dense_solver(group: list[str]):
+        if len(links[x]) < len(links[y]):
+            x, y = y, x
+        kept, gone = links[x], links[y]
+        kept.pop(y, None)
+        gone.pop(x, None)
+        for other, met in gone.items():
+            kept[other] = links[other][x] = kept.get(other, 0) + met
+            del links[other][y]
+        links[y] = {}
+        parent[y] = x
+        sizes[x] += sizes[y]
+        absorbed[max(first[x], first[y])] = link
+        first[x] = min(first[x], first[y])
+    for i in range(n):
+        x = i
+        while parent[x] != x:
+            parent[x] = x = parent[parent[x]]
+        parent[i] = x
+    return np.array(first)[parent], absorbed
+
+
+def _solver(group: list[str]):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        cols = [*group, "node", "cluster"]
-        if pdf.empty:
-            return pd.DataFrame(columns=cols)
         # One sort, then numpy slices per component: no per-component pandas objects.
-        pdf = pdf.sort_values([*group, "component"], kind="stable")
+        pdf = pdf.sort_values([*group, "component", "distance_m", "far_a", "far_b"], kind="stable")
         keys = pd.MultiIndex.from_frame(pdf[[*group, "component"]])
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        ends = np.r_[starts[1:], len(pdf)]
-        a_all = pdf["a"].to_numpy()
-        b_all = pdf["b"].to_numpy()
-        d_all = pdf["distance_m"].to_numpy()
-        far_a, far_b = pdf["far_a"].to_numpy(), pdf["far_b"].to_numpy()
-        nodes, clusters, owners = [], [], []
-        for i, (lo, hi) in enumerate(zip(starts, ends)):
-            ids = np.concatenate([a_all[lo:hi], b_all[lo:hi]])
-            uniq, inv = np.unique(ids, return_inverse=True)
-            e = hi - lo
-            order = np.lexsort((far_b[lo:hi], far_a[lo:hi], d_all[lo:hi]))
-            rank = np.empty(e)  # of (distance, far_a, far_b), so that no two pairs tie
-            rank[order] = np.arange(e)
-            labels = nn_chain_labels(len(uniq), inv[:e], inv[e:], rank, np.inf)
-            nodes.append(uniq)
-            clusters.append(uniq[labels])
-            owners.append(np.full(len(uniq), lo))
-        owner = np.concatenate(owners)
-        out = pdf.iloc[owner][group].reset_index(drop=True)
+        a_all, b_all, d_all = (pdf[c].to_numpy() for c in ("a", "b", "distance_m"))
+        nodes, clusters, heights, owners = [], [], [], []
+        for lo, hi in zip(starts, np.r_[starts[1:], len(pdf)]):
+            ids, at = np.unique(np.concatenate([a_all[lo:hi], b_all[lo:hi]]), return_inverse=True)
+            labels, absorbed = merge_tree(len(ids), at[:hi - lo], at[hi - lo:])
+            nodes.append(ids)
+            clusters.append(ids[labels])
+            heights.append(np.where(absorbed >= 0, d_all[lo:hi][absorbed], np.nan))
+            owners.append(np.full(len(ids), lo))
+        out = pdf.iloc[np.concatenate(owners)][group].reset_index(drop=True)
         out["node"] = np.concatenate(nodes)
         out["cluster"] = np.concatenate(clusters)
-        return out[cols]
+        out["merged_m"] = np.concatenate(heights)
+        return out
 
     return solve
 
@@ -179,8 +154,9 @@ def _reciprocal_rounds(pairs: DataFrame, group: list[str], max_rounds: int) -> D
     """Exact complete linkage by reciprocal-nearest-neighbour merge rounds.
 
     ``pairs``: group..., a, b (cluster ids, a < b), distance_m and the two sites so
-    far apart, all under the threshold.  Returns group..., node, cluster for every
-    id in ``pairs``, where cluster is the smallest id that the node is merged with.
+    far apart, all under the threshold.  Returns group..., node, cluster, merged_m for every
+    id in ``pairs``: the smallest id that the node is merged with, and at which distance that took
+    the node's own cluster away (null if it didn't).
     """
     links = pairs.select(*group, F.col("a").alias("ca"), F.col("b").alias("cb"),
                          F.struct("distance_m", "far_a", "far_b").alias("d")).checkpoint(eager=True)
@@ -188,7 +164,7 @@ def _reciprocal_rounds(pairs: DataFrame, group: list[str], max_rounds: int) -> D
         links.select(*group, F.col("ca").alias("node"))
         .unionByName(links.select(*group, F.col("cb").alias("node")))
         .distinct()
-        .withColumn("cluster", F.col("node"))
+        .withColumns({"cluster": F.col("node"), "merged_m": F.lit(None).cast("double")})
         .checkpoint(eager=True)
     )
     for _ in range(max_rounds):
@@ -198,7 +174,7 @@ def _reciprocal_rounds(pairs: DataFrame, group: list[str], max_rounds: int) -> D
             links.select(*group, F.col("cb").alias("c"), F.col("ca").alias("o"), "d")
         )
         nearest = sym.groupBy(*group, "c").agg(F.min(F.struct("d", "o")).alias("best")).select(
-            *group, "c", F.col("best.o").alias("o")
+            *group, "c", F.col("best.o").alias("o"), F.col("best.d.distance_m").alias("merged_m")
         )
         x = nearest.alias("x")
         y = nearest.alias("y")
@@ -207,7 +183,7 @@ def _reciprocal_rounds(pairs: DataFrame, group: list[str], max_rounds: int) -> D
             x.join(y, conds + [F.col("x.o") == F.col("y.c"), F.col("y.o") == F.col("x.c")])
             .filter(F.col("x.c") < F.col("y.c"))
             .select(*[F.col(f"x.{g}").alias(g) for g in group],
-                    F.col("x.c").alias("keep"), F.col("y.c").alias("drop"))
+                    F.col("x.c").alias("keep"), F.col("y.c").alias("drop"), F.col("x.merged_m").alias("height"))
             .checkpoint(eager=True)
         )
         moves = merges.select(*group, F.col("drop").alias("old"), F.col("keep").alias("new")) \
@@ -235,11 +211,12 @@ def _reciprocal_rounds(pairs: DataFrame, group: list[str], max_rounds: int) -> D
             .select(*group, "ca", "cb", "d")
             .checkpoint(eager=True)
         )
-        drop_map = merges.select(*group, F.col("drop").alias("cluster"), F.col("keep").alias("to"))
+        drop_map = merges.select(*group, F.col("drop").alias("cluster"), F.col("keep").alias("to"), "height")
         labels = (
             labels.join(drop_map, [*group, "cluster"], "left")
+            .withColumn("merged_m", F.when(F.col("node") == F.col("cluster"), F.col("height")).otherwise(F.col("merged_m")))
             .withColumn("cluster", F.coalesce("to", "cluster"))
-            .drop("to")
+            .drop("to", "height")
             .checkpoint(eager=True)
         )
     raise ConvergenceError(f"reciprocal merge rounds did not finish in {max_rounds} rounds")
@@ -288,49 +265,25 @@ def _close_clusters(clusters: DataFrame, group: list[str], within_m: float, radi
     ).filter(F.col("far.distance_m") < F.lit(float(within_m))).select(*group, "a", "b", "far.*")
 
 
-def _merged(edges: DataFrame, group: list[str], dense_cap: int, max_rounds: int, merge_rounds: int) -> DataFrame:
-    """group..., node, cluster: what complete linkage makes of the clusters that ``edges`` names."""
+def _merged(edges: DataFrame, group: list[str], task_links: int, max_rounds: int, merge_rounds: int) -> DataFrame:
+    """group..., node, cluster, merged_m: what complete linkage makes of the clusters that ``edges`` names."""
     spark = edges.sparkSession
-    comps = connected_components(edges, group, max_rounds).checkpoint(eager=True)
-    sizes = comps.groupBy(*group, "component").agg(F.count(F.lit(1)).alias("n"))
-    edge_comp = edges.join(comps.withColumnRenamed("node", "a"), [*group, "a"], "inner")
-    edge_counts = edge_comp.groupBy(*group, "component").agg(F.count(F.lit(1)).alias("e"))
-    kinds = (
-        sizes.join(edge_counts, [*group, "component"])
-        .withColumn(
-            "kind",
-            F.when(F.col("e") == F.col("n") * (F.col("n") - 1) / 2, F.lit("clique"))
-            .when(F.col("n") <= F.lit(dense_cap), F.lit("dense"))
-            .otherwise(F.lit("large")),
-        )
-        .select(*group, "component", "kind")
-        .checkpoint(eager=True)
-    )
-    node_kind = comps.join(kinds, [*group, "component"])
-    clique_labels = node_kind.filter(F.col("kind") == "clique").select(
-        *group, "node", F.col("component").alias("cluster")
-    )
-
-    n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, edges.count() // BUCKET_PAIRS)
-    group_fields = [f for f in edges.schema.fields if f.name in group]
-    out_schema = T.StructType(
-        group_fields + [T.StructField("node", T.LongType()), T.StructField("cluster", T.LongType())]
-    )
-    dense_input = (
-        edge_comp.join(kinds.filter(F.col("kind") == "dense"), [*group, "component"])
-        .select(*group, "component", "a", "b", "distance_m", "far_a", "far_b")
-        .withColumn("_bucket", F.pmod(F.xxhash64(*group, "component"), F.lit(n_buckets)))
-    )
-    dense_labels = dense_input.groupBy("_bucket").applyInPandas(
-        _dense_solver(group), schema=out_schema
-    )
-
-    large_pairs = edge_comp.join(kinds.filter(F.col("kind") == "large"), [*group, "component"]) \
-        .select(*group, "a", "b", "distance_m", "far_a", "far_b")
-    linked = clique_labels.unionByName(dense_labels)
-    if not large_pairs.isEmpty():
-        linked = linked.unionByName(_reciprocal_rounds(large_pairs, group, merge_rounds))
-    return linked.checkpoint(eager=True)
+    comps = connected_components(edges, group, max_rounds)
+    linked = edges.join(comps.withColumnRenamed("node", "a"), [*group, "a"]).checkpoint(eager=True)
+    large = linked.groupBy(*group, "component").agg(F.count(F.lit(1)).alias("links")) \
+        .filter(F.col("links") > task_links).select(*group, "component").checkpoint(eager=True)
+    all_small = large.isEmpty()
+    small = linked if all_small else linked.join(large, [*group, "component"], "left_anti")
+    n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, linked.count() // BUCKET_PAIRS)
+    schema = T.StructType([*(f for f in edges.schema.fields if f.name in group), T.StructField("node", T.LongType()),
+                           T.StructField("cluster", T.LongType()), T.StructField("merged_m", T.DoubleType())])
+    solved = small.withColumn("_bucket", F.pmod(F.xxhash64(*group, "component"), F.lit(n_buckets))) \
+        .groupBy("_bucket").applyInPandas(_solver(group), schema=schema) \
+        .withColumn("merged_m", F.nanvl("merged_m", F.lit(None).cast("double")))
+    if not all_small:
+        rest = linked.join(large, [*group, "component"], "left_semi").select(*group, "a", "b", "distance_m", "far_a", "far_b")
+        solved = solved.unionByName(_reciprocal_rounds(rest, group, merge_rounds))
+    return solved.checkpoint(eager=True)
 
 
 def _grown(clusters: DataFrame, merged: DataFrame, group: list[str]) -> DataFrame:
@@ -354,13 +307,14 @@ def _grown(clusters: DataFrame, merged: DataFrame, group: list[str]) -> DataFram
 
 
 def linkage_levels(site_df: DataFrame, group: list[str], thresholds: list[float],
-                   radius_m: float = EARTH_RADIUS_M, dense_cap: int = 2500, max_rounds: int = 64,
+                   radius_m: float = EARTH_RADIUS_M, task_links: int = TASK_LINKS, max_rounds: int = 64,
                    merge_rounds: int = 5000, crowded: float = CROWDED) -> dict[float, DataFrame]:
-    """Cluster label of every site at each of ``thresholds``: group..., latitude, longitude, cluster.
+    """Cluster label of every site at each of ``thresholds``: group..., latitude, longitude, sid, cluster, merged_m.
 
     ``site_df`` holds distinct finite (group..., latitude, longitude); thresholds are in metres and far
     below a quarter of the way around the globe.  ``cluster`` is the smallest site id of the cluster, a
-    long unique in its group.  One threshold's clusters are where the next one goes on.
+    long unique in its group, and ``merged_m`` the distance at which the site's own cluster was merged into
+    it (null for the smallest site).  One threshold's clusters are where the next one goes on.
     """
     radii = {float(t) for t in thresholds}
     low = min(radii)
@@ -368,26 +322,28 @@ def linkage_levels(site_df: DataFrame, group: list[str], thresholds: list[float]
         low *= STEP
         radii.add(low)
     labels = dense_ids(site_df.select(*group, "latitude", "longitude"), group, ["latitude", "longitude"]) \
-        .withColumn("cluster", F.col("sid")).checkpoint(eager=True)
+        .withColumns({"cluster": F.col("sid"), "merged_m": F.lit(None).cast("double")}).checkpoint(eager=True)
     clusters = labels.select(*group, "cluster", "latitude", "longitude",
                              F.array(F.struct("sid", "latitude", "longitude")).alias("outer"))
     levels = {}
     for radius in sorted(radii):
         edges = _close_clusters(clusters, group, radius, radius_m).checkpoint(eager=True)
         if not edges.isEmpty():
-            merged = _merged(edges, group, dense_cap, max_rounds, merge_rounds)
-            into = merged.select(*group, F.col("node").alias("cluster"), F.col("cluster").alias("_into"))
+            merged = _merged(edges, group, task_links, max_rounds, merge_rounds)
+            into = merged.select(*group, F.col("node").alias("cluster"), F.col("cluster").alias("_into"),
+                                 F.col("merged_m").alias("_height"))
             labels = labels.join(into, [*group, "cluster"], "left").withColumn(
-                "cluster", F.coalesce("_into", "cluster")).drop("_into").checkpoint(eager=True)
+                "merged_m", F.when(F.col("sid") == F.col("cluster"), F.col("_height")).otherwise(F.col("merged_m"))
+            ).withColumn("cluster", F.coalesce("_into", "cluster")).drop("_into", "_height").checkpoint(eager=True)
             if radius < max(radii):
                 clusters = _grown(clusters, merged, group)
-        levels[radius] = labels.select(*group, "latitude", "longitude", "cluster")
+        levels[radius] = labels.select(*group, "latitude", "longitude", "sid", "cluster", "merged_m")
     return {t: levels[float(t)] for t in thresholds}
 
 
 def complete_linkage_sites(site_df: DataFrame, group: list[str], threshold_m: float,
-                           radius_m: float = EARTH_RADIUS_M, dense_cap: int = 2500, max_rounds: int = 64,
+                           radius_m: float = EARTH_RADIUS_M, task_links: int = TASK_LINKS, max_rounds: int = 64,
                            merge_rounds: int = 5000, crowded: float = CROWDED) -> DataFrame:
     """Cluster label of every site at one threshold, as ``linkage_levels`` gives it."""
-    return linkage_levels(site_df, group, [threshold_m], radius_m, dense_cap, max_rounds, merge_rounds,
+    return linkage_levels(site_df, group, [threshold_m], radius_m, task_links, max_rounds, merge_rounds,
                           crowded)[threshold_m]

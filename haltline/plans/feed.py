@@ -75,11 +75,11 @@ def clustered_feed(kept: DataFrame, rules: DataFrame, cfg: FeedConfig = FeedConf
         clusters.check_coordinates(kept)
         # Coordinates are proven finite, so the cluster maximum can be taken over sites.
         return clusters.assign_and_flag(
-            kept, cfg.threshold_m, radius_m=cfg.earth_radius_m, dense_cap=cfg.dense_cap,
+            kept, cfg.threshold_m, radius_m=cfg.earth_radius_m, task_links=cfg.task_links,
             max_rounds=cfg.max_rounds,
         )
     clustered = clusters.assign_clusters(
-        kept, cfg.threshold_m, radius_m=cfg.earth_radius_m, dense_cap=cfg.dense_cap,
+        kept, cfg.threshold_m, radius_m=cfg.earth_radius_m, task_links=cfg.task_links,
         max_rounds=cfg.max_rounds,
     )
     return clusters.flag_most_used(clustered)

@@ -102,7 +102,7 @@ def stop_clusters(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> DataFrame:
     kept = kept.checkpoint(eager=True)
     clusters.check_coordinates(kept)
     out = clusters.assign_clusters(kept, cfg.threshold_m, radius_m=cfg.earth_radius_m,
-                                   dense_cap=cfg.dense_cap, max_rounds=cfg.max_rounds,
+                                   task_links=cfg.task_links, max_rounds=cfg.max_rounds,
                                    with_size=True)
     return out.select("integration", "stop_id", "stop_name", "latitude", "longitude",
                       "usageFactor", "cluster_id", "cluster_size")
@@ -117,7 +117,7 @@ def threshold_sensitivity(inputs: Inputs, cfg: FeedConfig = FeedConfig(),
     clusters.check_coordinates(kept)
     site_df = sites(kept, ["integration"]).checkpoint(eager=True)
     lone = clusters.group_sizes(kept).filter(F.col("group_rows") == 1).select("integration")
-    levels = linkage_levels(site_df, ["integration"], list(thresholds), cfg.earth_radius_m, cfg.dense_cap, cfg.max_rounds)
+    levels = linkage_levels(site_df, ["integration"], list(thresholds), cfg.earth_radius_m, cfg.task_links, cfg.max_rounds)
     out = None
     for t, labels in levels.items():
         counted = labels.select("integration", "cluster").distinct() \

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from brute import greedy_complete_linkage, haversine_matrix
-from haltline.operators.linkage import complete_linkage_sites, linkage_levels, nn_chain_labels, outermost
+from haltline.operators.linkage import complete_linkage_sites, linkage_levels, merge_tree, outermost
 from haltline.operators.proximity import site_pairs, sites
 
 R = 6_371_000.0
@@ -21,29 +21,46 @@ def partition_from_labels(labels) -> set:
     return {frozenset(g) for g in groups.values()}
 
 
-def nn_chain_partition(dist, threshold):
-    n = len(dist)
-    iu = np.triu_indices(n, 1)
-    keep = dist[iu] < threshold
-    labels = nn_chain_labels(n, iu[0][keep], iu[1][keep], dist[iu][keep], threshold)
-    return partition_from_labels(labels)
+def links_of(dist, threshold):
+    """Pairs under the threshold, nearest first."""
+    a, b = np.triu_indices(len(dist), 1)
+    order = np.argsort(dist[a, b], kind="stable")
+    order = order[dist[a, b][order] < threshold]
+    return a[order], b[order]
+
+
+def merged_partition(dist, threshold):
+    return partition_from_labels(merge_tree(len(dist), *links_of(dist, threshold))[0])
 
 
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.tuples(st.floats(0, 400), st.floats(0, 400)), min_size=1, max_size=40))
-def test_nn_chain_equals_greedy(points):
+def test_merge_tree_equals_greedy(points):
     xy = np.array(points)
     # Random jitter breaks exact ties, under which either merge order is allowed.
     xy = xy + np.random.default_rng(len(points)).uniform(0, 1e-3, xy.shape)
     dist = np.sqrt(((xy[:, None, :] - xy[None, :, :]) ** 2).sum(-1))
-    assert nn_chain_partition(dist, 120.0) == set(greedy_complete_linkage(dist, 120.0))
+    assert merged_partition(dist, 120.0) == set(greedy_complete_linkage(dist, 120.0))
+
+
+def test_merge_tree_holds_every_merge():
+    rng = np.random.default_rng(9)
+    xy = rng.uniform(0, 500, (80, 2))
+    dist = np.sqrt(((xy[:, None, :] - xy[None, :, :]) ** 2).sum(-1))
+    a, b = links_of(dist, 120.0)
+    labels, absorbed = merge_tree(len(dist), a, b)
+    assert ((absorbed < 0) == (labels == np.arange(len(dist)))).all()
+    # Cutting the tree at any height gives the clusters of that threshold.
+    for threshold in (20.0, 50.0, 90.0):
+        heights = np.where(absorbed >= 0, dist[a, b][absorbed], np.inf)
+        assert (heights >= threshold).sum() == len(greedy_complete_linkage(dist, threshold))
 
 
 def test_every_cluster_is_under_threshold_and_maximal():
     rng = np.random.default_rng(7)
     xy = rng.uniform(0, 600, (120, 2))
     dist = np.sqrt(((xy[:, None, :] - xy[None, :, :]) ** 2).sum(-1))
-    part = nn_chain_partition(dist, 120.0)
+    part = merged_partition(dist, 120.0)
     for c in part:
         idx = sorted(c)
         assert dist[np.ix_(idx, idx)].max() < 120.0
@@ -122,7 +139,7 @@ def test_large_components_use_merge_rounds(spark):
     rows = [("big", 0.0, at_metres(float(x))) for x in xs]
     df = spark.createDataFrame(rows, "g string, latitude double, longitude double")
     s = sites(df, ["g"])
-    small_cap = complete_linkage_sites(s, ["g"], 120.0, dense_cap=5).toPandas()
+    small_cap = complete_linkage_sites(s, ["g"], 120.0, task_links=5).toPandas()
     normal = complete_linkage_sites(s, ["g"], 120.0).toPandas()
 
     def part(pdf):
@@ -226,8 +243,8 @@ def test_site_level_flags_equal_row_level_flags(spark):
                                      "longitude double, usageFactor double")
     cols = ["integration", "stop_id", "cluster_id", "keep_flag"]
     for cap in (2500, 4):
-        want = flag_most_used(assign_clusters(df, 120.0, dense_cap=cap)).select(*cols)
-        got = assign_and_flag(df, 120.0, dense_cap=cap).select(*cols)
+        want = flag_most_used(assign_clusters(df, 120.0, task_links=cap)).select(*cols)
+        got = assign_and_flag(df, 120.0, task_links=cap).select(*cols)
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
@@ -240,7 +257,7 @@ def test_ties_have_one_outcome_for_every_solver_and_setting(spark):
     for cap, partitions, crowded in ((2500, 8, 1000), (2500, 5, 1000), (3, 8, 1000), (2500, 8, 1)):
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
         clusters = {}
-        for r in complete_linkage_sites(df, ["integration"], 120.0, dense_cap=cap, crowded=crowded).collect():
+        for r in complete_linkage_sites(df, ["integration"], 120.0, task_links=cap, crowded=crowded).collect():
             clusters.setdefault(r.cluster, set()).add((r.latitude, r.longitude))
         found.add(frozenset(map(frozenset, clusters.values())))
     spark.conf.set("spark.sql.shuffle.partitions", before)
