@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from haltline.config import FeedConfig
 from haltline.operators import extract, quality, routing
-from haltline.plans import feed, reports
+from haltline.plans import explain, feed, partners, reports
 from haltline.schemas import EXTRACT_COLUMNS, PUBLISHED, PUBLISHED_COLUMNS
 from haltline.session import scratch_path
 from haltline.sinks import export_report, publish_table, read_report
@@ -201,6 +201,36 @@ def feed_snapshot_diff(spark: SparkSession, base: str, cfg: FeedConfig = DEFAULT
     return reports.feed_diff(spark.read.schema(PUBLISHED).parquet(table_path(base, "published_feed")), new)
 
 
+def partner_feed_matrix(spark: SparkSession, base: str, cfg: FeedConfig = DEFAULT) -> DataFrame:
+    """The feeds of all partners; those channels that have no stop are in the view ``empty_partner_channels``."""
+    feeds = partners.partner_feeds(load_inputs(spark, base), cfg)
+    feeds.empty.createOrReplaceTempView("empty_partner_channels")
+    return feeds.rows
+
+
+def stable_cluster_feed(spark: SparkSession, base: str, cfg: FeedConfig = DEFAULT) -> DataFrame:
+    """The feed with clusters that keep their published number."""
+    published = spark.read.schema(PUBLISHED).parquet(table_path(base, "published_feed"))
+    return explain.stable_cluster_feed(load_inputs(spark, base), published, cfg)
+
+
+# Explanations ----------------------------------------------------------------
+
+def stop_routing_verdicts(spark: SparkSession, base: str, cfg: FeedConfig = DEFAULT) -> DataFrame:
+    """Whether each stop record enters each feed of its mode, or which rule keeps it out."""
+    return explain.stop_routing_verdicts(load_inputs(spark, base), cfg)
+
+
+def duplicate_stop_redirects(spark: SparkSession, base: str, cfg: FeedConfig = DEFAULT) -> DataFrame:
+    """The kept stop that stands in for each stop that isn't kept."""
+    return explain.duplicate_stop_redirects(load_inputs(spark, base), cfg)
+
+
+def cluster_merge_trace(spark: SparkSession, base: str, cfg: FeedConfig = DEFAULT) -> DataFrame:
+    """At which distances clusters merged, and which kept neighbouring ones apart."""
+    return explain.cluster_merge_trace(load_inputs(spark, base), cfg)
+
+
 # Clustering and spatial reports ---------------------------------------------
 
 def nearby_stop_pairs(spark: SparkSession, base: str, cfg: FeedConfig = DEFAULT) -> DataFrame:

@@ -41,7 +41,7 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,7 +55,7 @@ from haltline.operators.proximity import crowding, site_pairs
 BUCKET_PAIRS = 200_000
 TASK_LINKS = 5_000_000
 # While a site has more others in its cube than this, on average, a step with a smaller radius comes first.
-CROWDED = 16
+CROWDED = 64
 STEP = 0.25
 # Radius in metres that needs no smaller one before it; coordinates have about this precision.
 LEAST_RADIUS_M = 0.1
@@ -253,15 +253,19 @@ def outermost(latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
     return np.array(sorted(corners))
 
 
+def farthest(a_sites: str, b_sites: str, radius_m: float) -> Column:
+    """The farthest two of two arrays of sites: distance_m and the smaller and larger id."""
+    return F.array_max(F.transform(a_sites, lambda p: F.array_max(F.transform(b_sites, lambda q: F.struct(
+        haversine_m(p["latitude"], p["longitude"], q["latitude"], q["longitude"], radius_m).alias("distance_m"),
+        F.least(p["sid"], q["sid"]).alias("far_a"), F.greatest(p["sid"], q["sid"]).alias("far_b"))))))
+
+
 def _close_clusters(clusters: DataFrame, group: list[str], within_m: float, radius_m: float) -> DataFrame:
     """Pairs (a, b) of clusters whose farthest sites, ``far_a`` and ``far_b``, are closer than ``within_m``."""
     near = site_pairs(clusters, group, within_m, radius_m, carry=["cluster", "outer"])
-    apart = F.transform("a_outer", lambda p: F.array_max(F.transform("b_outer", lambda q: F.struct(
-        haversine_m(p["latitude"], p["longitude"], q["latitude"], q["longitude"], radius_m).alias("distance_m"),
-        F.least(p["sid"], q["sid"]).alias("far_a"), F.greatest(p["sid"], q["sid"]).alias("far_b")))))
     return near.select(
         *group, F.least("a_cluster", "b_cluster").alias("a"), F.greatest("a_cluster", "b_cluster").alias("b"),
-        F.array_max(apart).alias("far"),
+        farthest("a_outer", "b_outer", radius_m).alias("far"),
     ).filter(F.col("far.distance_m") < F.lit(float(within_m))).select(*group, "a", "b", "far.*")
 
 
@@ -286,21 +290,23 @@ def _merged(edges: DataFrame, group: list[str], task_links: int, max_rounds: int
     return solved.checkpoint(eager=True)
 
 
-def _grown(clusters: DataFrame, merged: DataFrame, group: list[str]) -> DataFrame:
-    """One row per cluster after a step, with its outermost sites and the first of them as its place."""
+def outlines(clusters: DataFrame, group: list[str]) -> DataFrame:
+    """group..., cluster and ``outer``: the outermost of the sites that the rows of a cluster hold in ``outer``."""
     @F.pandas_udf("array<int>")
     def corners(latitude: pd.Series, longitude: pd.Series) -> pd.Series:
         return pd.Series([outermost(a, b) for a, b in zip(latitude, longitude)])
 
+    return clusters.groupBy(*group, "cluster").agg(
+        F.array_sort(F.flatten(F.collect_list("outer"))).alias("outer")
+    ).withColumn("_corners", corners(F.col("outer.latitude"), F.col("outer.longitude"))).select(
+        *group, "cluster", F.transform("_corners", lambda i: F.get("outer", i)).alias("outer"))
+
+
+def _grown(clusters: DataFrame, merged: DataFrame, group: list[str]) -> DataFrame:
+    """One row per cluster after a step, with its outermost sites and the first of them as its place."""
     into = merged.select(*group, F.col("node").alias("cluster"), F.col("cluster").alias("_into"))
-    joined = clusters.join(into, [*group, "cluster"], "left").groupBy(
-        *group, F.coalesce("_into", "cluster").alias("cluster")
-    ).agg(F.array_sort(F.flatten(F.collect_list("outer"))).alias("outer"))
-    return joined.withColumn(
-        "_corners", corners(F.col("outer.latitude"), F.col("outer.longitude"))
-    ).select(
-        *group, "cluster", F.transform("_corners", lambda i: F.get("outer", i)).alias("outer")
-    ).select(
+    joined = clusters.join(into, [*group, "cluster"], "left").withColumn("cluster", F.coalesce("_into", "cluster"))
+    return outlines(joined, group).select(
         *group, "cluster", F.col("outer")[0]["latitude"].alias("latitude"),
         F.col("outer")[0]["longitude"].alias("longitude"), "outer",
     ).checkpoint(eager=True)

@@ -57,39 +57,46 @@ def require_rules(rules: DataFrame) -> None:
         raise EmptyRulesError("integration_rules has no rows: nothing to build")
 
 
-def routed_stop_providers(extract: DataFrame, rules: DataFrame,
-                          integration_providers: DataFrame) -> DataFrame:
+def permitted_providers(integration_providers: DataFrame) -> DataFrame:
+    """Distinct (integration, provider_name) of the permission list; a null on either side permits nothing."""
+    return (
+        integration_provider_list(integration_providers)
+        .filter(F.col("integration").isNotNull() & F.col("service_provider").isNotNull())
+        .select("integration", F.col("service_provider").alias("provider_name"))
+        .distinct()
+    )
+
+
+def routed_stop_providers(extract: DataFrame, rules: DataFrame, integration_providers: DataFrame,
+                          keys: tuple[str, ...] = ()) -> DataFrame:
     """Each extract row once per integration whose mode, country and permissions it meets.
 
+    ``keys`` names further columns of the extract to keep, such as a partner; so in the next two steps.
+
     Both rule sides are tiny and deduplicated before the join, so repeated
     permission rows or countries never multiply stop rows.
     """
     expanded = expanded_integration_rules(rules).select(
         "integration", "mode", "ordinal", F.col("country").alias("country_name")
     )
-    permitted = (
-        integration_provider_list(integration_providers)
-        .filter(F.col("integration").isNotNull() & F.col("service_provider").isNotNull())
-        .select("integration", F.col("service_provider").alias("provider_name"))
-        .distinct()
-    )
+    permitted = permitted_providers(integration_providers)
     routes = small_side(
         expanded.join(permitted, "integration", "inner")
         .select("country_name", "provider_name", "integration", "mode", "ordinal")
     )
     joined = extract.join(routes, ["country_name", "provider_name"], "inner")
     return joined.filter(F.col("positionType").startswith(F.col("mode"))).select(
-        *EXTRACT_COLUMNS, "integration", "mode", "ordinal"
+        *keys, *EXTRACT_COLUMNS, "integration", "mode", "ordinal"
     )
 
 
-def integration_candidates(routed: DataFrame) -> DataFrame:
+def integration_candidates(routed: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Routed rows with the provider dropped, one per distinct record and integration."""
-    return routed.select(*CANDIDATE_COLUMNS, "integration", "mode", "ordinal").distinct()
+    return routed.select(*keys, *CANDIDATE_COLUMNS, "integration", "mode", "ordinal").distinct()
 
 
 def usage_filtered_candidates(candidates: DataFrame, rules: DataFrame,
-                              booking_override=(("train", "switzerland"),)) -> DataFrame:
+                              booking_override=(("train", "switzerland"),), keys: tuple[str, ...] = ()) -> DataFrame:
     """Candidates that pass the usage rule of their integration."""
     skip = small_side(rules.select("integration", "skip_usage_filter"))
     return (
@@ -100,8 +107,7 @@ def usage_filtered_candidates(candidates: DataFrame, rules: DataFrame,
                 F.col("bookingCountYearly"), F.col("usageFactor"), booking_override,
             )
         )
-        .drop("skip_usage_filter")
-        .select(*CANDIDATE_COLUMNS, "integration", "mode", "ordinal")
+        .select(*keys, *CANDIDATE_COLUMNS, "integration", "mode", "ordinal")
     )
 
 

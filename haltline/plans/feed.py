@@ -116,8 +116,26 @@ def ordered(feed_full: DataFrame) -> DataFrame:
 
 
 def stop_feed_preview(inputs: Inputs, cfg: FeedConfig = FeedConfig(), n: int = 10) -> DataFrame:
-    """The first ``n`` feed rows in rule, cluster and stop order (a top-k, not a scan cap)."""
-    return ordered(stop_feed_full(inputs, cfg)).limit(n).select(*FEED_COLUMNS)
+    """The first ``n`` feed rows in rule, cluster and stop order (a top-k, not a scan cap).
+
+    All rules and coordinates are checked as for the whole feed, but only the first integrations that
+    have ``n`` rows together are clustered.  Their clusters have the same numbers as in the feed.
+    """
+    rules = inputs.integration_rules
+    routing.require_rules(rules)
+    checkpoint_root(rules.sparkSession)
+    kept = stages(inputs, cfg).kept.checkpoint(eager=True)
+    if cfg.fail_on_empty:
+        routing.check_not_empty(kept, rules)
+    clusters.check_coordinates(kept)
+    wanted, rows = [], 0
+    for r in kept.groupBy("ordinal").count().orderBy("ordinal").collect():
+        if rows < n:
+            wanted.append(r["ordinal"])
+            rows += r["count"]
+    first = clusters.assign_and_flag(kept.filter(F.col("ordinal").isin(wanted)), cfg.threshold_m, radius_m=cfg.earth_radius_m,
+                                     task_links=cfg.task_links, max_rounds=cfg.max_rounds)
+    return ordered(first).limit(n).select(*FEED_COLUMNS)
 
 
 def combine_mode_feeds(feeds: list[DataFrame]) -> DataFrame:

@@ -29,7 +29,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             )
         current = tempfile.mkdtemp(prefix="haltline-ckpt-")
         sc.setCheckpointDir(current)
-        spark.conf.set("spark.checkpoint.dir", current)
     return current.rstrip("/")
 
 
