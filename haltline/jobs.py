@@ -402,8 +402,8 @@ def approx_usage_quantiles(spark: SparkSession, base: str, cfg: FeedConfig = DEF
 
 
 def approx_nearby_pair_count(spark: SparkSession, base: str, cfg: FeedConfig = DEFAULT) -> DataFrame:
-    """Under-threshold candidate pairs per integration, to size the clustering."""
-    return reports.nearby_pair_count(load_inputs(spark, base), cfg)
+    """Estimated under-threshold candidate pairs per integration, to size the clustering."""
+    return reports.nearby_pair_estimate(load_inputs(spark, base), cfg).select("integration", "pairs_estimate")
 
 
 # Streams --------------------------------------------------------------------

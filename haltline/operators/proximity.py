@@ -49,6 +49,54 @@ def crowding(site_df: DataFrame, group: list[str], threshold_m: float, radius_m:
     return cubes.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0] or 0.0
 
 
+def _in_cubes(site_df: DataFrame, threshold_m: float, radius_m: float) -> DataFrame:
+    """Each site's place on the grid (gx, gy, gz) and its cube (cx, cy, cz)."""
+    _, gx, gy, gz = _cells(threshold_m, radius_m)
+    return site_df.withColumns({"gx": gx, "gy": gy, "gz": gz}).withColumns(
+        {"cx": F.floor("gx"), "cy": F.floor("gy"), "cz": F.floor("gz")})
+
+
+def _reached(cubed: DataFrame) -> DataFrame:
+    """Each site once for each of the 8 cubes that hold all sites within its threshold, in cx, cy and cz."""
+    for g, c in (("gx", "cx"), ("gy", "cy"), ("gz", "cz")):
+        side = F.when(F.col(g) - F.col(c) < 0.5, F.lit(-1)).otherwise(F.lit(1))
+        cubed = cubed.withColumn("_step", F.explode(F.array(F.lit(0), side))).withColumn(c, F.col(c) + F.col("_step"))
+    return cubed.drop("_step", "gx", "gy", "gz")
+
+
+def estimated_row_pairs(site_df: DataFrame, group: list[str], threshold_m: float, sample: int = 2000,
+                        radius_m: float = EARTH_RADIUS_M) -> DataFrame:
+    """group..., pairs and standard_error: how many row pairs are under the threshold, estimated from some sites.
+
+    ``site_df`` comes from ``sites``.  Pairs at one site are counted.  For the rest about ``sample`` sites of each group
+    look for their neighbours.  A site is taken with a chance in proportion to the rows in its reach, so crowded places are not
+    missed and each taken site adds at most twice the group's rows in reach over ``sample``.  Groups of few sites are counted whole.
+    """
+    cubed = _in_cubes(site_df, threshold_m, radius_m)
+    cube = [*group, "cx", "cy", "cz"]
+    held = cubed.groupBy(*cube).agg(F.sum("members").alias("held"))
+    reach = _reached(cubed).join(held, cube).groupBy(*group, "latitude", "longitude", "members").agg(
+        (F.col("members") * F.sum("held")).cast("double").alias("weight")).checkpoint(eager=True)
+    totals = reach.groupBy(*group).agg(F.sum("weight").alias("total"),
+                                       F.sum(F.col("members") * (F.col("members") - 1) / 2).alias("same_site"))
+    chance = F.least(F.lit(1.0), F.lit(float(sample)) * F.col("weight") / F.col("total"))
+    draw = F.pmod(F.xxhash64(*group, "latitude", "longitude"), F.lit(1 << 30)) / float(1 << 30)
+    taken = reach.join(F.broadcast(totals), group).withColumn("chance", chance).filter(draw < F.col("chance"))
+    probes = _reached(_in_cubes(taken, threshold_m, radius_m)).select(
+        *cube, "chance", "members", F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"))
+    home = cubed.select(*cube, F.col("members").alias("others"), "latitude", "longitude")
+    other = (F.col("a_lat") != F.col("latitude")) | (F.col("a_lon") != F.col("longitude"))
+    near = haversine_m(F.col("a_lat"), F.col("a_lon"), F.col("latitude"), F.col("longitude"), radius_m) < F.lit(float(threshold_m))
+    found = probes.join(home, cube).filter(other & near).groupBy(*group, "a_lat", "a_lon", "chance", "members").agg(
+        (F.col("members") * F.sum("others") / 2).alias("pairs"))
+    share = F.col("pairs") / F.col("chance")
+    sums = found.groupBy(*group).agg(F.sum(share).alias("across"),
+                                     F.sqrt(F.sum((1 - F.col("chance")) * share * share)).alias("error"))
+    return totals.join(sums, group, "left").select(
+        *group, (F.col("same_site") + F.coalesce("across", F.lit(0.0))).alias("pairs"),
+        F.coalesce("error", F.lit(0.0)).alias("standard_error"))
+
+
 def site_pairs(site_df: DataFrame, group: list[str], threshold_m: float,
                radius_m: float = EARTH_RADIUS_M, carry: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Unordered pairs of distinct sites of one group strictly closer than ``threshold_m``.
@@ -56,30 +104,10 @@ def site_pairs(site_df: DataFrame, group: list[str], threshold_m: float,
     Output: group..., a_lat, a_lon, b_lat, b_lon, distance_m, with (a_lat, a_lon) < (b_lat, b_lon), and
     each column in ``carry`` as ``a_`` and ``b_`` followed by its name.
     """
-    side, gx, gy, gz = _cells(threshold_m, radius_m)
-    base = site_df.select(*group, "latitude", "longitude", *carry).withColumns(
-        {"gx": gx, "gy": gy, "gz": gz}
-    ).withColumns(
-        {"cx": F.floor("gx"), "cy": F.floor("gy"), "cz": F.floor("gz")}
-    )
-
-    def step(g: str, c: str) -> Column:
-        return F.when(F.col(g) - F.col(c) < 0.5, F.lit(-1)).otherwise(F.lit(1)).cast("long")
-
-    probe = (
-        base.withColumns({"sx": step("gx", "cx"), "sy": step("gy", "cy"), "sz": step("gz", "cz")})
-        .withColumn("ox", F.explode(F.array(F.lit(0).cast("long"), F.col("sx"))))
-        .withColumn("oy", F.explode(F.array(F.lit(0).cast("long"), F.col("sy"))))
-        .withColumn("oz", F.explode(F.array(F.lit(0).cast("long"), F.col("sz"))))
-        .select(
-            *group,
-            F.col("latitude").alias("a_lat"),
-            F.col("longitude").alias("a_lon"),
-            *[F.col(c).alias(f"a_{c}") for c in carry],
-            (F.col("cx") + F.col("ox")).alias("cx"),
-            (F.col("cy") + F.col("oy")).alias("cy"),
-            (F.col("cz") + F.col("oz")).alias("cz"),
-        )
+    base = _in_cubes(site_df.select(*group, "latitude", "longitude", *carry), threshold_m, radius_m)
+    probe = _reached(base).select(
+        *group, F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"),
+        *[F.col(c).alias(f"a_{c}") for c in carry], "cx", "cy", "cz",
     )
     home = base.select(
         *group, F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"),

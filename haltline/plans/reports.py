@@ -18,7 +18,7 @@ from haltline.operators.components import connected_components
 from haltline.operators.joins import small_side
 from haltline.operators.linkage import linkage_levels
 from haltline.operators.nearest import nearest_other
-from haltline.operators.proximity import nearby_row_pairs, site_pairs, sites
+from haltline.operators.proximity import estimated_row_pairs, nearby_row_pairs, site_pairs, sites
 from haltline.plans.feed import clustered_feed, stages
 from haltline.schemas import CANDIDATE_COLUMNS, FEED_COLUMNS
 from haltline.session import checkpoint_root
@@ -326,31 +326,15 @@ def approx_usage_quantiles(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> Da
     )
 
 
-def nearby_pair_count(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> DataFrame:
-    """Under-threshold row pairs per integration, counted from site pairs.
-
-    Row pairs are never materialised: a site pair contributes the product of
-    its member counts and a site with m rows contributes m(m-1)/2, so the
-    cost is that of the site-level radius join.
-    """
+def nearby_pair_estimate(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> DataFrame:
+    """Roughly how many under-threshold row pairs each integration has, and the estimate's standard error."""
     checkpoint_root(inputs.positions.sparkSession)
     kept = stages(inputs, cfg).kept.select("integration", "latitude", "longitude").checkpoint(eager=True)
-    site_df = sites(_finite(kept), ["integration"]).checkpoint(eager=True)
-    pairs = site_pairs(site_df, ["integration"], cfg.threshold_m, cfg.earth_radius_m)
-    ma = site_df.select("integration", F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"),
-                        F.col("members").alias("ma"))
-    mb = site_df.select("integration", F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"),
-                        F.col("members").alias("mb"))
-    across = pairs.join(ma, ["integration", "a_lat", "a_lon"]).join(mb, ["integration", "b_lat", "b_lon"]) \
-        .groupBy("integration").agg(F.sum(F.col("ma") * F.col("mb")).alias("_x"))
-    within = site_df.groupBy("integration").agg(
-        F.sum(F.col("members") * (F.col("members") - 1) / 2).cast("long").alias("_w")
-    )
-    groups = kept.select("integration").distinct()
-    return groups.join(across, "integration", "left").join(within, "integration", "left").select(
-        "integration",
-        (F.coalesce("_x", F.lit(0)) + F.coalesce("_w", F.lit(0))).cast("long").alias("pairs_estimate"),
-    )
+    found = estimated_row_pairs(sites(kept, ["integration"]).checkpoint(eager=True), ["integration"], cfg.threshold_m,
+                                radius_m=cfg.earth_radius_m)
+    return kept.select("integration").distinct().join(found, "integration", "left").select(
+        "integration", F.round(F.coalesce("pairs", F.lit(0.0))).cast("long").alias("pairs_estimate"),
+        F.coalesce("standard_error", F.lit(0.0)).alias("standard_error"))
 
 
 def feed_diff(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from haltline.schemas import FEED, PUBLISHED
 from haltline.sinks import export_report, publish_table, read_report
+from haltline.sinks.report import NotAReportError
 from haltline.sinks.table import MissingColumnsError
 
 # Made-up stop names covering quoting, separators, padding and line breaks.
@@ -30,6 +31,20 @@ def test_report_round_trip_keeps_every_value(spark):
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == sorted(map(tuple, df.collect()), key=lambda r: r[0])
     export_report(df.filter("stop_id < 2"), path)
     assert sorted(r.stop_id for r in read_report(spark, path).collect()) == [0, 1]
+    # Any reader finds the latest report alone.
+    assert spark.read.option("header", True).csv(path).count() == 2
+
+
+def test_stopped_or_foreign_folders_are_left_alone(spark):
+    folder = tempfile.mkdtemp(prefix="haltline-report-")
+    path = folder + "/report"
+    export_report(feed_rows(spark, ["a"]), path)
+    with pytest.raises(Exception, match="made up"):
+        export_report(feed_rows(spark, ["b"]).withColumn("stop_name", F.raise_error(F.lit("made up")).cast("string")), path)
+    assert [r.stop_name for r in read_report(spark, path).collect()] == ["a"]
+    with pytest.raises(NotAReportError):
+        export_report(feed_rows(spark, ["b"]), folder)
+    assert [r.stop_name for r in read_report(spark, path).collect()] == ["a"]
 
 
 def test_report_files_have_one_header_line(spark):
