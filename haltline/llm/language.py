@@ -32,8 +32,10 @@ class LanguageModel:
 
 
 def letters_only(text_col: str) -> Column:
-    """Lower-case words of letters with one space between them; null counts as empty."""
-    return F.trim(F.regexp_replace(F.lower(text_or_empty(text_col)), r"[^\p{L}\p{M}]+", " "))
+    """Lower-case words of letters with one space between them; empty if null or if there are only marks."""
+    text = text_or_empty(text_col)
+    words = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))
+    return F.when(text.rlike(r"\p{L}"), words).otherwise("")
 
 
 def _grams(found: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:

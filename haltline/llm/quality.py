@@ -178,28 +178,33 @@ def score_quality(docs: DataFrame, classifier: TextClassifier, host: Column, pat
     """One row per row of ``docs``: id, host, path, log_odds, host_rate, path_rate, quality and keep.
 
     ``quality`` (0 to 1) is the probability of being acceptable; from 0.5 on a document is kept.
-    A null host or path is a site of its own.  Repeated rows count and are judged each.
+    The rates that a text is weighed with come from the other texts of its host and path, as its own evidence counts
+    already.  A null host or path is a site of its own.  Repeated rows count and are judged each.
     """
     site = ["host", "path"]
     keyed = docs.select(*document_key(id_col, text_col), F.col(id_col).alias("id"),
                         *(F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in zip(site, (host, path))),
                         F.col(text_col).alias("text"))
     rows = saved(evidence(keyed, classifier, [*KEY, "id", *site], "text"), "quality_evidence")
-    paths = saved(rows.groupBy(*site).agg(F.count("*").alias("n"), F.sum(
-        _probability(F.col("log_odds") + _log_odds(F.lit(classifier.good_share)))).alias("good")), "site_rates")
+    own = _probability(F.col("log_odds") + _log_odds(F.lit(classifier.good_share)))
+    paths = saved(rows.groupBy(*site).agg(F.count("*").alias("n"), F.sum(own).alias("good")), "site_rates")
     total = paths.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     overall = min(max((total["good"] or 0.0) / (total["n"] or 1), 1e-6), 1 - 1e-6)
 
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    weight = _pooled(hosts, F.lit(overall))
-    host_rate = (F.col("good") + weight * overall) / (F.col("n") + weight)
-    nested = saved(paths.join(hosts.select("host", host_rate.alias("host_rate")), "host"), "host_rates")
-    weight = _pooled(nested, F.col("host_rate"))
-    path_rate = (F.col("good") + weight * F.col("host_rate")) / (F.col("n") + weight)
-    rates = saved(nested.select(*site, "host_rate", path_rate.alias("path_rate")), "path_rates")
+    host_weight = _pooled(hosts, F.lit(overall))
+    host_rate = (F.col("good") + host_weight * overall) / (F.col("n") + host_weight)
+    rates = saved(paths.join(hosts.select("host", host_rate.alias("host_rate"), F.col("n").alias("host_n"),
+                                          F.col("good").alias("host_good")), "host"), "site_rates")
+    path_weight = _pooled(rates, F.col("host_rate"))
+
+    def without_own(good: str, n: str, weight: float, toward: Column) -> Column:
+        return (F.greatest(F.col(good) - own, F.lit(0.0)) + weight * toward) / (F.col(n) - 1 + weight)
 
     quality = _probability(F.col("log_odds") + _log_odds(F.col("path_rate")))
-    return rows.join(small(rates), site).withColumn("quality", quality).select(
+    return rows.join(small(rates.drop("host_rate")), site).withColumn(
+        "host_rate", without_own("host_good", "host_n", host_weight, F.lit(overall))).withColumn(
+        "path_rate", without_own("good", "n", path_weight, F.col("host_rate"))).withColumn("quality", quality).select(
         F.col("id").alias(id_col), *site, "log_odds", "host_rate", "path_rate", "quality",
         (F.col("quality") >= 0.5).alias("keep"), *KEY)
 

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from haltline.llm.tables import KEY, document_key, saved
 from haltline.llm.words import Sequences, hash_spans, mix, slices, starts_in_rows, text_bytes, words
@@ -161,8 +162,9 @@ def _cut(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
                     ["doc", "n_words", "n_removed", "text"])
 
     joined = rows.join(found, KEY, "left").select("doc", "text", "spans")
-    kind = joined.schema["doc"].dataType.simpleString()
-    return joined.mapInArrow(cut, f"doc {kind}, n_words long, n_removed long, text string")
+    return joined.mapInArrow(cut, T.StructType([
+        joined.schema["doc"], T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
+        T.StructField("text", T.StringType())]))
 
 
 def repeats_removed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

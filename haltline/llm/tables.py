@@ -51,10 +51,11 @@ def drop_documents(docs: DataFrame, found: DataFrame, id_col: str, text_col: str
     found = saved(found.select(*KEY, "kept"), "dropped_documents")
     # The row as one column, as its columns may have any names.
     keyed = docs.select(*document_key(id_col, text_col), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
-    left = keyed.join(small(found.filter(~F.col("kept"))), KEY, "left_anti")
-    if not found.filter("kept").isEmpty():
-        left = left.dropDuplicates(KEY)
-    return left.select("doc.*")
+    repeated = found.filter("kept")
+    if repeated.isEmpty():
+        return keyed.join(small(found), KEY, "left_anti").select("doc.*")
+    once = keyed.join(small(repeated), KEY, "left_semi").dropDuplicates(KEY)
+    return keyed.join(small(found), KEY, "left_anti").unionByName(once).select("doc.*")
 
 
 def sample_by(df: DataFrame, group_col: str, id_col: str, rows: int) -> DataFrame:

@@ -67,24 +67,35 @@ def _filed_under(tokens: Column) -> Column:
 
 
 def _telling_tokens(rows: DataFrame, least: int) -> DataFrame:
-    """The tokens that rules can need, with the numbers of their URLs and of the blocked ones.
+    """The tokens that rules can need, with the numbers of their URLs and of the blocked ones, and a digest of these URLs.
 
     Tokens of fewer than ``least`` blocked URLs are in no rule.  A host ending whose URLs are all those of the
     next shorter one is left out, as the shorter one makes the same rules and they match at least as much.
     """
-    counts = saved(rows.select("blocked", F.explode("tokens").alias("token")).groupBy("token").agg(
-        F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls")).filter(F.col("blocked_urls") >= least),
-        "url_token_counts")
+    counts = saved(rows.select("row", "blocked", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count("*").alias("urls"), F.count_if("blocked").alias("blocked_urls"),
+        F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("row_sum"), F.bit_xor(F.xxhash64(F.lit("second"), "row")).alias("row_xor"))
+        .filter(F.col("blocked_urls") >= least), "url_token_counts")
     shorter = F.regexp_extract("token", r"(?s)^\.[^.]*(\..+)$", 1)
     return saved(counts.withColumn("shorter", shorter).join(
         counts.select(F.col("token").alias("shorter"), "urls"), ["shorter", "urls"], "left_anti").drop("shorter"), "telling_tokens")
 
 
+def _one_for_each_url_set(tokens: DataFrame) -> DataFrame:
+    """One of all tokens that the same URLs have: the shortest host ending, or without one the longest word.
+
+    Together they say no more than one of them, but FP-growth would try each of their many combinations.
+    """
+    is_host = F.col("token").startswith(".")
+    best = F.struct(is_host, F.when(is_host, -F.length("token")).otherwise(F.length("token")), "token")
+    return tokens.groupBy("urls", "row_sum", "row_xor").agg(F.max_by("token", best).alias("token"))
+
+
 def mine_rules(labelled: DataFrame, blocked: Column, url_col: str = "url", least: int = LEAST_URLS,
                confidence: float = CONFIDENCE) -> DataFrame:
     """Token sets whose URLs are mostly blocked, ``least`` of them or more: tokens, confidence and support.
 
-    Rows whose ``blocked`` or URL is null don't count.  A rule that has another one's tokens
+    Rows whose ``blocked`` or URL is null don't count.  Partly blocked tokens that the same URLs have count as one.  A rule that has another one's tokens
     and no higher confidence is left out, as it matches nothing more.
     """
     rows = saved(labelled.filter(blocked.isNotNull() & F.col(url_col).isNotNull()).select(
@@ -96,7 +107,7 @@ def mine_rules(labelled: DataFrame, blocked: Column, url_col: str = "url", least
     certain = F.col("blocked_urls") == F.col("urls")
     alone = tokens.filter(certain).select(
         F.array("token").alias("tokens"), F.lit(1.0).alias("confidence"), (F.col("urls") / n).alias("support"))
-    mined = small(tokens.filter(~certain).select("token", F.col("token").alias("item")))
+    mined = small(_one_for_each_url_set(tokens.filter(~certain)).select("token", F.col("token").alias("item")))
     baskets = saved(rows.select("row", "blocked", F.explode_outer("tokens").alias("token")).join(mined, "token", "left")
                     .groupBy("row", "blocked").agg(F.collect_list("item").alias("items")).select(F.concat(
                         "items", F.when(F.col("blocked"), F.array(F.lit(_BLOCKED))).otherwise(F.array().cast("array<string>")))

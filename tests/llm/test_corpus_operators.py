@@ -1,5 +1,6 @@
 """Corpus operators against brute force, on small rows made up for the tests."""
 
+import itertools
 import os
 import random
 import re
@@ -242,6 +243,48 @@ def test_small_sites_get_url_rules_in_a_large_crawl(spark):
     assert {r.page_id: r.verdict for r in got.collect()} == dict(enumerate(pages.values()))
 
 
+def brute_rules(urls, least, confidence):
+    """All token sets that suffice, without those that add nothing to a smaller one."""
+    found, tokens = {}, sorted({t for words, _ in urls for t in words})
+    for n in range(1, len(tokens) + 1):
+        for some in itertools.combinations(tokens, n):
+            met = [bad for words, bad in urls if set(some) <= words]
+            share = sum(met) / max(1, len(met))
+            if sum(met) >= least and share >= confidence and not any(
+                    set(w) < set(some) and c >= share for w, c in found.items()):
+                found[some] = share
+    return {k: round(v, 6) for k, v in found.items()}
+
+
+def test_url_rules_equal_all_sets_tried(spark):
+    rng = random.Random(6)
+    urls = [({w for w in ("aa", "bb", "cc", "dd", "ee") if rng.random() < 0.6}, rng.random() < 0.5) for _ in range(300)]
+    urls = [(words, bad or {"aa", "dd"} <= words) for words, bad in urls]
+    rows = [("s:///" + "/".join(sorted(words)), bad) for words, bad in urls]
+    mined = url_rules.mine_rules(spark.createDataFrame(rows, "url string, bad boolean"), F.col("bad"), least=15)
+    assert {tuple(r.tokens): round(r.confidence, 6) for r in mined.collect()} == brute_rules(urls, 15, url_rules.CONFIDENCE)
+
+
+def test_words_that_all_urls_of_a_site_share_change_no_rule(spark):
+    # Made-up site, blocked in one folder; its URLs may all carry the same 30 query words.
+    shared = "&".join(f"track{a}{b}=x" for a in "abcdef" for b in "ghijk")
+    found = []
+    for query in ("", "?" + shared):
+        urls = [(f"http://www.example.com/{'offer' if i < 40 else 'news'}/{i}{query}", i < 30) for i in range(60)]
+        mined = url_rules.mine_rules(spark.createDataFrame(urls, "url string, bad boolean"), F.col("bad"))
+        found.append({tuple(r.tokens): r.confidence for r in mined.collect()})
+    assert found[0] == found[1] == {("offer",): 0.75}
+
+
+def test_column_names_and_repeated_rows(spark):
+    # A name that needs quotes, and one repeated row.
+    rows = [(1, made_up(1, 80), "a"), (2, made_up(1, 80) + " end", "a"), (3, made_up(2, 80), "a"), (3, made_up(2, 80), "a")]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "content-type"])
+    cut = repeats.without_repeats(docs)
+    assert cut.columns == docs.columns and {r.doc_id: r.text for r in cut.collect()}[2] == "end"
+    assert sorted(r.doc_id for r in exact_dedup.without_duplicates(docs).collect()) == [1, 2, 3]
+
+
 def test_languages(spark):
     # Two languages made up from different letters.
     def text(seed, letters):
@@ -253,8 +296,8 @@ def test_languages(spark):
     model = language.learn_languages(df.filter("doc_id < 50"))
     got = language.identify_languages(df.filter("doc_id >= 50"), model).collect()
     assert all(r.lang_pred == ("aa" if r.doc_id % 2 else "bb") and 0 <= r.score <= 1 for r in got)
-    odd = language.identify_languages(frame(spark, [None, "", "12 !?", "zzz"]), model).collect()
-    assert {r.doc_id: r.lang_pred for r in odd if r.doc_id < 3} == dict.fromkeys(range(3), "und")
+    odd = language.identify_languages(frame(spark, [None, "", "12 !?", "\u0301", "zzz"]), model).collect()
+    assert {r.doc_id: r.lang_pred for r in odd if r.doc_id < 4} == dict.fromkeys(range(4), "und")
     nothing = language.learn_languages(df.limit(0))
     assert {r.lang_pred for r in language.identify_languages(df, nothing).collect()} == {"und"}
 
