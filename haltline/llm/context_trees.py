@@ -217,14 +217,16 @@ def _byte_values(grams: DataFrame, depth: int) -> DataFrame:
     ``grams`` has the training count of each as ``seen``.  A context that training never had leaves the
     decision to the longest one that it had.
     """
-    step = F.explode(F.sequence(F.lit(0), F.lit(7)))
-    decisions = grams.select("gram", "seen", F.shiftright("gram", 8).alias("context"),
-                             F.col("gram").bitwiseAND(255).alias("byte"), step.alias("i")).select(
-        "gram", "seen", "context", F.expr("(1 << i) | (byte >> (8 - i))").cast("int").alias("node"),
-        F.expr("(byte >> (7 - i)) & 1").alias("bit"))
     node = ["context", "node"]
-    level = decisions.groupBy(*node).agg(F.sum(F.col("seen") * F.col("bit")).alias("ones"), F.sum("seen").alias("total"),
-                                         F.lit(None).cast("double").alias("below"))
+    prefix = lambda i: f"cast((1 << {i}) | (byte >> (8 - {i})) as int)"  # the bits before bit i, behind a 1
+    bit = lambda i: f"((byte >> (7 - {i})) & 1)"
+    grams = grams.select("gram", "seen", F.shiftright("gram", 8).alias("context"), F.col("gram").bitwiseAND(255).alias("byte"))
+    # Dealt by context, so that the eight decisions of each gram needn't be.
+    level = grams.repartition("context").select(
+        "context", "byte", "seen", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("i")).groupBy(
+        "context", F.expr(prefix("i")).alias("node")).agg(
+        F.sum(F.col("seen") * F.expr(bit("i"))).alias("ones"), F.sum("seen").alias("total"),
+        F.lit(None).cast("double").alias("below"))
     levels = []
     for d in range(depth, -1, -1):
         if d < depth:
@@ -250,8 +252,10 @@ def _byte_values(grams: DataFrame, depth: int) -> DataFrame:
             *node, F.when(seen, F.col("fixed") + F.col("open") * estimate).otherwise(F.col("above")).alias("one"),
             (F.col("fixed") + F.col("open") * F.col("stop") * estimate).alias("fixed"),
             (F.col("open") * (1 - F.col("stop"))).alias("open"))
-    chance = F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one"))
-    return decisions.join(above, node).groupBy("gram").agg(F.sum(F.log10(chance)).alias("value"))
+    # At most 255 decisions follow a context.
+    chances = above.groupBy("context").agg(F.map_from_entries(F.collect_list(F.struct("node", "one"))).alias("ones"))
+    steps = (F.expr(f"log10(if({bit(i)} = 1, ones[{prefix(i)}], 1 - ones[{prefix(i)}]))") for i in range(8))
+    return grams.join(chances, "context").select("gram", sum(steps, F.lit(0.0)).alias("value"))
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
