@@ -147,6 +147,12 @@ def byte_bpe_units(tokenizer_json: bytes) -> UnitTable:
     return UnitTable(lambda text: coder.encode_to_numpy(text, allowed_special="all"), widths)
 
 
+def piece_widths(coder) -> np.ndarray:
+    """Bytes of text that each id of a SentencePiece model stands for."""
+    return np.array([1 if coder.is_byte(i) else len(coder.id_to_piece(i).replace("\u2581", " ").encode())
+                     for i in range(coder.get_piece_size())])
+
+
 def sentencepiece_units(model: bytes) -> UnitTable:
     """Units of a SentencePiece model that keeps white space.
 
@@ -157,6 +163,4 @@ def sentencepiece_units(model: bytes) -> UnitTable:
 
     coder = sentencepiece.SentencePieceProcessor(model_proto=model)
     lone_space = [coder.piece_to_id("\u2581")]
-    widths = np.array([1 if coder.is_byte(i) else len(coder.id_to_piece(i).replace("\u2581", " ").encode())
-                       for i in range(coder.get_piece_size())])
-    return UnitTable(lambda text: np.array(coder.encode(text[1:]) or lone_space, dtype=np.uint32), widths)
+    return UnitTable(lambda text: np.array(coder.encode(text[1:]) or lone_space, dtype=np.uint32), piece_widths(coder))

@@ -137,6 +137,45 @@ def test_sentencepiece_ids_and_counts(spark):
     assert encoding.encode(docs.limit(0), model).isEmpty()
 
 
+def unigram_model(scores):
+    """A model with the given pieces and scores, written by hand for the tests."""
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto
+
+    spec = ModelProto()
+    spec.trainer_spec.model_type, spec.trainer_spec.byte_fallback = 1, True
+    spec.normalizer_spec.name, spec.normalizer_spec.remove_extra_whitespaces = "identity", False
+    pieces = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), *((f"<0x{b:02X}>", 0, 6) for b in range(256)),
+              *((piece, score, 1) for piece, score in scores.items())]
+    for piece, score, kind in pieces:
+        spec.pieces.add(piece=piece, score=score, type=kind)
+    return spec.SerializeToString()
+
+
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+def test_sentencepiece_chunks_cut_within_words(spark, kind):
+    import sentencepiece
+
+    rng = random.Random(8)
+    if kind == "bpe":
+        model = tokenizer_file("piece_bpe_32k.model")
+    else:
+        pieces = {rng.choice(["", "\u2581", "\u2581\u2581"]) + "".join(rng.choices("ab", k=n)) for n in (1, 2, 3, 4) for _ in range(12)}
+        model = unigram_model({p: -rng.uniform(2, 4) - len(p) for p in sorted(pieces | {"a", "b", "\u2581"})})
+    coder = sentencepiece.SentencePieceProcessor(model_proto=model)
+    texts = [*ODD, "ab" * 300, "a" * 501, " " * 400, *("".join(rng.choices(letters, k=rng.randrange(300, 900))) for letters in (
+        "ab", "ab ", "東京の a", "abé\u2581\n") for _ in range(8))]
+    encoded = encoding.encode(frame(spark, texts), model, chunk_bytes=50).collect()
+    assert len(encoded) == len(texts) + 1
+    for r in encoded:
+        text = texts[r.doc_id] or ""
+        want = coder.encode(text)
+        if kind == "bpe":
+            assert r.ids == want
+        else:  # the same pieces in another order are as good
+            assert coder.decode(r.ids) == coder.decode(want)
+            assert sum(map(coder.get_score, r.ids)) == pytest.approx(sum(map(coder.get_score, want)), abs=1e-3)
+
+
 def test_packing(spark):
     from tokenizers import Tokenizer
 
