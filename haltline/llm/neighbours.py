@@ -36,6 +36,8 @@ CALIBRATION_QUERIES = 300
 RECALL = 0.97
 # Queries that one task compares with a leaf at once, about; a leaf that more of them visit is searched in blocks.
 BLOCK_QUERIES = 10_000
+# Vectors of a leaf that one task holds at once, about; a leaf where more lie close together is searched in parts.
+BLOCK_VECTORS = 50_000
 
 
 @dataclass
@@ -184,21 +186,25 @@ def _with_leaf(vectors: DataFrame, tree: Tree) -> DataFrame:
     return vectors.mapInArrow(assign, f"{fields}, leaf long")
 
 
-def _in_blocks(walks: DataFrame, indexed: DataFrame, block_queries: int) -> tuple[DataFrame, DataFrame]:
-    """The queries of every leaf, dealt into blocks, and the leaf's vectors once for each block.
+def _in_blocks(walks: DataFrame, indexed: DataFrame, block_queries: int,
+               block_vectors: int = BLOCK_VECTORS) -> tuple[DataFrame, DataFrame]:
+    """The queries and the vectors of every leaf, both dealt into blocks, so that each meets each block of the others once.
 
-    ``walks`` has a query's ``leaves``.  Both results have the columns leaf and block.
+    ``walks`` has a query's ``leaves``.  Both results have the columns leaf, block (of queries) and part (of vectors).
     """
     steps = walks.select("query", "vector", F.explode("leaves").alias("leaf"))
-    blocks = small(saved(steps.groupBy("leaf").agg(F.ceil(F.count("*") / block_queries).alias("blocks")), "leaf_blocks"))
-    dealt = steps.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("query"), "blocks")).drop("blocks")
-    held = indexed.join(blocks, "leaf").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    return dealt, held.drop("blocks")
+    counts = steps.groupBy("leaf").agg(F.ceil(F.count("*") / block_queries).alias("blocks")).join(
+        indexed.groupBy("leaf").agg(F.ceil(F.count("*") / block_vectors).alias("parts")), "leaf")
+    counts = small(saved(counts, "leaf_blocks"))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    dealt = steps.join(counts, "leaf").withColumn("block", F.pmod(F.xxhash64("query"), "blocks")).withColumn("part", every("parts"))
+    held = indexed.join(counts, "leaf").withColumn("part", F.pmod(F.xxhash64("node"), "parts")).withColumn("block", every("blocks"))
+    return dealt.drop("blocks", "parts"), held.drop("blocks", "parts")
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
                        vector_col: str = "embedding", recall: float = RECALL,
-                       block_queries: int = BLOCK_QUERIES) -> DataFrame:
+                       block_queries: int = BLOCK_QUERIES, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
     """query_id, rank (from 1), the neighbour's id and score of the ``k`` nearest vectors found for every query.
 
     ``is_query`` marks the rows to search for; the others of all rows are their candidates.  The score
@@ -247,8 +253,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
     walks = saved(indexed.filter("is_query").select("node", "vector").repartition(spark.sparkContext.defaultParallelism)
                   .mapInArrow(walk, "query long, vector array<double>, leaves array<long>"), "leaf_walks")
     steps, held = _in_blocks(walks, indexed.select(
-        "leaf", "node", "vector", F.col("ids").cast("array<long>").alias("ids")), block_queries)
-    found = steps.groupBy("leaf", "block").cogroup(held.groupBy("leaf", "block")).applyInArrow(
+        "leaf", "node", "vector", F.col("ids").cast("array<long>").alias("ids")), block_queries, block_vectors)
+    found = steps.groupBy("leaf", "block", "part").cogroup(held.groupBy("leaf", "block", "part")).applyInArrow(
         search, "query long, ids array<long>, score double")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     found = saved(found.select("query", "score", F.explode("ids").alias("id")).withColumn("_nth", F.row_number().over(order))

@@ -247,6 +247,19 @@ def test_queries_of_a_leaf_are_searched_in_blocks(spark):
         [(1, b, node) for b in range(10) for node in (7, 8)] + [(2, 0, 9)])
 
 
+def test_vectors_of_a_leaf_are_searched_in_parts(spark):
+    x = np.random.default_rng(2).normal(size=(600, 8))
+    df = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, embedding array<double>")
+    whole, parts = (neighbours.nearest_neighbours(df, F.lit(True), 5, block_vectors=n).drop("score").collect() for n in (50_000, 4))
+    assert len(whole) == 3000 and set(whole) == set(parts)
+    walks = spark.range(300).select(F.col("id").alias("query"), F.array(F.lit(0.5)).alias("vector"), F.array(F.lit(1)).alias("leaves"))
+    leaf = spark.range(1000).select(F.lit(1).alias("leaf"), F.col("id").alias("node"))
+    steps, held = neighbours._in_blocks(walks, leaf, 100, 100)
+    met = steps.select("leaf", "block", "part", "query").join(held, ["leaf", "block", "part"]).select("query", "node")
+    assert met.count() == met.distinct().count() == 300_000
+    assert held.groupBy("block", "part").count().agg(F.max("count")).first()[0] < 150
+
+
 def test_url_verdicts(spark):
     given = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
     spam = [f"http://pills{i % 3}.example.com/buy/{i}?ref=x" for i in range(40)]
