@@ -46,10 +46,23 @@ def _has_layout(spark: SparkSession, table: str, schema: T.StructType) -> bool:
             and [(c.name, c.dataType) for c in columns] == [(f.name, f.dataType.simpleString()) for f in schema.fields])
 
 
+def _finish_replacement(spark: SparkSession, table: str, replaced: str) -> None:
+    """After a run that stopped while it replaced a table of another layout: put that table back, or set it aside for good."""
+    if spark.catalog.tableExists(replaced):
+        target = f"{table}__before_{uuid.uuid4().hex[:12]}" if spark.catalog.tableExists(table) else table
+        spark.sql(f"ALTER TABLE {_quote(replaced)} RENAME TO {_quote(target)}")
+
+
 def publish_table(df: DataFrame, table: str = "stop_feed_published",
                   schema: T.StructType = PUBLISHED, location: str | None = None) -> str:
-    """Write ``df`` as the whole content of ``table`` and return the table name."""
+    """Write ``df`` as the whole content of ``table`` and return the table name.
+
+    A catalogue can't swap two tables at once.  A run that stops just when it replaces a table of another
+    layout leaves that one under the name ``<table>__replaced``, and the next run first puts it back.
+    """
     spark = df.sparkSession
+    replaced = f"{table}__replaced"
+    _finish_replacement(spark, table, replaced)
     rows = _conform(df, schema)
     root = (location or snapshot_root(spark, table)).rstrip("/")
     path = f"{root}/snapshot={uuid.uuid4().hex}"
@@ -63,12 +76,10 @@ def publish_table(df: DataFrame, table: str = "stop_feed_published",
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     else:
         # A table of another layout is set aside under a new name, as its files may be its own.
-        aside = _quote(f"{table}__before_{uuid.uuid4().hex[:12]}")
-        spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
+        spark.sql(f"ALTER TABLE {name} RENAME TO {_quote(replaced)}")
         try:
             spark.sql(create)
-        except Exception:
-            spark.sql(f"ALTER TABLE {aside} RENAME TO {name}")
-            raise
+        finally:
+            _finish_replacement(spark, table, replaced)
     spark.catalog.refreshTable(table)
     return table

@@ -80,3 +80,17 @@ def test_publish_replaces_a_table_of_another_layout(spark):
     publish_table(feed_rows(spark, ["a"]).withColumn("mode", F.lit("train")), name, PUBLISHED)
     assert spark.table(name).columns == PUBLISHED.fieldNames()
     assert [r.stop_name for r in spark.table(name).collect()] == ["a"]
+
+
+def test_publish_puts_back_a_table_that_a_stopped_run_had_renamed(spark):
+    name = f"published_{uuid.uuid4().hex[:8]}"
+    # What a run leaves that stops between renaming the old table and creating the new one.
+    spark.createDataFrame([(1, "kept")], "stop_id int, note string").write.saveAsTable(f"{name}__replaced")
+    rows = feed_rows(spark, ["a"]).withColumn("mode", F.lit("train"))
+    with pytest.raises(Exception, match="made up"):
+        publish_table(rows.withColumn("stop_name", F.raise_error(F.lit("made up")).cast("string")), name, PUBLISHED)
+    assert spark.table(name).first().note == "kept"
+    publish_table(rows, name, PUBLISHED)
+    assert [r.stop_name for r in spark.table(name).collect()] == ["a"]
+    assert not spark.catalog.tableExists(f"{name}__replaced")
+    assert [t.name for t in spark.catalog.listTables() if t.name.startswith(f"{name}__before_")]
