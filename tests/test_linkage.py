@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from brute import greedy_complete_linkage, haversine_matrix
+from haltline.operators import linkage
 from haltline.operators.linkage import complete_linkage_sites, linkage_levels, merge_tree, outermost
 from haltline.operators.proximity import site_pairs, sites
 
@@ -181,6 +182,25 @@ def test_rising_radius_steps_equal_brute_force(spark):
         assert set(map(frozenset, groups.values())) == want
 
 
+def test_crowded_places_write_few_links(spark, monkeypatch):
+    rng = np.random.default_rng(21)
+    spots = rng.uniform(0, 100, (2000, 2)) / 111_195.0
+    df = spark.createDataFrame([("a", float(y), float(x)) for y, x in spots], "g string, latitude double, longitude double")
+    links, close_clusters = [], linkage._close_clusters
+
+    def counted(*args):
+        found = close_clusters(*args)
+        links.append(found.count())
+        return found
+
+    monkeypatch.setattr(linkage, "_close_clusters", counted)
+    labels = complete_linkage_sites(df, ["g"], 120.0).toPandas()
+    assert sum(links) < 8 * len(spots)
+    got = partition_from_labels(labels["cluster"])
+    dist = haversine_matrix(labels["latitude"].to_numpy(), labels["longitude"].to_numpy())
+    assert got == merged_partition(dist, 120.0)
+
+
 def test_feed_clusters_match_brute_force(spark, data_dir):
     from haltline.plans import feed
     from haltline.sources import load_inputs
