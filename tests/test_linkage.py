@@ -1,6 +1,7 @@
 """Complete linkage: the in-task solver, the distributed operator and the feed."""
 
 import math
+import re
 
 import numpy as np
 from hypothesis import given, settings
@@ -8,9 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from brute import greedy_complete_linkage, haversine_matrix
-from haltline.operators import linkage
+from haltline.operators import linkage, proximity
 from haltline.operators.linkage import complete_linkage_sites, linkage_levels, merge_tree, outermost
-from haltline.operators.proximity import site_pairs, sites
+from haltline.operators.proximity import cube_within, nearby_row_pairs, site_pairs, sites, touching
 
 R = 6_371_000.0
 
@@ -134,6 +135,39 @@ def test_pairs_equal_brute_force(spark):
     assert got == want
 
 
+def crowd(spark, n=600, seed=4):
+    """Points within 500 m, most of them around one hub."""
+    rng = np.random.default_rng(seed)
+    lat, lon = np.where(rng.random((2, n)) < 0.7, rng.normal(250, 30, (2, n)), rng.uniform(0, 500, (2, n))) / 111_195.0
+    df = spark.createDataFrame([(i, float(y), float(x)) for i, (y, x) in enumerate(zip(lat, lon))],
+                               "id long, latitude double, longitude double").withColumn("g", F.lit("a"))
+    return df, haversine_matrix(lat, lon)
+
+
+def above_the_join(df) -> str:
+    """The steps of a plan that come after its last join."""
+    return re.split("SortMergeJoin|HashJoin", df._jdf.queryExecution().executedPlan().toString())[0]
+
+
+def test_row_pairs_of_a_crowd_are_never_shuffled(spark, monkeypatch):
+    df, dist = crowd(spark)
+    monkeypatch.setattr(proximity, "BLOCK_ROWS", 50)  # so that the crowd is dealt to several tasks
+    pairs = nearby_row_pairs(df, ["g"], 120.0, ["id"])
+    assert "Exchange" not in above_the_join(pairs)
+    got = sorted(tuple(sorted((r.id_a, r.id_b))) for r in pairs.collect())
+    assert got == sorted(zip(*(side.tolist() for side in np.nonzero(np.triu(dist < 120.0, 1)))))
+
+
+def test_touching_labels_equal_brute_force(spark):
+    df, dist = crowd(spark)
+    for label, threshold in ((F.col("id") % 40, 3.0), (F.floor(F.col("latitude") * 1500), 60.0), (cube_within(40.0), 40.0)):
+        labelled = df.withColumn("label", label)
+        of = [r.label for r in labelled.orderBy("id").collect()]
+        near = {tuple(sorted((of[i], of[j]))) for i, j in zip(*np.nonzero(dist < threshold)) if of[i] != of[j]}
+        found = touching(labelled, ["g"], "label", threshold).collect()
+        assert len(found) == len(near) and {(r.a, r.b) for r in found} == near
+
+
 def test_large_components_use_merge_rounds(spark):
     rng = np.random.default_rng(11)
     xs = rng.uniform(0, 900, 60)
