@@ -12,7 +12,7 @@ from haltline.operators import clusters, routing
 from haltline.operators.joins import small_side
 from haltline.operators.linkage import complete_linkage_sites, farthest, outlines
 from haltline.operators.matching import lasting_numbers
-from haltline.operators.proximity import site_pairs
+from haltline.operators.proximity import touching
 from haltline.plans.feed import stages, stop_feed_full
 from haltline.schemas import CANDIDATE_COLUMNS, FEED_COLUMNS
 from haltline.session import checkpoint_root
@@ -87,9 +87,7 @@ def cluster_merge_trace(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> DataF
 
     outer = outlines(places.withColumn("outer", F.array(F.struct("sid", "latitude", "longitude"))), ["integration"]).join(
         stats, CLUSTER).checkpoint(eager=True)
-    close = site_pairs(places, ["integration"], cfg.threshold_m, cfg.earth_radius_m, carry=["cluster"]).filter(
-        F.col("a_cluster") != F.col("b_cluster")).select(
-        "integration", F.least("a_cluster", "b_cluster").alias("a"), F.greatest("a_cluster", "b_cluster").alias("b")).distinct()
+    close = touching(places, ["integration"], "cluster", cfg.threshold_m, cfg.earth_radius_m)
     sides = [outer.select("integration", F.col("cluster").alias(s), F.col("outer").alias(f"{s}_outer"),
                           F.struct("min_stop_id", "size").alias(f"{s}_stats")) for s in "ab"]
     apart = close.join(sides[0], ["integration", "a"]).join(sides[1], ["integration", "b"]).select(
