@@ -1,5 +1,6 @@
 """Semantic rules of the extract, routing, usage filter and flags on small made-up rows."""
 
+import re
 import math
 
 import pytest
@@ -197,3 +198,16 @@ def test_feed_diff_names_every_kind_of_change(spark):
     new = spark.createDataFrame([("a", 1, 7, 0.6), ("a", 2, 5, None), ("a", 3, 4, float("nan")), ("a", 4, 0, 0.1)], columns)
     got = {(r.change, r.integration, r.stop_id, r.usage) for r in feed_diff(old, new).collect()}
     assert got == {("before", "a", 1, 0.5), ("after", "a", 1, 0.6), ("added", "a", 4, 0.1), ("removed", "b", 1, 0.5)}
+
+
+def test_interchanges_hold_each_pair_once_and_are_never_shuffled(spark):
+    from haltline.plans.reports import cross_mode_interchanges
+
+    # Stops 1 and 11 have two places each, of which several are close.
+    places = [(1, 0, "trainStation"), (1, 40, "trainStation"), (2, 500, "trainStation"), (11, 50, "busStation"),
+              (11, 90, "busStation"), (12, 0, "busStation"), (13, 630, "busStation")]
+    inp = inputs(spark, [position(i, lon=east(m), ptype=kind) for i, m, kind in places])
+    found = cross_mode_interchanges(inp)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in re.split("SortMergeJoin|HashJoin", plan)[0]
+    assert sorted((r[0], r[1], round(r[2], 1)) for r in found.collect()) == [(1, 11, 10.0), (1, 12, 0.0)]
