@@ -184,9 +184,9 @@ def test_overlap_tells_nulls_in_different_columns_apart(spark):
 
 
 def test_pair_count_has_a_row_without_any_coordinates(spark):
-    from haltline.plans.reports import nearby_pair_count
+    from haltline.plans.reports import nearby_pair_estimate
 
-    got = nearby_pair_count(inputs(spark, [position(1, lat=None, lon=None)])).collect()
+    got = nearby_pair_estimate(inputs(spark, [position(1, lat=None, lon=None)])).collect()
     assert {r.integration: r.pairs_estimate for r in got} == {"t_all": 0, "t_alpha": 0}
 
 
