@@ -25,15 +25,17 @@ PLACE = ["integration", "latitude", "longitude"]
 def stop_routing_verdicts(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> DataFrame:
     """Every stop record with each integration of its mode, and the first rule that keeps it out, or ``in_feed``."""
     rules, stops = inputs.integration_rules, stages(inputs, cfg).extract
-    # Few types exist, so each is held against the rules once and stops join by their type.
+    # A record's providers are gathered before it meets the rules, so it is shuffled once and not for every integration.
+    records = stops.groupBy(*CANDIDATE_COLUMNS).agg(F.collect_set("provider_name").alias("_providers"))
+    # Few types exist, so each is held against the rules once and records join by their type.
     types = stops.select("positionType").distinct().withColumnRenamed("positionType", "_type")
-    by_type = small_side(types.join(F.broadcast(rules), F.col("_type").startswith(F.col("mode"))).select(
-        F.col("_type").alias("positionType"), "integration", "mode", "countries", "skip_usage_filter"))
-    permitted = small_side(routing.permitted_providers(inputs.integration_providers).withColumn("permitted", F.lit(True)))
-    records = stops.join(by_type, "positionType").join(permitted, ["integration", "provider_name"], "left").groupBy(
-        *CANDIDATE_COLUMNS, "integration").agg(
-        F.coalesce(F.max("permitted"), F.lit(False)).alias("permitted"),
-        *(F.any_value(c).alias(c) for c in ("mode", "countries", "skip_usage_filter")))
+    allowed = routing.permitted_providers(inputs.integration_providers).groupBy("integration").agg(
+        F.collect_set("provider_name").alias("_permitted"))
+    by_type = small_side(types.join(F.broadcast(rules), F.col("_type").startswith(F.col("mode"))).groupBy(
+        F.col("_type").alias("positionType"), "integration").agg(
+        *(F.any_value(c).alias(c) for c in ("mode", "countries", "skip_usage_filter"))).join(allowed, "integration", "left"))
+    records = records.join(by_type, "positionType").withColumn(
+        "permitted", F.coalesce(F.arrays_overlap("_providers", "_permitted"), F.lit(False)))
     used = passes_usage(F.col("skip_usage_filter"), F.col("mode"), F.col("country_name"), F.col("bookingCountYearly"),
                         F.col("usageFactor"), cfg.booking_override)
     in_country = F.coalesce(F.array_contains("countries", F.col("country_name")), F.lit(False))

@@ -92,6 +92,13 @@ def test_partner_feeds(spark, base, feed):
     assert empty == pairs - set(got[["partner_id", "integration"]].itertuples(index=False, name=None))
 
 
+def test_verdicts_shuffle_a_record_once(spark, base, capsys):
+    jobs.stop_routing_verdicts(spark, base).explain()
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    # Records are dealt before they are repeated for each integration.
+    assert any("stop_id" in d for d in dealt) and not any("stop_id" in d and "integration" in d for d in dealt)
+
+
 def greedy(pairs):
     """(left, right, order...) rows taken in order, each end once."""
     taken = []
