@@ -107,18 +107,23 @@ def _parts(texts: pa.Table, depth: int) -> Iterator[pa.RecordBatch]:
 
 def _vocabulary(found: list[pa.Table]) -> pa.Table:
     """Distinct words and how often they were seen."""
-    return pa.concat_tables(found).group_by("word", use_threads=False).aggregate([("seen", "sum")]).rename_columns({"seen_sum": "seen"})
+    seen = pa.concat_tables(found)
+    numbered = seen["word"].combine_chunks().dictionary_encode()
+    times = np.bincount(numbered.indices.to_numpy(), seen["seen"].to_numpy(), len(numbered.dictionary))
+    return pa.table({"word": numbered.dictionary, "seen": times.astype(np.int64)})
 
 
 def _count_units(depth: int):
     """Distinct grams and words of a block, and how often its training texts have them."""
     def count(texts: pa.Table) -> pa.Table:
         block = texts.column("block")[0]
-        grams, times, found, held = [], [], [], 0
+        grams, times, found, held, merged = [], [], [], 0, 0
         for part in _parts(texts, depth):
-            if held > MERGE_UNITS:  # so that what is held follows from the distinct ones
+            # What is held follows from the distinct ones, and each is merged few times as it waits for as many others.
+            if held > max(MERGE_UNITS, merged):
                 gram, seen = _distinct(np.concatenate(grams), np.concatenate(times))
                 grams, times, found, held = [gram], [seen], [_vocabulary(found)], 0
+                merged = len(gram) + found[0].num_rows
             data, offsets = text_bytes(part.column("text"))
             coded, row_starts, begins, separators, first = _stream(data, offsets, depth)
             learned = part.column("training").to_numpy(zero_copy_only=False).astype(np.int64)

@@ -4,6 +4,8 @@ import math
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from haltline.llm import context_trees
@@ -106,3 +108,23 @@ def test_without_rows_or_training(spark):
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
     assert row.bits_per_byte == pytest.approx(8)
     assert context_trees.score_texts(docs.limit(0), docs["doc_id"] > 5).isEmpty()
+
+
+def test_counting_merges_each_unit_few_times(monkeypatch):
+    rng = np.random.default_rng(8)
+    texts = [" ".join("".join(map(chr, rng.integers(97, 123, 7))) for _ in range(8)) for _ in range(400)]
+    block = pa.table({"block": [3] * 400, "training": [i % 4 > 0 for i in range(400)], "text": texts})
+    at_once = context_trees._count_units(5)(block)
+    merged, distinct = [], context_trees._distinct
+
+    def counted(keys, weights):
+        merged.append(len(keys))
+        return distinct(keys, weights)
+
+    monkeypatch.setattr(context_trees, "MERGE_UNITS", 50)
+    monkeypatch.setattr(context_trees, "SLICE_BYTES", 200)
+    monkeypatch.setattr(context_trees, "_distinct", counted)
+    in_parts = context_trees._count_units(5)(block)
+    keys = [("gram", "ascending"), ("word", "ascending")]
+    assert in_parts.sort_by(keys).equals(at_once.sort_by(keys))
+    assert len(merged) > 2 and sum(merged) < 6 * in_parts.num_rows
