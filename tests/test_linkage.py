@@ -235,6 +235,27 @@ def test_crowded_places_write_few_links(spark, monkeypatch):
     assert got == merged_partition(dist, 120.0)
 
 
+def test_steps_handle_numbers_and_no_group_names(spark, monkeypatch):
+    # Both groups have the same places, so their sites have the same ids but for the group.
+    places = [(0.0, at_metres(x)) for x in (0, 90, 140, 235, 5000, 5050)]
+    df = spark.createDataFrame([(g, *p) for g in ("x", "y") for p in places], "g string, latitude double, longitude double")
+    types, close_clusters = set(), linkage._close_clusters
+
+    def watched(*args):
+        found = close_clusters(*args)
+        types.update(t for _, t in found.dtypes)
+        return found
+
+    monkeypatch.setattr(linkage, "_close_clusters", watched)
+    labels = linkage_levels(df, ["g"], [60, 120])
+    assert types == {"bigint", "double"}
+    for threshold, sizes in ((60, [1, 1, 2, 2]), (120, [1, 1, 2, 2])):
+        pdf = labels[threshold].toPandas()
+        assert set(pdf["sid"]) == set(range(len(places)))
+        for _, part in pdf.groupby("g"):
+            assert sorted(part.groupby("cluster").size()) == sizes
+
+
 def test_feed_clusters_match_brute_force(spark, data_dir):
     from haltline.plans import feed
     from haltline.sources import load_inputs
