@@ -135,6 +135,14 @@ def test_pairs_equal_brute_force(spark):
     assert got == want
 
 
+def test_pairs_are_sorted_by_one_number_first(spark):
+    df = spark.createDataFrame([("g", 0.0, 0.0), ("h", 0.0, 0.0), ("g", 0.0, at_metres(50))], "g string, latitude double, longitude double")
+    pairs = site_pairs(df, ["g"], 120.0)
+    keys = re.search(r"Join \[(.*?)\]", pairs._jdf.queryExecution().executedPlan().toString())[1]
+    assert keys.startswith("_cube") and keys.count(",") == 1
+    assert [(r.g, r.a_lon) for r in pairs.collect()] == [("g", 0.0)]
+
+
 def crowd(spark, n=600, seed=4):
     """Points within 500 m, most of them around one hub."""
     rng = np.random.default_rng(seed)
