@@ -243,6 +243,40 @@ def test_crowded_places_write_few_links(spark, monkeypatch):
     assert got == merged_partition(dist, 120.0)
 
 
+def test_sites_of_a_task_equal_brute_force():
+    rng = np.random.default_rng(12)
+    for lat0, lon0 in ((0, 0), (52, 179.9999), (-70, 10)):
+        x = np.concatenate([rng.normal(0, 25, (150, 2)), rng.uniform(-400, 400, (100, 2))])
+        lat, lon = lat0 + np.degrees(x[:, 0] / R), lon0 + np.degrees(x[:, 1] / R) / math.cos(math.radians(lat0))
+        dist = haversine_matrix(lat, lon)
+        # With one radius, and with smaller ones before it.
+        for crowded in (1e9, 1.5):
+            levels = linkage.site_clusters(np.arange(len(lat)), lat, lon, [60.0, 120.0], R, crowded)
+            for threshold, (labels, merged_m) in levels.items():
+                assert partition_from_labels(labels) == set(greedy_complete_linkage(dist, threshold))
+                assert (np.isnan(merged_m) == (labels == np.arange(len(lat)))).all() and np.nanmax(merged_m) < threshold
+
+
+def test_long_chains_take_few_rounds():
+    # Each gap is wider than the one before, so a round merges just one pair of each chain.
+    gaps = np.cumsum(np.linspace(61, 119, 500))
+    lon = np.degrees(np.concatenate([gaps, gaps]) / R)
+    lat = np.repeat([0.0, 1.0], 500)
+    labels, _ = linkage.site_clusters(np.arange(1000), lat, lon, [120.0], R)[120.0]
+    assert partition_from_labels(labels) == {frozenset({i, i + 1}) for i in range(0, 1000, 2)}
+
+
+def test_crowded_places_take_few_jobs(spark):
+    rng = np.random.default_rng(8)
+    df = spark.createDataFrame([("a", float(y), float(x)) for y, x in rng.uniform(0, 200, (2000, 2)) / 111_195.0],
+                               "g string, latitude double, longitude double")
+    spark.sparkContext.setJobGroup("crowd", "clusters of a crowded place")
+    complete_linkage_sites(df, ["g"], 120.0).count()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("crowd")
+    spark.sparkContext.setJobGroup("", "")
+    assert 0 < len(jobs) < 50
+
+
 def test_steps_handle_numbers_and_no_group_names(spark, monkeypatch):
     # Both groups have the same places, so their sites have the same ids but for the group.
     places = [(0.0, at_metres(x)) for x in (0, 90, 140, 235, 5000, 5050)]
