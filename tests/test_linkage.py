@@ -257,6 +257,18 @@ def test_sites_of_a_task_equal_brute_force():
                 assert (np.isnan(merged_m) == (labels == np.arange(len(lat)))).all() and np.nanmax(merged_m) < threshold
 
 
+def test_links_of_a_crowd_take_little_memory():
+    import tracemalloc
+
+    lat, lon = np.random.default_rng(3).uniform(0, 4000, (2, 30_000)) / 111_195.0
+    places = linkage._Places(lat, lon, np.zeros(len(lat), dtype=np.int64), R)
+    tracemalloc.start()
+    links = places.links(np.arange(len(lat)), 120.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3.5 * sum(side.nbytes for side in links)
+
+
 def test_long_chains_take_few_rounds():
     # Each gap is wider than the one before, so a round merges just one pair of each chain.
     gaps = np.cumsum(np.linspace(61, 119, 500))
