@@ -166,6 +166,20 @@ def test_row_pairs_of_a_crowd_are_never_shuffled(spark, monkeypatch):
     assert got == sorted(zip(*(side.tolist() for side in np.nonzero(np.triu(dist < 120.0, 1)))))
 
 
+def test_row_pairs_are_found_anywhere_on_earth(spark):
+    rng = np.random.default_rng(7)
+    middles = [(90, 0), (-90, 10), (0, 0), (0, 180), (0, -90), (45, 45), (35.2644, 45), (52.1, 13.4), (-33.9, -179.9999)]
+    for threshold in (0.5, 120.0, 2_000_000.0, 19_000_000.0):
+        spread = math.degrees(threshold / R)
+        points = [(max(-90.0, min(90.0, y + dy)), (x + dx + 180) % 360 - 180)
+                  for y, x in middles for dy, dx in rng.uniform(-spread, spread, (20, 2)) * (1, 1 / max(math.cos(math.radians(y)), 0.01))]
+        dist = haversine_matrix(*np.array(points).T)
+        df = spark.createDataFrame([("a", i, float(y), float(x)) for i, (y, x) in enumerate(points)],
+                                   "g string, id long, latitude double, longitude double")
+        got = sorted(tuple(sorted((r.id_a, r.id_b))) for r in nearby_row_pairs(df, ["g"], threshold, ["id"]).collect())
+        assert got == sorted(zip(*(side.tolist() for side in np.nonzero(np.triu(dist < threshold, 1))))), threshold
+
+
 def test_touching_labels_equal_brute_force(spark):
     df, dist = crowd(spark)
     for label, threshold in ((F.col("id") % 40, 3.0), (F.floor(F.col("latitude") * 1500), 60.0), (cube_within(40.0), 40.0)):

@@ -211,3 +211,18 @@ def test_interchanges_hold_each_pair_once_and_are_never_shuffled(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in re.split("SortMergeJoin|HashJoin", plan)[0]
     assert sorted((r[0], r[1], round(r[2], 1)) for r in found.collect()) == [(1, 11, 10.0), (1, 12, 0.0)]
+
+
+@pytest.mark.parametrize("few", [50_000, 0])
+def test_interchanges_look_at_all_places_only_for_stops_with_several(spark, monkeypatch, few):
+    from haltline.plans import reports
+
+    monkeypatch.setattr(reports, "FEW_PLACES", few)
+    # Stops 1 and 11 have two places, stop 3 is a train and a bus station, and stop 4 has no coordinates.
+    places = [(1, 0, "trainStation"), (1, 300, "trainStation"), (2, 20, "trainStation"), (11, 30, "busStation"), (11, 310, "busStation"),
+              (12, 100, "busStation"), (3, 5000, "trainStation"), (3, 5010, "busStation")]
+    inp = inputs(spark, [position(i, lon=east(m), ptype=kind) for i, m, kind in places] + [position(4, lat=None, lon=None)])
+    found = reports.cross_mode_interchanges(inp)
+    assert sorted((r[0], r[1], round(r[2])) for r in found.collect()) == [(1, 11, 10), (1, 12, 100), (2, 11, 10), (2, 12, 80), (3, 3, 10)]
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if re.search("SortMergeJoin|HashJoin", line)]
+    assert any("ASIN" in line and "transform" not in line for line in joins)
