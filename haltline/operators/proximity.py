Nearby pairs: look for each pair from one side only

Symptom: nearby_stop_pairs shuffled 561 MB for 72 MB of positions.
Evidence: 240 MB were copies of stops, eight for each, so that every pair was found from both of its ends and half of the finds were thrown away. 44 MB went into removing equal rows from candidates that already differ.
Fix: A stop is copied only to its own cube and later ones that can hold a close stop. Equal rows are removed only if an integration has several rules, and the candidates are materialised once instead of twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1574 -> 1268 s, shuffle 6.50 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 46 -> 47 s, peak JVM execution memory of a task 369 -> 319 MB; at 6 GB of input CPU 10127 -> 6646 s, shuffle 39.27 -> 23.45 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.75 GB, longest task 96 -> 60 s, peak JVM execution memory of a task 503 -> 370 MB; with hot keys, at 1 GB of input CPU 1510 -> 923 s, shuffle 6.47 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 369 -> 319 MB.

@@ -197,13 +197,14 @@ def touching(site_df: DataFrame, group: list[str], label: str, threshold_m: floa
 
 
 def close_rows(left: DataFrame, right: DataFrame, group: list[str], threshold_m: float,
-               radius_m: float = EARTH_RADIUS_M, few: bool = False) -> DataFrame:
+               radius_m: float = EARTH_RADIUS_M, few: bool = False, once: bool = False) -> DataFrame:
     """Every row of ``left`` with every row of ``right`` of its group strictly closer than ``threshold_m``.
 
     Both hold finite ``latitude`` and ``longitude``, returned as a_lat, a_lon, b_lat and b_lon with distance_m; the names of
     their other columns differ.  Pairs leave the join as they are found and are never shuffled, so disk follows
     the rows and not the pairs.  The rows of a crowded cube are dealt to several tasks.  With ``few``, ``left`` is known to be
-    so small that every task gets all of it, and ``right`` stays where it is.
+    so small that every task gets all of it, and ``right`` stays where it is.  With ``once``, both hold the same rows, numbered
+    from 0 on in _row_a and _row_b, and each pair of two rows comes once.
     """
     # The cube comes first, as numbers are quicker to sort by than names.
     cube = ["cx", "cy", "cz", *group]
@@ -212,6 +213,10 @@ def close_rows(left: DataFrame, right: DataFrame, group: list[str], threshold_m:
         {"ax": F.col("gx"), "ay": F.col("gy"), "az": F.col("gz"), "_deal": F.xxhash64(*left.columns)}), _CLOSE_CHORDS) \
         .filter(_can_hold([F.col("ax"), F.col("ay"), F.col("az")], side, _CLOSE_CHORDS)) \
         .withColumnsRenamed({"latitude": "a_lat", "longitude": "a_lon"})
+    if once:
+        # A pair in two cubes is found in the later one, and a pair in one cube from its lower row.
+        here, own = F.struct("cx", "cy", "cz"), F.struct(F.floor("ax"), F.floor("ay"), F.floor("az"))
+        probe = probe.filter(here >= own).withColumn("_row_a", F.when(here == own, F.col("_row_a")).otherwise(F.lit(-1)))
     home = _in_cubes(right, threshold_m, radius_m, _CLOSE_CHORDS).withColumnsRenamed(
         {"latitude": "b_lat", "longitude": "b_lon", "gx": "bx", "gy": "by", "gz": "bz"})
     if few:
@@ -228,20 +233,24 @@ def close_rows(left: DataFrame, right: DataFrame, group: list[str], threshold_m:
     surely = max(chord_of_arc(threshold_m, radius_m) * (1.0 - _PAD) - 1e-12, 0.0) / side
     distance = haversine_m(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon"), radius_m)
     near = (line <= 1 / _CLOSE_CHORDS ** 2) & ((line < surely ** 2) | (distance < F.lit(float(threshold_m))))
+    if once:
+        near = (F.col("_row_a") < F.col("_row_b")) & near
     return joined.filter(near).withColumn("distance_m", distance).drop(
         "cx", "cy", "cz", "_block", "ax", "ay", "az", "bx", "by", "bz")
 
 
 def nearby_row_pairs(points: DataFrame, group: list[str], threshold_m: float,
-                     carry: list[str], radius_m: float = EARTH_RADIUS_M) -> DataFrame:
+                     carry: list[str], radius_m: float = EARTH_RADIUS_M, repeats: bool = True) -> DataFrame:
     """Unordered pairs of distinct rows of one group closer than ``threshold_m``.
 
     Rows at identical coordinates pair at distance 0.  ``carry`` columns are
     returned with ``_a`` / ``_b`` suffixes.  The pair count is the output
     itself, so it is quadratic in the number of rows close together.
+    Without ``repeats``, no two rows of ``points`` are equal, which saves a shuffle.
     """
-    rows = points.filter(has_finite_point(F.col("latitude"), F.col("longitude"))).distinct().select(
+    finite = points.filter(has_finite_point(F.col("latitude"), F.col("longitude")))
+    rows = (finite.distinct() if repeats else finite).select(
         *group, "latitude", "longitude", *carry, F.monotonically_increasing_id().alias("_row")).checkpoint(eager=True)
     sides = [rows.withColumnsRenamed({c: f"{c}_{s}" for c in [*carry, "_row"]}) for s in "ab"]
-    return close_rows(*sides, group, threshold_m, radius_m).filter("_row_a < _row_b").select(
+    return close_rows(*sides, group, threshold_m, radius_m, once=True).select(
         *group, "a_lat", "a_lon", "b_lat", "b_lon", "distance_m", *[f"{c}_a" for c in carry], *[f"{c}_b" for c in carry])

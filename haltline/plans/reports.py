@@ -47,9 +47,9 @@ def candidate_coordinate_check(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -
 
 def nearby_stop_pairs(inputs: Inputs, cfg: FeedConfig = FeedConfig()) -> DataFrame:
     checkpoint_root(inputs.positions.sparkSession)
-    # The pair search reads the candidates four times; materialise them once.
-    kept = _finite(stages(inputs, cfg).kept).checkpoint(eager=True)
-    pairs = nearby_row_pairs(kept, ["integration"], cfg.threshold_m, ["stop_id"], cfg.earth_radius_m)
+    # Candidates differ from each other, unless an integration has several rules.  The pair search materialises them.
+    repeats = not inputs.integration_rules.groupBy("integration").count().filter("count > 1").isEmpty()
+    pairs = nearby_row_pairs(_finite(stages(inputs, cfg).kept), ["integration"], cfg.threshold_m, ["stop_id"], cfg.earth_radius_m, repeats)
     # Orient each pair canonically: the end with the smaller (stop_id, latitude, longitude) first.
     def end(i, lat, lon):
         return F.struct(F.col(i).alias("i"), F.col(lat).alias("lat"), F.col(lon).alias("lon"))

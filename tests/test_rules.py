@@ -226,3 +226,18 @@ def test_interchanges_look_at_all_places_only_for_stops_with_several(spark, monk
     assert sorted((r[0], r[1], round(r[2])) for r in found.collect()) == [(1, 11, 10), (1, 12, 100), (2, 11, 10), (2, 12, 80), (3, 3, 10)]
     joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if re.search("SortMergeJoin|HashJoin", line)]
     assert any("ASIN" in line and "transform" not in line for line in joins)
+
+
+def test_nearby_pairs_tell_rows_apart_only_where_rules_repeat_them(spark, monkeypatch):
+    from haltline.plans import reports
+
+    told = []
+    find = reports.nearby_row_pairs
+    monkeypatch.setattr(reports, "nearby_row_pairs", lambda *args: told.append(args[-1]) or find(*args))
+    rows = [position(1), position(1), position(1, name="Other"), position(2, lon=east(50)), position(None, lon=east(90)),
+            position(3, lon=east(9000)), position(4, lat=None, lon=None)]
+    for rules in ([(0, "train", "t", ["alpha"], False)], [(0, "train", "t", ["alpha"], False), (0, "train", "t", ["alpha"], False)]):
+        got = reports.nearby_stop_pairs(inputs(spark, rows, rules=rules)).collect()
+        assert sorted(((r.stop_id_a or 0), (r.stop_id_b or 0), round(r.distance_m)) for r in got) == [
+            (0, 1, 90), (0, 1, 90), (0, 2, 40), (1, 1, 0), (1, 2, 50), (1, 2, 50)]
+    assert told == [False, True]
