Nearest stops: gather the sites once for all search radii

Symptom: nearest_candidate_distance shuffled 958 MB for 72 MB of positions.
Evidence: Every search radius worked out the sites from the candidates again, about 50 MB each time, and each open site was copied to eight cubes. Equal places were looked into for all sites, though few hold several stops.
Fix: The sites are materialised once. Open sites are copied only to cubes that can hold a close one, and when at most 10,000 are left they are sent to every task, so the others stay where they are. Hits and open sites are grouped in one step, and only shared places have their ids compared.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2007 -> 1263 s, shuffle 10.10 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 537 -> 528 MB; at 6 GB of input CPU 7762 -> 5250 s, shuffle 57.75 -> 37.99 GB, spill 2.20 -> 0.13 GB, read 3.75 -> 3.75 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 1560 -> 1049 MB; with hot keys, at 1 GB of input CPU 1919 -> 1202 s, shuffle 9.90 -> 6.61 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 537 -> 528 MB.

@@ -16,43 +16,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haltline.config import EARTH_RADIUS_M
-from haltline.functions.geo import chord_of_arc, haversine_m, unit_vector
+from haltline.functions.geo import haversine_m
+from haltline.operators.joins import fits, small_side
+from haltline.operators.proximity import cubes_in_reach, home_cubes
 
+# Up to so many sites are sent to every task, so that the sites they are compared with stay where they are.
+FEW_SITES = 10_000
 
-def _cross_pairs(probe: DataFrame, home: DataFrame, group: list[str], radius: float,
-                 earth: float) -> DataFrame:
-    """(probe site, home site, distance) for all home sites within ``radius`` of a probe."""
-    side = 2.0 * chord_of_arc(radius, earth) * (1.0 + 1e-6) + 1e-12
-
-    def cells(df, lat, lon):
-        x, y, z = unit_vector(F.col(lat), F.col(lon))
-        return df.withColumns({"gx": x / side, "gy": y / side, "gz": z / side}).withColumns(
-            {"cx": F.floor("gx"), "cy": F.floor("gy"), "cz": F.floor("gz")}
-        )
-
-    def step(g, c):
-        return F.when(F.col(g) - F.col(c) < 0.5, F.lit(-1)).otherwise(F.lit(1)).cast("long")
 
-    p = cells(probe, "p_lat", "p_lon")
-    p = (
-        p.withColumns({"sx": step("gx", "cx"), "sy": step("gy", "cy"), "sz": step("gz", "cz")})
-        .withColumn("ox", F.explode(F.array(F.lit(0).cast("long"), F.col("sx"))))
-        .withColumn("oy", F.explode(F.array(F.lit(0).cast("long"), F.col("sy"))))
-        .withColumn("oz", F.explode(F.array(F.lit(0).cast("long"), F.col("sz"))))
-        .select(*group, "p_lat", "p_lon",
-                (F.col("cx") + F.col("ox")).alias("cx"),
-                (F.col("cy") + F.col("oy")).alias("cy"),
-                (F.col("cz") + F.col("oz")).alias("cz"))
-    )
-    h = cells(home, "h_lat", "h_lon").select(*group, "h_lat", "h_lon", "h_min_id", "cx", "cy", "cz")
+def _cross_pairs(probe: DataFrame, home: DataFrame, group: list[str], radius: float,
+                 earth: float, few: bool = False) -> DataFrame:
+    """(probe site, home site, distance) for all home sites within ``radius`` of a probe; ``few`` tells that probes are few."""
+    cube = [*group, "cx", "cy", "cz"]
+    p = cubes_in_reach(probe, radius, earth).select(
+        *cube, F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
+    h = home_cubes(home, radius, earth).select(
+        *cube, F.col("latitude").alias("h_lat"), F.col("longitude").alias("h_lon"), "h_min_id")
+    joined = h.join(F.broadcast(p), cube) if few else p.join(h, cube)
+    # Sites are at least as far apart as their latitudes, which are quick to compare.
+    level = F.abs(F.col("p_lat") - F.col("h_lat")) <= math.degrees(radius / earth) * (1.0 + 1e-6) + 1e-12
     return (
-        p.join(h, [*group, "cx", "cy", "cz"])
-        .filter((F.col("p_lat") != F.col("h_lat")) | (F.col("p_lon") != F.col("h_lon")))
+        joined.filter(level & ((F.col("p_lat") != F.col("h_lat")) | (F.col("p_lon") != F.col("h_lon"))))
         .withColumn("d", haversine_m(F.col("p_lat"), F.col("p_lon"), F.col("h_lat"), F.col("h_lon"), earth))
         .filter(F.col("d") < F.lit(radius))
     )
 
 
+def _shared_sites(points: DataFrame, shared: DataFrame, site: list[str], id_col: str) -> DataFrame:
+    """Per site with several rows: its smallest id, how many rows hold it, and the next id."""
+    id_counts = points.join(small_side(shared.select(*site), FEW_SITES), site, "left_semi").groupBy(*site, id_col).agg(
+        F.count(F.lit(1)).alias("_c"))
+    firsts = id_counts.groupBy(*site).agg(F.min(F.struct(F.col(id_col), F.col("_c"))).alias("_first")).select(
+        *site, F.col(f"_first.{id_col}").alias("_min1"), F.col("_first._c").alias("_cnt_min"))
+    seconds = (
+        id_counts.join(firsts.select(*site, "_min1"), site)
+        .filter(F.col(id_col) > F.col("_min1"))
+        .groupBy(*site).agg(F.min(id_col).alias("_min2"))
+    )
+    return firsts.join(seconds, site, "left")
+
+
 def nearest_other(points: DataFrame, group: list[str], id_col: str = "stop_id",
                   first_radius_m: float = 15.0, factor: float = 8.0,
                   radius_m: float = EARTH_RADIUS_M) -> DataFrame:
@@ -61,52 +64,43 @@ def nearest_other(points: DataFrame, group: list[str], id_col: str = "stop_id",
     ``points`` must have finite latitude/longitude.  Another row at the same
     point gives distance 0.  Ties at equal distance pick the smallest id.
     """
-    # Per site: row count, smallest id and how many rows hold it, then the next id.
     site = [*group, "latitude", "longitude"]
-    id_counts = points.groupBy(*site, id_col).agg(F.count(F.lit(1)).alias("_c"))
-    firsts = id_counts.groupBy(*site).agg(
-        F.sum("_c").alias("_n"), F.min(F.struct(F.col(id_col), F.col("_c"))).alias("_first")
-    ).select(*site, "_n", F.col(f"_first.{id_col}").alias("_min1"), F.col("_first._c").alias("_cnt_min"))
-    seconds = (
-        id_counts.join(firsts.select(*site, "_min1"), site)
-        .filter(F.col(id_col) > F.col("_min1"))
-        .groupBy(*site).agg(F.min(id_col).alias("_min2"))
-    )
-    site_stats = firsts.join(seconds, site, "left")
-
-    home = site_stats.select(*group, F.col("latitude").alias("h_lat"), F.col("longitude").alias("h_lon"),
-                             F.col("_min1").alias("h_min_id"))
-    lone = site_stats.filter(F.col("_n") == 1).select(
-        *group, F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon")
-    )
-    groups_with_two = site_stats.groupBy(*group).agg(F.count(F.lit(1)).alias("_sites")) \
+    # Every level reads the sites, so they are gathered once.  A missing id comes before all others.
+    complete = F.count(id_col) == F.count(F.lit(1))
+    sites = points.groupBy(*site).agg(
+        F.count(F.lit(1)).alias("_n"), F.when(complete, F.min(id_col)).alias("h_min_id")).checkpoint(eager=True)
+    home = sites.select(*site, "h_min_id")
+    groups_with_two = sites.groupBy(*group).agg(F.count(F.lit(1)).alias("_sites")) \
         .filter(F.col("_sites") >= 2).select(*group)
-    pending = lone.join(groups_with_two, group, "left_semi")
+    pending = sites.filter(F.col("_n") == 1).select(*site).join(groups_with_two, group, "left_semi")
     found = None
     radius = first_radius_m
     half_circle = math.pi * radius_m
+    few = False
     while True:
         wide = radius >= half_circle
         r = half_circle * 1.0000001 if wide else radius
-        hits = _cross_pairs(pending, home, group, r, radius_m)
-        best = hits.groupBy(*group, "p_lat", "p_lon").agg(F.min(F.struct("d", "h_min_id")).alias("_b"))
-        best = best.select(*group, "p_lat", "p_lon", F.col("_b.d").alias("nearest_distance_m"),
-                           F.col("_b.h_min_id").alias("nearest_id")).checkpoint(eager=True)
+        hits = _cross_pairs(pending, home, group, r, radius_m, few).select(
+            *group, F.col("p_lat").alias("latitude"), F.col("p_lon").alias("longitude"), "d", "h_min_id")
+        # Sites without a hit stay in, with nothing found, and go on to the next level.
+        level = pending.unionByName(hits, allowMissingColumns=True).groupBy(*site).agg(
+            F.min(F.when(F.col("d").isNotNull(), F.struct("d", "h_min_id"))).alias("_b")).checkpoint(eager=True)
+        best = level.filter(F.col("_b").isNotNull()).select(
+            *site, F.col("_b.d").alias("nearest_distance_m"), F.col("_b.h_min_id").alias("nearest_id"))
         found = best if found is None else found.unionByName(best)
-        pending = pending.join(best.select(*group, "p_lat", "p_lon"), [*group, "p_lat", "p_lon"],
-                               "left_anti").checkpoint(eager=True)
+        pending = level.filter(F.col("_b").isNull()).select(*site)
         if wide or pending.isEmpty():
             break
+        few = fits(pending, FEW_SITES)
         radius *= factor
-    site_answer = found.withColumnRenamed("p_lat", "latitude").withColumnRenamed("p_lon", "longitude")
-    out = points.join(site_stats, [*group, "latitude", "longitude"]).join(
-        site_answer, [*group, "latitude", "longitude"], "left"
-    )
+    shared = _shared_sites(points, sites.filter(F.col("_n") > 1), site, id_col)
+    answers = found.unionByName(shared, allowMissingColumns=True)
+    out = points.dropna(subset=site).join(answers, site, "left")
     shared_id = F.when(
         (F.col(id_col) == F.col("_min1")) & (F.col("_cnt_min") == 1), F.col("_min2")
     ).otherwise(F.col("_min1"))
     return out.select(
         *points.columns,
-        F.when(F.col("_n") >= 2, shared_id).otherwise(F.col("nearest_id")).alias("nearest_id"),
-        F.when(F.col("_n") >= 2, F.lit(0.0)).otherwise(F.col("nearest_distance_m")).alias("nearest_distance_m"),
+        F.when(F.col("_cnt_min").isNotNull(), shared_id).otherwise(F.col("nearest_id")).alias("nearest_id"),
+        F.when(F.col("_cnt_min").isNotNull(), F.lit(0.0)).otherwise(F.col("nearest_distance_m")).alias("nearest_distance_m"),
     )

@@ -99,6 +99,18 @@ def _can_hold(place: list[Column], side: float, chords: float) -> Column:
     return (gap <= 1 / chords ** 2) & (off_surface <= spread + 1e-9 / side ** 2)
 
 
+def home_cubes(site_df: DataFrame, threshold_m: float, radius_m: float = EARTH_RADIUS_M) -> DataFrame:
+    """Each site with the one cube (cx, cy, cz) it is in, of those that ``cubes_in_reach`` names."""
+    return _in_cubes(site_df, threshold_m, radius_m, _CLOSE_CHORDS).drop("gx", "gy", "gz")
+
+
+def cubes_in_reach(site_df: DataFrame, threshold_m: float, radius_m: float = EARTH_RADIUS_M) -> DataFrame:
+    """Each site once for each cube (cx, cy, cz) that can hold a site within the threshold, with its place on the grid (ax, ay, az)."""
+    side = _cells(threshold_m, radius_m, _CLOSE_CHORDS)[0]
+    placed = _in_cubes(site_df, threshold_m, radius_m, _CLOSE_CHORDS).withColumns({"ax": F.col("gx"), "ay": F.col("gy"), "az": F.col("gz")})
+    return _reached(placed, _CLOSE_CHORDS).filter(_can_hold([F.col("ax"), F.col("ay"), F.col("az")], side, _CLOSE_CHORDS))
+
+
 def estimated_row_pairs(site_df: DataFrame, group: list[str], threshold_m: float, sample: int = 2000,
                         radius_m: float = EARTH_RADIUS_M) -> DataFrame:
     """group..., pairs and standard_error: how many row pairs are under the threshold, estimated from some sites.
@@ -209,10 +221,8 @@ def close_rows(left: DataFrame, right: DataFrame, group: list[str], threshold_m:
     # The cube comes first, as numbers are quicker to sort by than names.
     cube = ["cx", "cy", "cz", *group]
     side = _cells(threshold_m, radius_m, _CLOSE_CHORDS)[0]
-    probe = _reached(_in_cubes(left, threshold_m, radius_m, _CLOSE_CHORDS).withColumns(
-        {"ax": F.col("gx"), "ay": F.col("gy"), "az": F.col("gz"), "_deal": F.xxhash64(*left.columns)}), _CLOSE_CHORDS) \
-        .filter(_can_hold([F.col("ax"), F.col("ay"), F.col("az")], side, _CLOSE_CHORDS)) \
-        .withColumnsRenamed({"latitude": "a_lat", "longitude": "a_lon"})
+    probe = cubes_in_reach(left.withColumn("_deal", F.xxhash64(*left.columns)), threshold_m, radius_m).withColumnsRenamed(
+        {"latitude": "a_lat", "longitude": "a_lon"})
     if once:
         # A pair in two cubes is found in the later one, and a pair in one cube from its lower row.
         here, own = F.struct("cx", "cy", "cz"), F.struct(F.floor("ax"), F.floor("ay"), F.floor("az"))
